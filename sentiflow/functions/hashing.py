@@ -18,11 +18,18 @@ hash equals the unsigned hash masked to the width.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The bucket UDF's code travels with each task, so executors need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURE_WIDTH = 65536
 MURMUR_SEED = 42
 
