@@ -50,3 +50,14 @@ def resent_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grouped.where(F.col("n_line_ids") >= 2).select(
         "first_line_id", "last_line_id", "n_line_ids", "n_rows", "first_received_at",
         "last_received_at", F.length("value").cast("bigint").alias("value_chars"))
+
+
+# Reference SQL (DuckDB) for values sent again under a new line id.
+RESENT_ENVELOPES_SQL = """
+SELECT min(line_id) AS first_line_id, max(line_id) AS last_line_id,
+       count(DISTINCT line_id) AS n_line_ids, count(*) AS n_rows,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       length(value) AS value_chars
+FROM feed_lines WHERE value <> '' AND value <> '{}'
+GROUP BY value HAVING count(DISTINCT line_id) >= 2
+"""

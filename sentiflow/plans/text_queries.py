@@ -134,3 +134,35 @@ def stratified_folds(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
     batched = B.assign_batches(tables.tweets(spark, sf_dir))
     rows = training_rows(batched).select("row_no", F.col("sentiment").alias("label"))
     return B.stratified_folds(rows, "label", "row_no", k).select("row_no", "label", "fold")
+
+
+# Reference SQL (DuckDB) for the cleaning queries; DuckDB needs the 'g' flag and trim(x, ' ')
+# to match Spark's replace-all and U+0020-only trim.
+STRIP_MENTIONS_SQL = """
+SELECT tweet_id, tweet, regexp_replace(tweet, '@[A-Za-z0-9]+', '', 'g') AS cleaned FROM tweets
+"""
+
+TRIM_SPACES_SQL = """
+SELECT tweet_id, tweet, trim(tweet, ' ') AS cleaned FROM tweets
+"""
+
+STRIP_URLS_SQL = """
+SELECT tweet_id, tweet, regexp_replace(tweet, 'https?://[A-Za-z0-9./]+', '', 'g') AS cleaned FROM tweets
+"""
+
+BLANK_NON_ALNUM_SQL = """
+SELECT tweet_id, tweet, regexp_replace(tweet, '[^a-zA-Z0-9 ]', ' ', 'g') AS cleaned FROM tweets
+"""
+
+CLEAN_TWEETS_SQL = """
+SELECT tweet_id, sentiment, tweet,
+       regexp_replace(regexp_replace(trim(regexp_replace(tweet, '@[A-Za-z0-9]+', '', 'g'), ' '),
+                                     'https?://[A-Za-z0-9./]+', '', 'g'),
+                      '[^a-zA-Z0-9 ]', ' ', 'g') AS cleaned
+FROM tweets
+"""
+
+DROP_NULL_TWEETS_SQL = """
+SELECT tweet_id, sentiment, tweet, user_name, posted_at, split
+FROM tweets WHERE sentiment IS NOT NULL AND tweet IS NOT NULL
+"""
