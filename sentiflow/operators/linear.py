@@ -55,10 +55,11 @@ def _weights_frame(spark: SparkSession, w: np.ndarray) -> DataFrame:
 
 def sgd_steps(counts: DataFrame, rows: DataFrame, batch_ids: list[int], loss: str = "log",
               alpha: float = ALPHA, eta0: float = 1.0, width: int = FEATURE_WIDTH,
-              id_col: str = "row_no", positive: int = 4) -> tuple[np.ndarray, float]:
+              id_col: str = "row_no", positive: int = 4, decay: bool = True) -> tuple[np.ndarray, float]:
     """One gradient step per batch, in the given order, from zero weights.
 
-    For step ``t`` (1-based) with ``eta = eta0 / sqrt(t)``: log loss uses
+    For step ``t`` (1-based) with ``eta = eta0 / sqrt(t)`` (``eta0`` without
+    ``decay``): log loss uses
     ``r = sigmoid(w.x + b) - y``; hinge loss uses ``r = -s`` when
     ``s (w.x + b) < 1`` (``s`` = +1/-1), else 0.  Then
     ``w -= eta (mean(r x) + alpha w)`` and ``b -= eta mean(r)``, means over all
@@ -69,7 +70,7 @@ def sgd_steps(counts: DataFrame, rows: DataFrame, batch_ids: list[int], loss: st
     w = np.zeros(width)
     b = 0.0
     for t, batch in enumerate(batch_ids, start=1):
-        eta = eta0 / math.sqrt(t)
+        eta = eta0 / math.sqrt(t) if decay else eta0
         batch_rows = rows.where(F.col("batch_id") == batch)
         batch_counts = counts.where(F.col("batch_id") == batch)
         dots = (batch_counts.join(F.broadcast(_weights_frame(spark, w)), "feature")
