@@ -179,3 +179,23 @@ def multinomial_fit_with_floor(values: DataFrame, rows: DataFrame, id_col: str =
     floor = (classes_df.join(s_c, "label", "left")
              .select("label", F.log(1 / (F.coalesce("s_c", F.lit(0.0)) + width)).alias("floor")))
     return params.join(F.broadcast(floor), "label")
+
+
+def state_before_each_batch(increments: DataFrame, batches: DataFrame) -> DataFrame:
+    """For every batch, the state summed over all earlier batches: ``(batch_id, slot, feature, value)``.
+
+    ``increments`` holds each batch's own counts.  Every running sum is
+    expanded over the batches it holds for, up to the key's next change, and
+    kept only for batches in ``batches``; the work grows with keys times later
+    batches, never with pairs of rows.
+    """
+    last = batches.select(F.max("batch_id")).scalar()
+    per_key = Window.partitionBy("slot", "feature").orderBy("batch_id")
+    running = (increments
+               .withColumn("cum", F.sum("value").over(per_key.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("_next", F.lead("batch_id").over(per_key)))
+    first, stop = F.col("batch_id") + 1, F.coalesce(F.col("_next"), F.lit(last))
+    # sequence() counts down when start > stop, so an empty range must be spelled out.
+    held = F.when(first <= stop, F.sequence(first, stop)).otherwise(F.array().cast("array<bigint>"))
+    expanded = running.select("slot", "feature", F.col("cum").alias("value"), F.explode(held).alias("batch_id"))
+    return expanded.join(batches.select("batch_id"), "batch_id")

@@ -271,15 +271,7 @@ def prequential_nb_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     rows, present = _batched_binary(spark, sf_dir)
     inc = NB.bernoulli_counts(present, rows, group=["batch_id"])
-    batches = rows.select("batch_id").distinct()
-    last = batches.select(F.max("batch_id")).scalar()
-    per_key = Window.partitionBy("slot", "feature").orderBy("batch_id")
-    running = (inc.withColumn("cum", F.sum("value").over(per_key.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_next", F.lead("batch_id").over(per_key)))
-    expanded = running.select(
-        "slot", "feature", F.col("cum").alias("value"),
-        F.explode(F.sequence(F.col("batch_id") + 1, F.coalesce(F.col("_next"), last))).alias("batch_id"))
-    state = expanded.join(batches, "batch_id")
+    state = NB.state_before_each_batch(inc, rows.select("batch_id").distinct())
     counts = state.where(F.col("feature") == NB.COUNT_FEATURE).groupBy("batch_id").agg(
         F.count_if((F.col("slot") == NEGATIVE) & (F.col("value") > 0)).alias("_n0"),
         F.count_if((F.col("slot") == POSITIVE) & (F.col("value") > 0)).alias("_n4"))

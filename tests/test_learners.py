@@ -62,3 +62,23 @@ def test_kmeans_fixture(spark):
     new, n = KM.minibatch_update(np.array([[1.0], [11.0]]), np.array([2.0, 2.0]),
                                  np.array([[4.0], [14.0]]), np.array([1, 1]))
     assert new.ravel().tolist() == [2.0, 12.0] and n.tolist() == [3.0, 3.0]
+
+
+def test_state_before_each_batch_brute_force(spark):
+    import random
+    rnd = random.Random(9)
+    inc = {}
+    for b in (0, 1, 3, 4, 7):
+        for slot in (0, 4):
+            for f in rnd.sample(range(-1, 6), 3):
+                inc[(b, slot, f)] = float(rnd.randint(1, 4))
+    df = spark.createDataFrame([(b, s, f, v) for (b, s, f), v in inc.items()],
+                               "batch_id bigint, slot bigint, feature bigint, value double")
+    batches = spark.createDataFrame([(b,) for b in (0, 1, 3, 4, 7)], "batch_id bigint")
+    got = {(r.batch_id, r.slot, r.feature): r.value for r in NB.state_before_each_batch(df, batches).collect()}
+    want = {}
+    for t in (0, 1, 3, 4, 7):
+        for (b, s, f), v in inc.items():
+            if b < t:
+                want[(t, s, f)] = want.get((t, s, f), 0.0) + v
+    assert got == want
