@@ -26,7 +26,7 @@ _STEPS = {
 
 
 def _step(spark: SparkSession, sf_dir: str, step: str) -> DataFrame:
-    tw = tables.read_table(spark, sf_dir, "tweets", ["tweet_id", "tweet"])
+    tw = B.spread(tables.read_table(spark, sf_dir, "tweets", ["tweet_id", "tweet"]))
     return tw.select("tweet_id", "tweet", _STEPS[step]("tweet").alias("cleaned"))
 
 
@@ -57,7 +57,7 @@ def strip_non_word(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def clean_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The full cleaning chain on every post, keeping case and row count."""
-    tw = tables.read_table(spark, sf_dir, "tweets", ["tweet_id", "sentiment", "tweet"])
+    tw = B.spread(tables.read_table(spark, sf_dir, "tweets", ["tweet_id", "sentiment", "tweet"]))
     return tw.select("tweet_id", "sentiment", "tweet", T.clean_text("tweet").alias("cleaned"))
 
 
@@ -69,7 +69,7 @@ def drop_null_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tokenize_tweets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cleaned, lower-cased posts split at every space, empty tokens kept as the ML tokenizer does."""
-    tw = tables.read_table(spark, sf_dir, "tweets", ["tweet_id", "sentiment", "tweet"])
+    tw = B.spread(tables.read_table(spark, sf_dir, "tweets", ["tweet_id", "sentiment", "tweet"]))
     tw = tw.where(F.col("sentiment").isNotNull() & F.col("tweet").isNotNull())
     return tw.select("tweet_id", "sentiment",
                      T.tokenize(T.clean_text("tweet"), keep_empty=True).alias("tokens"))
