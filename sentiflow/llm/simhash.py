@@ -111,3 +111,20 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
     smallest = grouped.groupBy("root").agg(F.min("first_key").alias("component_id"))
     members = grouped.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
+                       max_distance: int = 2) -> DataFrame:
+    """The rows of ``docs`` with one document left of each group: the one with the smallest key.
+
+    Of rows that repeat that key, one stays.  Columns and their order are kept.
+    """
+    groups = simhash_groups(docs, key, text, shingle, max_distance)
+    groups = groups.where(F.col(key).eqNullSafe(F.col("component_id")))
+    alone = groups.where(F.col(key).isNull()).select("fingerprint").distinct()
+    named = docs.join(groups.select(key).distinct(), key, "left_semi").dropDuplicates([key])
+    nameless = docs.where(F.col(key).isNull())
+    prints = F.pandas_udf(lambda texts: texts.map(lambda t: np.uint64(fingerprint(t and t.encode(), shingle)).view(np.int64)), "bigint")
+    nameless = (nameless.withColumn("_print", prints(F.col(text))).join(alone, F.col("_print") == F.col("fingerprint"), "left_semi")
+                .dropDuplicates(["_print"]).drop("_print"))
+    return named.select(*docs.columns).union(nameless.select(*docs.columns))

@@ -19,6 +19,9 @@ CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_MARK = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)]).astype(np.int64)
+_KIND = np.array([0 if b >= 0x80 else ord("a") if chr(b).islower() else ord("A") if chr(b).isupper() else ord("0") if chr(b).isdigit() else b
+                  for b in range(256)], np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -73,10 +76,38 @@ class Words:
     ends: np.ndarray
     first: np.ndarray   # index of each text's first word, and the number of words
 
-    def hashes(self, lower: bool = False) -> np.ndarray:
-        """A 64-bit hash of each word; ``lower`` ignores the case of A-Z."""
+    def hashes(self, lower: bool = False, starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of the given part of it; ``lower`` ignores the case of A-Z."""
+        starts, ends = self.starts if starts is None else starts, self.ends if ends is None else ends
         table = _BYTE_VALUE[_LOWER] if lower else _BYTE_VALUE
-        return _WORD_HASH.ranges(table[self.data], self.starts, self.ends)
+        parts, at = [np.zeros(0, np.uint64)], 0
+        while at < len(starts):  # a long text goes through the running sum in pieces
+            stop = max(at + 1, int(np.searchsorted(ends, starts[at] + CHUNK_BYTES, side="right")))
+            begin = starts[at]
+            parts.append(_WORD_HASH.ranges(table[self.data[begin:ends[stop - 1]]], starts[at:stop] - begin, ends[at:stop] - begin))
+            at = stop
+        return np.concatenate(parts)
+
+    def bare(self) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the words without up to three ASCII marks on either side."""
+        starts, ends = self.starts.copy(), self.ends.copy()
+        for _ in range(3):
+            ends -= _MARK[self.data[ends - 1]] & (ends - starts > 1)
+            starts += _MARK[self.data[starts]] & (ends - starts > 1)
+        return starts, ends
+
+    def shapes(self) -> np.ndarray:
+        """A hash of each word's form: capitals, small letters and digits by kind, marks as they are, runs as one."""
+        kind = _KIND[self.data]
+        plain = kind > 0  # bytes of letters beyond ASCII say nothing about case
+        count = np.concatenate([[0], np.cumsum(plain)])
+        kind, starts, ends = kind[plain], count[self.starts], count[self.ends]
+        new = np.ones(len(kind), bool)
+        new[1:] = kind[1:] != kind[:-1]
+        new[starts[starts < len(kind)]] = True
+        count = np.concatenate([[0], np.cumsum(new)])
+        form = Words(kind[new], count[starts], count[ends], self.first)
+        return form.hashes()
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
