@@ -17,7 +17,8 @@ import pyarrow as pa
 from sentiflow.llm.training import Adam, prior_shift, sigmoid, temperature
 from sentiflow.llm.words import Words, split_words
 
-_SLOTS, _SIZE, _FILTERS, _WIDTHS, _STEM = 1 << 14, 12, 12, (1, 2, 3), 4
+_SLOTS, _SIZE, _FILTERS, _WIDTHS = 1 << 13, 12, 12, (1, 2, 3)
+_STEMS = 4, 6, 8  # bytes of a word's beginning that are looked up as well
 _PAD = max(_WIDTHS) - 1
 
 #: Frequent words by which the language of a text is told.
@@ -38,14 +39,14 @@ def language(words: Words, hashes: np.ndarray) -> np.ndarray:
 
 
 def _slots(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two slots for each word, with empty words after each text; where texts begin; and languages."""
+    """The slots of each word and its stems, with empty words after each text; where texts begin; and languages."""
     starts, ends = words.bare()
     own = words.hashes(True, starts, ends)
-    stem = words.hashes(True, starts, np.minimum(ends, starts + _STEM))
+    looked = [own, *(words.hashes(True, starts, np.minimum(ends, starts + n)) for n in _STEMS)]
     at = np.arange(len(own)) + _PAD * words.text_of_word()
-    slots = np.zeros((2, len(own) + _PAD * (len(words.first) - 1)), np.int64)
-    half = np.uint64(_SLOTS // 2 - 1)
-    slots[0, at], slots[1, at] = own % half + np.uint64(1), stem % half + np.uint64(_SLOTS // 2)
+    slots = np.zeros((len(looked), len(own) + _PAD * (len(words.first) - 1)), np.int64)
+    for i, hashes in enumerate(looked):
+        slots[i, at] = hashes % np.uint64(_SLOTS - 1) + np.uint64(1 + i * _SLOTS)
     return slots, words.first + _PAD * np.arange(len(words.first)), language(words, own)
 
 
@@ -87,7 +88,7 @@ class ToxicityModel:
 def fit_toxicity(sample: pd.DataFrame, share: float, updates: int = 500) -> ToxicityModel:
     """Learn from columns ``text`` and ``label``; every fifth row only serves calibration."""
     rng, wide = np.random.default_rng(11), _FILTERS * len(_WIDTHS)
-    model = ToxicityModel(rng.normal(0, 0.3, (_SLOTS, _SIZE)).astype(np.float32),
+    model = ToxicityModel(rng.normal(0, 0.03, (_SLOTS * (1 + len(_STEMS)), _SIZE)).astype(np.float32),
                           [rng.normal(0, (k * _SIZE)**-0.5, (k, _SIZE, _FILTERS)).astype(np.float32) for k in _WIDTHS],
                           [np.zeros(wide, np.float32), rng.normal(0, wide**-0.5, wide).astype(np.float32), np.zeros(1, np.float32)])
     model.embedding[0] = 0
@@ -96,16 +97,17 @@ def fit_toxicity(sample: pd.DataFrame, share: float, updates: int = 500) -> Toxi
     slots, first, languages = _slots(split_words(pa.array(sample["text"], pa.string())))
     y = sample["label"].to_numpy(np.float32)
     held = np.arange(len(y)) % 5 == 4
+    weight = np.where(y == 1, 0.5 / max(y.mean(), 1e-3), 0.5 / max(1 - y.mean(), 1e-3)).astype(np.float32)  # both classes count alike
     steps = Adam([model.embedding, *model.filters, *model.top], 0.01)
     while steps.step < updates:
         for batch in np.array_split(rng.permutation(np.flatnonzero(~held)), (~held).sum() // 64 + 1):
             own = np.concatenate([slots[:, first[i]:first[i + 1]] for i in batch], axis=1)
             begin = np.concatenate([[0], np.cumsum(first[batch + 1] - first[batch])])
             best, where = model.strongest(own, begin)
-            error = (sigmoid(model.logits(best)) - y[batch]) / len(batch)
+            error = (sigmoid(model.logits(best)) - y[batch]) * weight[batch] / len(batch)
             live = np.maximum(best + model.top[0], 0)
             back = (error[:, None] * model.top[1] * (live > 0)).astype(np.float32)
-            wide_own = np.concatenate([own, np.zeros((2, _PAD), np.int64)], axis=1)
+            wide_own = np.concatenate([own, np.zeros((len(own), _PAD), np.int64)], axis=1)
             change, filters = np.zeros_like(model.embedding), []
             for i, f in enumerate(model.filters):
                 mine = slice(i * _FILTERS, (i + 1) * _FILTERS)
@@ -120,18 +122,23 @@ def fit_toxicity(sample: pd.DataFrame, share: float, updates: int = 500) -> Toxi
             change[0] = 0
             steps.update([change, *filters, back.sum(0), live.T @ error, error.sum(keepdims=True)])
     logits = model.logits(model.strongest(slots, first)[0])
-    model.temperature = temperature(logits[held], y[held])
-    shift = prior_shift(y, share)
+    model.temperature = temperature(logits[held], y[held], weight[held])
+    shift, every = prior_shift(np.array([0, 1]), share), logits[held] / model.temperature
+    common = _threshold(every, y[held], share, -shift, least=3)
     for k in range(len(_LISTS) + 1):
-        model.shift[k] = shift - _threshold(logits[held & (languages == k)] / model.temperature + shift, y[held & (languages == k)], share)
+        own = languages[held] == k
+        model.shift[k] = -_threshold(every[own], y[held][own], share, common, least=10)
     return model
 
 
-def _threshold(logits: np.ndarray, labels: np.ndarray, share: float) -> float:
-    """The middle of the log-odds at which the fewest texts of a language are judged wrongly; 0 if either class is rare."""
-    if min((labels == 0).sum(), (labels == 1).sum()) < 10:
-        return 0.0
-    weight = np.where(labels == 1, share / max(labels.mean(), 1e-3), (1 - share) / max(1 - labels.mean(), 1e-3))
+def _threshold(logits: np.ndarray, labels: np.ndarray, share: float, otherwise: float, least: int) -> float:
+    """Log-odds at which the fewest of all texts are judged wrongly, in the middle of the widest such gap.
+
+    ``otherwise`` if there are fewer than ``least`` texts of either class.
+    """
+    if min((labels == 0).sum(), (labels == 1).sum()) < least:
+        return otherwise
+    weight = np.where(labels == 1, share / labels.mean(), (1 - share) / (1 - labels.mean()))
     order = np.argsort(logits)
     wrong = np.concatenate([[0], np.cumsum(np.where(labels == 1, weight, -weight)[order])])
     edges = np.concatenate([[logits.min() - 1], logits[order], [logits.max() + 1]])

@@ -32,11 +32,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def temperature(logits: np.ndarray, labels: np.ndarray) -> float:
+def temperature(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> float:
     """The divisor of the logits under which the held-back labels are likeliest."""
     def loss(t: float) -> float:
         p = np.clip(sigmoid(logits / t), 1e-9, 1 - 1e-9)
-        return -np.mean(np.where(labels == 1, np.log(p), np.log(1 - p)))
+        return -np.average(np.where(labels == 1, np.log(p), np.log(1 - p)), weights=weights)
     return min(np.geomspace(0.25, 8, 41), key=loss) if len(logits) else 1.0
 
 
