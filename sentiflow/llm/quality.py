@@ -22,6 +22,7 @@ from sentiflow.llm.training import Adam, prior_shift, sigmoid, temperature
 from sentiflow.llm.words import Words, split_words, text_chunks
 
 _SLOTS, _SIZE, _ONES = 1 << 14, 32, 4
+_STEP = 1 << 15  # words whose vectors are in memory at a time
 
 
 def _signs(words: Words) -> np.ndarray:
@@ -31,8 +32,8 @@ def _signs(words: Words) -> np.ndarray:
     again[1:] = own[1:] == own[:-1]
     again[words.first[:-1][words.first[:-1] < len(own)]] = False
     half = np.uint64(_SLOTS // 2 - 2)
-    return np.stack([(own % half).astype(np.int64), (words.shapes() % half).astype(np.int64) + _SLOTS // 2,
-                     np.where(again, _SLOTS - 1, _SLOTS - 2)])
+    return np.stack([(own % half).astype(np.int32), (words.shapes() % half).astype(np.int32) + _SLOTS // 2,
+                     np.where(again, _SLOTS - 1, _SLOTS - 2)]).astype(np.int32)
 
 
 def word_vectors(signs: np.ndarray, reach: int = 2) -> np.ndarray:
@@ -41,16 +42,15 @@ def word_vectors(signs: np.ndarray, reach: int = 2) -> np.ndarray:
     index = np.zeros((_SLOTS, _SIZE), np.float32)
     for _ in range(_ONES):
         index[np.arange(_SLOTS), rng.integers(_SIZE, size=_SLOTS)] += rng.choice([-1.0, 1.0], _SLOTS)
-    own = index[signs].sum(0)
-    context = np.zeros_like(own)
-    for d in range(1, reach + 1):
-        context[d:] += own[:-d]
-        context[:-d] += own[d:]
-    vectors = index.copy()  # a slot that the sample lacks keeps its own random vector
-    for slots in signs:
-        seen = np.unique(slots)
-        for k in range(_SIZE):
-            vectors[seen, k] += np.bincount(slots, context[:, k], minlength=_SLOTS)[seen]
+    vectors, n = index.copy(), signs.shape[1]  # a slot that the sample lacks keeps its own random vector
+    for at in range(0, n, _STEP):
+        begin, end, size = max(0, at - reach), min(n, at + _STEP + reach), min(_STEP, n - at)
+        own = np.pad(index[signs[:, begin:end]].sum(0), ((begin - at + reach, at + size + reach - end), (0, 0)))
+        context = sum(own[reach + d:reach + d + size] for d in range(-reach, reach + 1) if d)
+        for slots in signs[:, at:at + size]:
+            order = np.argsort(slots, kind="stable")
+            seen, first = np.unique(slots[order], return_index=True)
+            vectors[seen] += np.add.reduceat(context[order], first, axis=0)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
 
 
@@ -59,8 +59,8 @@ def pool(words: Words, vectors: np.ndarray) -> np.ndarray:
     signs, size = _signs(words), np.diff(words.first)
     pooled, full = np.zeros((len(size), 3 * _SIZE), np.float32), np.flatnonzero(size)
     total = np.zeros((len(size), 3 * _SIZE))
-    for at in range(0, signs.shape[1], 1 << 16):  # a long text is summed piece by piece
-        part = vectors[signs[:, at:at + (1 << 16)]].transpose(1, 0, 2).reshape(-1, 3 * _SIZE)
+    for at in range(0, signs.shape[1], _STEP):  # a long text is summed piece by piece
+        part = vectors[signs[:, at:at + _STEP]].transpose(1, 0, 2).reshape(-1, 3 * _SIZE)
         text = np.searchsorted(words.first, np.arange(at, at + len(part)), side="right") - 1
         begin = np.flatnonzero(np.diff(text, prepend=-1))
         total[text[begin]] += np.add.reduceat(part, begin, axis=0, dtype=np.float64)
@@ -85,14 +85,15 @@ class QualityModel:
 
 def fit_quality(sample: pd.DataFrame, share: float, hidden: int = 24, epochs: int = 150) -> QualityModel:
     """Learn from columns ``text`` and ``label``; every fifth row only serves calibration."""
-    words = split_words(pa.array(sample["text"], pa.string()))
+    texts = [split_words(b["text"]) for b in text_chunks([pa.record_batch({"text": pa.array(sample["text"], pa.string())})])]
     rng, y = np.random.default_rng(3), sample["label"].to_numpy(np.float64)
     x = 3 * _SIZE
     layers = [rng.normal(0, x**-0.5, (x, hidden)), np.zeros(hidden), rng.normal(0, hidden**-0.5, hidden), np.zeros(1)]
-    model = QualityModel(word_vectors(_signs(words)), layers)
+    signs = [_signs(words) for words in texts]
+    model = QualityModel(word_vectors(np.concatenate([np.zeros((3, 0), np.int32), *signs], axis=1)), layers)
     if not len(y):
         return model
-    pooled, held = pool(words, model.vectors).astype(np.float64), np.arange(len(y)) % 5 == 4
+    pooled, held = np.concatenate([pool(words, model.vectors) for words in texts]).astype(np.float64), np.arange(len(y)) % 5 == 4
     rows, steps = np.flatnonzero(~held), Adam(layers, 0.005)
     for _ in range(epochs):
         for batch in np.array_split(rng.permutation(rows), len(rows) // 128 + 1):

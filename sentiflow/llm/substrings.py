@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from sentiflow.llm.words import RollingHash, Words, split_words
 
 #: Bytes of text in a chunk, on average; also sets how many buckets share the hashes.
-CHUNK_TEXT = 4 << 20
+CHUNK_TEXT = 2 << 20
 _RESULT = T.StructType([
     T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
     T.StructField("repeats", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))),

@@ -44,7 +44,7 @@ def _slots(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     own = words.hashes(True, starts, ends)
     looked = [own, *(words.hashes(True, starts, np.minimum(ends, starts + n)) for n in _STEMS)]
     at = np.arange(len(own)) + _PAD * words.text_of_word()
-    slots = np.zeros((len(looked), len(own) + _PAD * (len(words.first) - 1)), np.int64)
+    slots = np.zeros((len(looked), len(own) + _PAD * (len(words.first) - 1)), np.int32)
     for i, hashes in enumerate(looked):
         slots[i, at] = hashes % np.uint64(_SLOTS - 1) + np.uint64(1 + i * _SLOTS)
     return slots, words.first + _PAD * np.arange(len(words.first)), language(words, own)
@@ -107,7 +107,7 @@ def fit_toxicity(sample: pd.DataFrame, share: float, updates: int = 500) -> Toxi
             error = (sigmoid(model.logits(best)) - y[batch]) * weight[batch] / len(batch)
             live = np.maximum(best + model.top[0], 0)
             back = (error[:, None] * model.top[1] * (live > 0)).astype(np.float32)
-            wide_own = np.concatenate([own, np.zeros((len(own), _PAD), np.int64)], axis=1)
+            wide_own = np.concatenate([own, np.zeros((len(own), _PAD), np.int32)], axis=1)
             change, filters = np.zeros_like(model.embedding), []
             for i, f in enumerate(model.filters):
                 mine = slice(i * _FILTERS, (i + 1) * _FILTERS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled texts of each class that a classifier learns from, and the longest text among them.
-FIT_ROWS, FIT_BYTES = 2500, 20_000
+FIT_ROWS, FIT_BYTES = 2000, 20_000
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text",
