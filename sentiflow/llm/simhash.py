@@ -79,12 +79,14 @@ def near_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """
     upper = F.shiftrightunsigned("fingerprint", 32)
     lower = F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))
-    halves = [(0, upper, max_distance // 2), (1, lower, max_distance - max_distance // 2 - 1)]
-    tables = prints.select(F.col("fingerprint").alias("b"), F.explode(F.array(
-        *(F.struct(F.lit(i).alias("half"), part.alias("value")) for i, part, _ in halves))).alias("at")).select("b", "at.*")
-    probes = prints.select(F.col("fingerprint").alias("a"), F.explode(F.concat(*(
-        F.transform(_ball(part, 32, radius), lambda v, i=i: F.struct(F.lit(i).alias("half"), v.alias("value")))
-        for i, part, radius in halves if radius >= 0))).alias("at")).select("a", "at.*")
+    halves = [(upper, max_distance // 2), (lower, max_distance - max_distance // 2 - 1)]
+
+    def entries(name: str, values: list[Column]) -> DataFrame:
+        keyed = [F.transform(own, lambda v: F.struct(F.lit(half).alias("half"), v.alias("value"))) for half, own in enumerate(values)]
+        return prints.select(F.col("fingerprint").alias(name), F.explode(F.concat(*keyed)).alias("at")).select(name, "at.*")
+
+    tables = entries("b", [F.array(part) for part, _ in halves])
+    probes = entries("a", [_ball(part, 32, radius) for part, radius in halves if radius >= 0])
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     return (probes.join(tables, (probes.half == tables.half) & (probes.value == tables.value) & near & (F.col("a") != F.col("b")))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -121,10 +123,10 @@ def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     groups = simhash_groups(docs, key, text, shingle, max_distance)
     groups = groups.where(F.col(key).eqNullSafe(F.col("component_id")))
-    alone = groups.where(F.col(key).isNull()).select("fingerprint").distinct()
+    alone = groups.where(F.col(key).isNull()).select(F.col("fingerprint").alias("_alone")).distinct()
     named = docs.join(groups.select(key).distinct(), key, "left_semi").dropDuplicates([key])
     nameless = docs.where(F.col(key).isNull())
     prints = F.pandas_udf(lambda texts: texts.map(lambda t: np.uint64(fingerprint(t and t.encode(), shingle)).view(np.int64)), "bigint")
-    nameless = (nameless.withColumn("_print", prints(F.col(text))).join(alone, F.col("_print") == F.col("fingerprint"), "left_semi")
+    nameless = (nameless.withColumn("_print", prints(F.col(text))).join(alone, F.col("_print") == F.col("_alone"), "left_semi")
                 .dropDuplicates(["_print"]).drop("_print"))
     return named.select(*docs.columns).union(nameless.select(*docs.columns))
