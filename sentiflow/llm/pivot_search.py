@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors of a block of candidates, and queries of a block; pivots; candidates evaluated at a time.
+#: Vectors of a block of candidates, and queries of a block; pivots; candidates evaluated first.
 BLOCK, QUERIES, PIVOTS, STEP = 8192, 512, 32, 256
 
 
@@ -27,28 +27,32 @@ def is_complete(vector: str | Column) -> Column:
 
 
 def _distances(vectors: np.ndarray, extra: np.ndarray, pivots: np.ndarray, pivot_extra: np.ndarray) -> np.ndarray:
-    """Distances of lengthened vectors to the pivots: one row per vector."""
+    """Distances of lengthened vectors to the pivots: one row per pivot."""
     a, b = vectors.astype(np.float64), pivots.astype(np.float64)
     square = (a**2).sum(1)[:, None] + extra[:, None]**2 + (b**2).sum(1) + pivot_extra**2 - 2 * (a @ b.T + np.outer(extra, pivot_extra))
-    return np.sqrt(np.maximum(square, 0))
+    return np.ascontiguousarray(np.sqrt(np.maximum(square, 0)).T, np.float32)
 
 
 def _nearest(query: np.ndarray, own: int, far: np.ndarray, limit: float, ids: np.ndarray, vectors: np.ndarray,
              table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k best candidates of one block for a query, by score and then by smaller id."""
-    bound = np.abs(table - far).max(1)
+    difference = table - far[:, None]
+    bound = np.abs(difference, out=difference).max(0)
     order = np.argsort(bound)
     # The highest score a candidate can have; the slack is far above the rounding of the distances.
-    highest = (limit - bound[order]**2) / 2 + 1e-6 * limit + 1e-6
+    highest = (limit - bound[order].astype(np.float64)**2) / 2 + 1e-5 * limit + 1e-5
     best, score = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for at in range(0, len(order), STEP):
-        if len(score) == k and highest[at] < score[-1]:
-            break
-        part = order[at:at + STEP]
+    at, step = 0, STEP
+    while at < len(order) and not (len(score) == k and highest[at] < score[-1]):
+        part = order[at:at + step]
         part = part[ids[part] != own]
-        best, score = np.append(best, ids[part]), np.append(score, vectors[part] @ query)
+        found = (vectors[part] @ query).astype(np.int64)
+        if len(score) == k:
+            part, found = part[found >= score[-1]], found[found >= score[-1]]
+        best, score = np.append(best, ids[part]), np.append(score, found)
         top = np.lexsort((best, -score))[:k]
         best, score = best[top], score[top]
+        at, step = at + step, 2 * step
     return best, score
 
 
@@ -97,9 +101,11 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20, key: str =
             for pair in batch.to_pylist():
                 q, ids = np.frombuffer(pair["q_ids"], np.int64), np.frombuffer(pair["ids"], np.int64)
                 own, vectors = (np.frombuffer(pair[n], np.int64).reshape(-1, width) for n in ("q_vectors", "vectors"))
-                far, table = (np.frombuffer(pair[n]).reshape(-1, len(pivots)) for n in ("q_far", "far"))
+                far, table = (np.frombuffer(pair[n], np.float32).reshape(len(pivots), -1) for n in ("q_far", "far"))
                 limit = (own.astype(np.float64)**2).sum(1) + longest
-                found = [_nearest(own[i], q[i], far[i], limit[i], ids, vectors, table, k) for i in range(len(q))]
+                if longest < 1 << 52:  # products are then exact in doubles, which multiply faster
+                    own, vectors = own.astype(np.float64), vectors.astype(np.float64)
+                found = [_nearest(own[i], q[i], far[:, i], limit[i], ids, vectors, table, k) for i in range(len(q))]
                 yield pa.record_batch({"query_id": pa.array(np.repeat(q, [len(b) for b, _ in found])),
                                        "vec_id": pa.array(np.concatenate([b for b, _ in found])), "score": pa.array(np.concatenate([s for _, s in found]))})
 
