@@ -25,15 +25,6 @@ HOLDOUT_SEED = 42
 _HASH_RANGE = 10000
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition small inputs (a file with one row group) so every core gets work."""
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def number_rows(df: DataFrame, order: list[Column | str], row_col: str = "row_no",
                 salt_seed: int = 7) -> DataFrame:
     """Add ``row_col`` = 0-based position of each row in ``order`` (ascending keys).

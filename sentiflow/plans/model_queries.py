@@ -279,12 +279,15 @@ def prequential_nb_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _accuracy_per_batch(rows, state, present, defined)
 
 
-def rank_feature_logistic(spark: SparkSession, sf_dir: str, iterations: int = 15) -> DataFrame:
+def rank_feature_logistic(spark: SparkSession, sf_dir: str, tolerance: float = 1e-6) -> DataFrame:
     """Per batch, logistic regression whose only feature is the post's alphabetical rank in its batch.
 
     The rank is scaled to [0, 1] within the batch.  All batches are fitted
-    together by Newton's method, one grouped aggregation per iteration, and
-    each model is scored on its own batch, as the incremental trainers did.
+    together by Newton's method, one grouped aggregation per iteration, until
+    no weight moves by more than ``tolerance`` of its size.  If the rank
+    separates the classes of a batch, no finite weights are best; those are
+    kept at which its error is negligible, and ``converged`` is false.  Each
+    model is scored on its own batch, as the incremental trainers did.
     """
     batched = B.assign_batches(tables.tweets(spark, sf_dir))
     kept = batched.where(F.col("sentiment").isin(NEGATIVE, POSITIVE) & F.col("tweet").isNotNull())
@@ -294,7 +297,8 @@ def rank_feature_logistic(spark: SparkSession, sf_dir: str, iterations: int = 15
     top = F.max("rank").over(Window.partitionBy("batch_id"))
     data = ranked.withColumn("x", F.when(top > 0, F.col("rank") / top).otherwise(F.lit(0.0))).persist()
     params = data.select("batch_id").distinct().select("batch_id", F.lit(0.0).alias("w"), F.lit(0.0).alias("b"))
-    for _ in range(iterations):
+    moving = True
+    while moving:
         z = F.col("w") * F.col("x") + F.col("b")
         p = 1 / (1 + F.exp(-z))
         g = data.join(params, "batch_id").groupBy("batch_id", "w", "b").agg(
@@ -305,13 +309,18 @@ def rank_feature_logistic(spark: SparkSession, sf_dir: str, iterations: int = 15
         step_w = (F.col("hbb") * F.col("gw") - F.col("hwb") * F.col("gb")) / det
         step_b = (F.col("hww") * F.col("gb") - F.col("hwb") * F.col("gw")) / det
         # A reliable checkpoint per iteration keeps the plan from growing with the iterations.
-        params = g.select("batch_id", (F.col("w") - step_w).alias("w"),
-                          (F.col("b") - step_b).alias("b")).checkpoint(eager=True)
-    scored = data.join(params, "batch_id").withColumn(
+        separated = F.col("hbb") < 1e-4
+        moves = (F.abs(step_w) > tolerance * (1 + F.abs("w"))) | (F.abs(step_b) > tolerance * (1 + F.abs("b")))
+        new = g.select("batch_id", F.when(separated, F.col("w")).otherwise(F.col("w") - step_w).alias("w"),
+                       F.when(separated, F.col("b")).otherwise(F.col("b") - step_b).alias("b"),
+                       (~separated).alias("converged"), (moves & ~separated).alias("moves")).checkpoint(eager=True)
+        moving = bool(new.agg(F.max("moves")).first()[0])
+        params = new.select("batch_id", "w", "b")
+    scored = data.join(new.drop("moves"), "batch_id").withColumn(
         "pred", (F.col("w") * F.col("x") + F.col("b") > 0).cast("double"))
-    return scored.groupBy("batch_id", "w", "b").agg(
+    return scored.groupBy("batch_id", "w", "b", "converged").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("pred") == F.col("y")).cast("double")).alias("train_accuracy")).select(
         "batch_id", F.lit("logistic_rank").alias("model"), "n", "train_accuracy",
-        F.col("w").alias("weight"), F.col("b").alias("intercept"))
+        F.col("w").alias("weight"), F.col("b").alias("intercept"), "converged")
 
