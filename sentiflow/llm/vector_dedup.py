@@ -17,10 +17,12 @@ from sentiflow.llm.components import connected_components
 from sentiflow.llm.pivot_search import is_complete
 
 #: Vectors the centres are learned from; vectors per cell aimed at; most cells; vectors in a block.
-SAMPLE, PER_CELL, MOST_CELLS, BLOCK = 20_000, 1000, 1024, 1024
+SAMPLE, PER_CELL, MOST_CELLS, BLOCK = 20_000, 1000, 1024, 2048
 #: How far beyond the border of a cell its visitors live.  Two vectors with a
-#: cosine of 0.9 are 0.45 apart, of which little points across a given border.
-MARGIN = 0.15
+#: cosine of 0.9 are 0.45 apart, of which little points across a given border,
+#: and it is enough that the nearer one of the two visits the other's cell.
+MARGIN = 0.04
+_SLICE = 256  # rows of a block that are multiplied at a time
 
 
 def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
@@ -47,10 +49,10 @@ def cells_of(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The smallest id each vector reaches within a block."""
-    root, last = ids, None
+    root, last, far = ids, None, np.iinfo(np.int64).max
     while last is None or (root != last).any():
         last = root
-        root = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(1))
+        root = np.concatenate([np.minimum(last[s:s + _SLICE], np.where(linked[s:s + _SLICE], last, far).min(1)) for s in range(0, len(ids), _SLICE)])
     return root
 
 
@@ -103,16 +105,19 @@ def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedd
         ids, home, block = (group[c].to_numpy() for c in ("id", "home", "block"))
         own = np.frombuffer(b"".join(group["v"].to_pylist())).reshape(-1, width)
         visits = np.unpackbits(np.frombuffer(b"".join(group["visits"].to_pylist()), np.uint8).reshape(len(ids), -1), axis=1, count=len(centres))
-        linked = own @ own.T >= threshold
-        linked &= (home == cell)[:, None] | (home == cell)  # two visitors meet in the home of one of them
-        np.fill_diagonal(linked, False)
-        if low != high:
-            linked &= block[:, None] != block
-        # Each at home in a cell the other visits: the pair is counted in the lower of the two.
-        row, other = np.nonzero(linked & (home[:, None] != home))
-        guest, host = np.where(home[row] == cell, other, row), np.where(home[row] == cell, row, other)
-        again = (home[guest] < cell) & (visits[host, home[guest]] == 1)
-        count = linked.sum(1) - np.bincount(row[again], minlength=len(ids))
+        linked, count = np.zeros((len(ids), len(ids)), bool), np.zeros(len(ids), np.int64)
+        for at in range(0, len(ids), _SLICE):
+            part = slice(at, at + _SLICE)
+            near = own[part] @ own.T >= threshold
+            near &= (home[part] == cell)[:, None] | (home == cell)  # two visitors meet in the home of one of them
+            if low != high:
+                near &= block[part, None] != block
+            near[np.arange(len(near)), at + np.arange(len(near))] = False
+            # Each at home in a cell the other visits: the pair is counted in the lower of the two.
+            row, other = np.nonzero(near & (home[part, None] != home))
+            guest, host = np.where(home[at + row] == cell, other, at + row), np.where(home[at + row] == cell, at + row, other)
+            again = (home[guest] < cell) & (visits[host, home[guest]] == 1)
+            linked[part], count[part] = near, near.sum(1) - np.bincount(row[again], minlength=len(near))
         some = linked.any(1)
         return pa.table({"id": ids[some], "links": count[some].astype(np.int64), "root": _roots(linked, ids)[some]})
 
