@@ -4,19 +4,19 @@ Every operator takes a DataFrame with ``label``, ``prediction`` and, for
 ranking metrics, ``score``, plus the grouping columns (by default one
 scoring run, model and batch).  Metrics come from counts aggregated in one
 pass with partial aggregation before the shuffle, so no group's rows are ever
-collected.  The ROC area uses one row per distinct score of a group.
+collected.  The ROC area of a batch uses one row per distinct score; that of
+a whole table cuts the scores into slices that are ranked side by side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOG_GROUP = ["run_id", "model", "batch_no"]
 POSITIVE = 4
 NEGATIVE = 0
 CLUSTER_MODEL = "kmeans"
-AUC_BINS = 1 << 20
 
 
 def _safe_ratio(num, den):
@@ -103,68 +103,118 @@ def micro_precision_recall(rows: DataFrame, group: list[str] = LOG_GROUP) -> Dat
                     _safe_ratio(F.col("correct"), F.col("correct") + wrong).alias("micro_recall"))
 
 
+def _per_score(scored: DataFrame, group: list[str], score: str, label: str, positive, negative) -> DataFrame:
+    """Positives and negatives at each distinct score; other labels and null scores take no part."""
+    rows = scored.where(F.col(label).isin(positive, negative) & F.col(score).isNotNull())
+    return rows.groupBy(*group, score).agg(
+        F.count_if(F.col(label) == positive).alias("_pos"),
+        F.count_if(F.col(label) == negative).alias("_neg"))
+
+
+def _sum_before(column: str, group: list[str], order: str) -> Column:
+    below = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(below), F.lit(0))
+
+
+def _area(n_pos: Column, n_neg: Column, wins: Column) -> Column:
+    """The share of (positive, negative) pairs won; null if a class is missing."""
+    return F.when((n_pos > 0) & (n_neg > 0), wins / (n_pos.cast("double") * n_neg))
+
+
+def _wins() -> Column:
+    """Negatives ranked below the positives of a row, ties one half."""
+    return F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_wins")
+
+
+def _auc(ranked: DataFrame, group: list[str]) -> DataFrame:
+    sums = ranked.groupBy(*group).agg(F.sum("_pos").cast("bigint").alias("n_pos"),
+                                      F.sum("_neg").cast("bigint").alias("n_neg"), _wins())
+    return sums.select(*group, "n_pos", "n_neg", _area(F.col("n_pos"), F.col("n_neg"), F.col("_wins")).alias("roc_auc"))
+
+
 def roc_auc(scored: DataFrame, group: list[str] = LOG_GROUP, score: str = "score",
             label: str = "label", positive=POSITIVE, negative=NEGATIVE) -> DataFrame:
     """Exact ROC area: share of (positive, negative) pairs ranked correctly, ties one half.
 
     Rows with another label or a null score take no part.  One row per group
     with any taking-part row: ``n_pos``, ``n_neg`` and ``roc_auc`` (null when
-    a class is missing).  The window runs over a group's distinct scores.
+    a class is missing).  One task ranks a group's distinct scores, which suits
+    batches; for whole tables use ``large_roc_auc``.
     """
-    rows = scored.where(F.col(label).isin(positive, negative) & F.col(score).isNotNull())
-    per_score = rows.groupBy(*group, score).agg(
-        F.count_if(F.col(label) == positive).alias("_pos"),
-        F.count_if(F.col(label) == negative).alias("_neg"))
-    return _auc_from_counts(per_score, group, score)
+    per_score = _per_score(scored, group, score, label, positive, negative)
+    return _auc(per_score.withColumn("_neg_below", _sum_before("_neg", group, score)), group)
 
 
-def _auc_from_counts(per_score: DataFrame, group: list[str], order: str) -> DataFrame:
-    below = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-    agg = ranked.groupBy(*group).agg(
-        F.sum("_pos").cast("bigint").alias("n_pos"),
-        F.sum("_neg").cast("bigint").alias("n_neg"),
-        F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_wins"))
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                 F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg")))
-    return agg.select(*group, "n_pos", "n_neg", auc.alias("roc_auc"))
+def _with_slice(rows: DataFrame, group: list[str], score: str, power: int) -> DataFrame:
+    """Add ``_slice``: which of ``2 ** power`` parts of its group, about equal in rows, a score lies in.
+
+    Equal scores share a slice, and slices are in the order of the scores.
+    """
+    fractions = [i / (1 << power) for i in range(1, 1 << power)]
+    cuts = rows.groupBy(*group).agg(F.percentile_approx(score, fractions, 16 << power).alias("_cuts"))
+    halves = F.array(*[F.lit(1 << k) for k in reversed(range(power))])
+
+    def search(at: Column, step: Column) -> Column:  # how many cuts lie below the score
+        return at + F.when(F.element_at("_cuts", at + step) < F.col(score), step).otherwise(F.lit(0))
+
+    return rows.join(cuts, group).withColumn("_slice", F.aggregate(halves, F.lit(0), search)).drop("_cuts")
+
+
+def large_roc_auc(scored: DataFrame, group: list[str], score: str = "score", label: str = "label",
+                  power: int = 10, positive=POSITIVE, negative=NEGATIVE) -> DataFrame:
+    """The result of ``roc_auc`` for groups too large for one task.
+
+    The distinct scores of a group are cut into ``2 ** power`` slices.  Each is
+    ranked by itself, and the negatives of the slices below are added.
+    """
+    sliced = _with_slice(_per_score(scored, group, score, label, positive, negative), group, score, power)
+    totals = sliced.groupBy(*group, "_slice").agg(F.sum("_neg").alias("_all"))
+    lower = totals.select(*group, "_slice", _sum_before("_all", group, "_slice").alias("_lower"))
+    ranked = sliced.withColumn("_within", _sum_before("_neg", [*group, "_slice"], score)).join(lower, [*group, "_slice"])
+    return _auc(ranked.withColumn("_neg_below", F.col("_within") + F.col("_lower")), group)
 
 
 def binned_roc_auc(scored: DataFrame, group: list[str], score: str = "score", label: str = "label",
-                   bins: int = AUC_BINS, positive=POSITIVE, negative=NEGATIVE) -> DataFrame:
-    """ROC area from equal-width score bins per group instead of a sort of all scores.
+                   power: int = 12, positive=POSITIVE, negative=NEGATIVE) -> DataFrame:
+    """ROC area from ``2 ** power`` bins of about equal size per group instead of a sort of all scores.
 
     Pairs in the same bin count one half, so the error is at most half the
-    share of pairs that share a bin; with a million bins and logged scores of
-    three decimals that is typically zero.  Counts are exact.
+    share of pairs that share a bin, whatever the distribution of the scores.
+    Counts are exact.
     """
-    rows = scored.where(F.col(label).isin(positive, negative) & F.col(score).isNotNull())
-    rng = rows.groupBy(*group).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width * bins),
-                                  F.lit(bins - 1))).otherwise(F.lit(0)).cast("bigint")
-    per_bin = (rows.join(rng, group).groupBy(*group, b.alias("_bin")).agg(
-        F.count_if(F.col(label) == positive).alias("_pos"),
-        F.count_if(F.col(label) == negative).alias("_neg")))
-    return _auc_from_counts(per_bin, group, "_bin")
+    rows = scored.where(F.col(label).isin(positive, negative) & F.col(score).isNotNull()).select(*group, score, label)
+    per_bin = _per_score(_with_slice(rows, group, score, power), group, "_slice", label, positive, negative)
+    return _auc(per_bin.withColumn("_neg_below", _sum_before("_neg", group, "_slice")), group)
 
 
 def batch_metrics(rows: DataFrame, group: list[str] = LOG_GROUP) -> DataFrame:
-    """Accuracy, micro and binary F1, recall, precision and exact ROC area per group."""
-    c = confusion_counts(rows, group)
+    """Accuracy, micro and binary F1, recall, precision and exact ROC area per group.
+
+    All of them come from one table of counts per group and score.
+    """
+    ranks = F.col("score").isNotNull()
+    label, pred = F.col("label"), F.col("prediction")
+    per_score = rows.groupBy(*group, "score").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(pred == label).alias("correct"),
+        F.count_if((label == POSITIVE) & (pred == POSITIVE)).alias("tp"),
+        F.count_if((label != POSITIVE) & (pred == POSITIVE)).alias("fp"),
+        F.count_if((label == POSITIVE) & (pred != POSITIVE)).alias("fn"),
+        F.count_if(ranks & (label == POSITIVE)).alias("_pos"), F.count_if(ranks & (label == NEGATIVE)).alias("_neg"))
+    ranked = per_score.withColumn("_neg_below", _sum_before("_neg", group, "score"))
+    c = ranked.groupBy(*group).agg(*[F.sum(k).alias(k) for k in ("n", "correct", "tp", "fp", "fn", "_pos", "_neg")],
+                                   _wins())
     micro = _is_cluster() if "model" in group else F.lit(False)
     tp = F.when(micro, F.col("correct")).otherwise(F.col("tp"))
     fp = F.when(micro, F.col("n") - F.col("correct")).otherwise(F.col("fp"))
     fn = F.when(micro, F.col("n") - F.col("correct")).otherwise(F.col("fn"))
-    metrics = c.select(
+    return c.select(
         *group, "n",
         (F.col("correct") / F.col("n")).alias("accuracy"),
         (F.col("correct") / F.col("n")).alias("f1_micro"),
         _safe_ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")).alias("f1_binary"),
         _safe_ratio(tp, tp + fn).alias("recall"),
-        _safe_ratio(tp, tp + fp).alias("precision"))
-    auc = roc_auc(rows, group).select(*group, "roc_auc")
-    return metrics.join(auc, group, "left")
+        _safe_ratio(tp, tp + fp).alias("precision"),
+        _area(F.col("_pos"), F.col("_neg"), F.col("_wins")).alias("roc_auc"))
 
 
 METRIC_NAMES = ["accuracy", "f1_micro", "f1_binary", "recall", "precision", "roc_auc"]

@@ -76,7 +76,11 @@ def idf_weights(counts: DataFrame, n_docs: Column, min_doc_freq: int = MIN_DOC_F
     ``n_docs`` is the number of training rows ``m``, including rows without
     tokens; pass it as a scalar-subquery column.
     """
-    freq = document_frequency(counts)
+    return weigh(document_frequency(counts), n_docs, min_doc_freq)
+
+
+def weigh(freq: DataFrame, n_docs: Column, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """``idf_weights`` from document frequencies (``feature``, ``df``) already counted."""
     weight = F.when(F.col("df") >= min_doc_freq,
                     F.log((n_docs + 1) / (F.col("df") + 1))).otherwise(F.lit(0.0))
     return freq.select(F.col("feature"), F.col("df").cast("bigint"), weight.alias("weight"))

@@ -18,10 +18,15 @@ group's state, which is how per-batch and prequential models run as one job.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.hashing import FEATURE_WIDTH
+from sentiflow.operators.features import weigh
+from sentiflow.session import checkpoint_root
 
 CLASSES = (0, 4)
 COUNT_FEATURE = -1
@@ -32,19 +37,18 @@ def _small(df: DataFrame, group: list[str]) -> DataFrame:
     return df if group else F.broadcast(df)
 
 
-def bernoulli_counts(present: DataFrame, rows: DataFrame, id_col: str = "row_no", label: str = "label",
+def bernoulli_counts(present: DataFrame, rows: DataFrame, label: str = "label",
                      group: list[str] | None = None) -> DataFrame:
     """Per class: rows counted (feature -1) and rows holding each bucket.
 
-    ``present`` has one row per (row, bucket) present; ``rows`` has every row
-    with its label, including rows without tokens.
+    ``present`` has one row per (row, bucket) present, with the row's label;
+    ``rows`` has every row with its label, including rows without tokens.
     """
     group = group or []
     per_class = rows.groupBy(*group, F.col(label).alias("slot")).agg(F.count(F.lit(1)).alias("value"))
     per_class = per_class.select(*group, "slot", F.lit(COUNT_FEATURE).cast("bigint").alias("feature"),
                                  F.col("value").cast("double"))
-    labelled = present.join(rows.select(id_col, label), id_col)
-    per_bucket = labelled.groupBy(*group, F.col(label).alias("slot"), F.col("feature").cast("bigint")).agg(
+    per_bucket = present.groupBy(*group, F.col(label).alias("slot"), F.col("feature").cast("bigint")).agg(
         F.count(F.lit(1)).cast("double").alias("value"))
     return per_class.unionByName(per_bucket)
 
@@ -119,66 +123,64 @@ def predict_two_class(joint: DataFrame, id_col: str = "row_no", group: list[str]
                        .alias("prediction"))
 
 
-def multinomial_parameters(values: DataFrame, rows: DataFrame, id_col: str = "row_no",
-                           label: str = "label", classes=CLASSES, width: int = FEATURE_WIDTH,
-                           smoothing: float = 1.0) -> DataFrame:
-    """Log priors (feature -1) and log probabilities per class and bucket.
+@dataclass
+class Multinomial:
+    """A multinomial naive Bayes model over weighted term counts.
+
+    Per class: the log prior and ``floor``, the log probability of a bucket
+    without mass.  ``probs`` is ``(label, feature, weight, log_prob)`` for
+    buckets with mass, at most classes x width rows.
+    """
+
+    priors: dict[int, float]
+    floors: dict[int, float]
+    probs: DataFrame
+
+
+def fit_multinomial(counts: DataFrame, rows: DataFrame, label: str = "label", classes=CLASSES,
+                    width: int = FEATURE_WIDTH, smoothing: float = 1.0) -> Multinomial:
+    """Fit term weights and class probabilities from one pass over the term counts.
 
-    Prior ``ln((n_c + 1) / (n + K))``; bucket ``ln((S_cj + 1) / (S_c + width))``
-    for every bucket with ``S_cj > 0``, where ``S`` sums the feature values
-    of the class's rows.  A bucket without mass in a class has
-    ``ln(1 / (S_c + width))``.
+    ``counts`` is ``(label, feature, count)`` with one row per (row, bucket);
+    ``rows`` has a row per training row.  Rows of other labels count for the
+    weights only.  Prior ``ln((n_c + 1) / (n + K))``; bucket
+    ``ln((S_cj + 1) / (S_c + width))``, where ``S`` sums count times inverse
+    document frequency.  Only numbers per class reach the driver.
     """
-    rows = rows.where(F.col(label).isin(*classes))
-    n_c = rows.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n_c"))
-    n = n_c.select(F.sum("n_c")).scalar()
-    priors = n_c.select("label", F.lit(COUNT_FEATURE).cast("int").alias("feature"),
-                        F.log((F.col("n_c") + smoothing) / (n + len(classes) * smoothing)).alias("log_prob"))
-    sums = (values.join(rows.select(id_col, F.col(label).alias("label")), id_col)
-            .groupBy("label", "feature").agg(F.sum("value").alias("s_cj")))
-    s_c = sums.groupBy("label").agg(F.sum("s_cj").alias("s_c"))
-    probs = (sums.where(F.col("s_cj") > 0).join(F.broadcast(s_c), "label")
-             .select("label", F.col("feature").cast("int"),
-                     F.log((F.col("s_cj") + smoothing) / (F.col("s_c") + width * smoothing)).alias("log_prob")))
-    return priors.unionByName(probs)
-
-
-def multinomial_scores(values: DataFrame, rows: DataFrame, params: DataFrame, id_col: str = "row_no",
-                       negative: int = 0, positive: int = 4, width: int = FEATURE_WIDTH) -> DataFrame:
-    """``(id, log_odds, prediction)``: positive minus negative log joint per row.
-
-    ``params`` comes from ``multinomial_fit_with_floor`` (bounded by classes
-    x width, so broadcast).  Buckets without mass in a class fall back to the
-    class's ``floor``, ``ln(1 / (S_c + width))``.
+    checkpoint_root(counts.sparkSession)
+    n_rows = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    terms = counts.groupBy(F.col(label).alias("label"), "feature").agg(
+        F.count(F.lit(1)).alias("df"), F.sum("count").alias("tf")).checkpoint()
+    weights = weigh(terms.groupBy("feature").agg(F.sum("df").alias("df")), F.lit(sum(n_rows.values())))
+    mass = (terms.where(F.col("label").isin(*classes))
+            .join(F.broadcast(weights.select("feature", "weight")), "feature")
+            .withColumn("s_cj", F.col("tf") * F.col("weight")).where(F.col("s_cj") > 0))
+    total = {r[0]: r[1] for r in mass.groupBy("label").agg(F.sum("s_cj")).collect()}
+    n = sum(n_rows.get(c, 0) for c in classes)
+    priors = {c: math.log((n_rows.get(c, 0) + smoothing) / (n + len(classes) * smoothing)) for c in classes}
+    below = {c: math.log(total.get(c, 0.0) + width * smoothing) for c in classes}
+    scale = F.coalesce(*[F.when(F.col("label") == c, F.lit(v)) for c, v in below.items()])
+    probs = mass.select("label", "feature", "weight", (F.log(F.col("s_cj") + smoothing) - scale).alias("log_prob"))
+    return Multinomial(priors, {c: math.log(smoothing) - v for c, v in below.items()}, probs)
+
+
+def multinomial_scores(counts: DataFrame, model: Multinomial, id_cols: list[str], negative: int = 0,
+                       positive: int = 4) -> DataFrame:
+    """``(*id_cols, log_odds, prediction)``: positive minus negative log joint per row of ``counts``.
+
+    A bucket adds its count times one number, so the model is a single table
+    of at most ``width`` rows, which is broadcast.
     """
-    slots = F.explode(F.array(F.lit(negative), F.lit(positive))).alias("slot")
-    params = params.withColumnRenamed("label", "slot")
-    priors = params.where(F.col("feature") == COUNT_FEATURE).select("slot", F.col("log_prob").alias("prior"))
-    logp = params.where(F.col("feature") != COUNT_FEATURE)
-    floors = params.groupBy("slot").agg(F.first("floor").alias("floor"))
-    per_bucket = (values.select(id_col, "feature", "value", slots)
-                  .join(F.broadcast(logp.select("slot", "feature", F.col("log_prob").alias("lp"))),
-                        ["slot", "feature"], "left")
-                  .join(F.broadcast(floors), "slot")
-                  .select(id_col, "slot", (F.col("value") * F.coalesce("lp", "floor")).alias("t")))
-    sums = per_bucket.groupBy(id_col, "slot").agg(F.sum("t").alias("_s"))
-    joint = (rows.select(id_col, slots).join(F.broadcast(priors), "slot")
-             .join(sums, [id_col, "slot"], "left")
-             .select(id_col, "slot", (F.col("prior") + F.coalesce("_s", F.lit(0.0))).alias("joint")))
-    return predict_two_class(joint, id_col, negative=negative, positive=positive)
-
-
-def multinomial_fit_with_floor(values: DataFrame, rows: DataFrame, id_col: str = "row_no",
-                               label: str = "label", classes=CLASSES, width: int = FEATURE_WIDTH) -> DataFrame:
-    """``multinomial_parameters`` plus a ``floor`` column: each class's ``ln(1 / (S_c + width))``."""
-    params = multinomial_parameters(values, rows, id_col, label, classes, width)
-    rows_c = rows.where(F.col(label).isin(*classes))
-    s_c = (values.join(rows_c.select(id_col, F.col(label).alias("label")), id_col)
-           .groupBy("label").agg(F.sum("value").alias("s_c")))
-    classes_df = rows_c.select(F.col(label).alias("label")).distinct()
-    floor = (classes_df.join(s_c, "label", "left")
-             .select("label", F.log(1 / (F.coalesce("s_c", F.lit(0.0)) + width)).alias("floor")))
-    return params.join(F.broadcast(floor), "label")
+    def log_prob(c: int):
+        return F.coalesce(F.max(F.when(F.col("label") == c, F.col("log_prob"))), F.lit(model.floors[c]))
+
+    steps = model.probs.groupBy("feature").agg(
+        (F.first("weight") * (log_prob(positive) - log_prob(negative))).alias("_step"))
+    sums = counts.join(F.broadcast(steps), "feature", "left").groupBy(*id_cols).agg(
+        F.coalesce(F.sum(F.col("count") * F.col("_step")), F.lit(0.0)).alias("_sum"))
+    log_odds = F.col("_sum") + F.lit(model.priors[positive] - model.priors[negative])
+    return sums.select(*id_cols, log_odds.alias("log_odds"),
+                       F.when(log_odds > 0, F.lit(positive)).otherwise(F.lit(negative)).cast("bigint").alias("prediction"))
 
 
 def state_before_each_batch(increments: DataFrame, batches: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -29,6 +30,7 @@ from sentiflow.operators import kmeans as KM
 from sentiflow.operators import linear as LN
 from sentiflow.operators import naive_bayes as NB
 from sentiflow.plans.feature_queries import feature_pipeline
+from sentiflow.session import checkpoint_root
 from sentiflow.sources import model_store as MS
 from sentiflow.sources import tables
 
@@ -36,39 +38,44 @@ POSITIVE, NEGATIVE = 4, 0
 HOLDOUT_SCHEMA = "n_train bigint, n_valid bigint, roc_auc double, accuracy double"
 
 
-def _binary_training_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Training-file posts with label 0 or 4 and a text, numbered and flagged for hold-out."""
-    batched = B.assign_batches(tables.tweets(spark, sf_dir))
-    rows = batched.where((F.col("split") == "train") & F.col("sentiment").isin(NEGATIVE, POSITIVE)
-                         & F.col("tweet").isNotNull())
-    return rows.select("row_no", "batch_id", "tweet", "sentiment",
-                       (F.col("sentiment") == POSITIVE).cast("double").alias("label"),
-                       B.holdout_flag("row_no").alias("holdout"))
+def _is_binary_training(df: DataFrame) -> DataFrame:
+    """Training-file posts with label 0 or 4 and a text."""
+    return df.where((F.col("split") == "train") & F.col("sentiment").isin(NEGATIVE, POSITIVE) & F.col("tweet").isNotNull())
 
 
-def _vectors(rows: DataFrame):
-    """Fit the feature pipeline on the training part; return (train, valid) with ``features``."""
-    train = rows.where(~F.col("holdout"))
-    valid = rows.where(F.col("holdout"))
-    model = feature_pipeline().fit(train)
-    keep = ["row_no", "sentiment", "label", "features"]
-    return (model.transform(train).select(*keep).persist(),
-            model.transform(valid).select(*keep).persist())
+def _split_rows(spark: SparkSession, sf_dir: str, fraction: float = 0.1) -> DataFrame:
+    """The posts models are compared on, each held out by its own draw.
+
+    The draws are written once, so every later step sees the same split.
+    """
+    checkpoint_root(spark)
+    rows = _is_binary_training(tables.tweets(spark, sf_dir))
+    return rows.select("tweet", "sentiment", (F.col("sentiment") == POSITIVE).cast("double").alias("label"),
+                       (F.rand(B.HOLDOUT_SEED) < fraction).alias("holdout"),
+                       F.monotonically_increasing_id().alias("row_no")).checkpoint()
+
+
+def _vectors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit the text features on the training part; return (train, valid) with ``features``."""
+    train, valid = rows.where(~F.col("holdout")), rows.where(F.col("holdout"))
+    model = Pipeline(stages=feature_pipeline().getStages()[:-1]).fit(train)  # the labels need no index here
+    keep = ["sentiment", "label", "features"]
+    return model.transform(train).select(*keep).persist(), model.transform(valid).select(*keep)
 
 
 def _holdout_report(spark: SparkSession, n_train: int, scored: DataFrame) -> DataFrame:
     """One row: sizes, exact ROC area of ``score`` and accuracy of ``prediction`` on held-out rows."""
-    auc = EV.roc_auc(scored.select(F.lit(1).alias("g"), F.col("sentiment").alias("label"), "score"), ["g"])
+    scored = scored.select(F.lit(1).alias("g"), F.col("sentiment").alias("label"), "score", "prediction").persist()
+    area = EV.large_roc_auc(scored, ["g"]).select("roc_auc").first()
     n_valid, accuracy = scored.agg(
-        F.count(F.lit(1)), F.avg((F.col("prediction") == F.col("sentiment")).cast("double"))).first()
-    aucs = auc.select("roc_auc").collect()
-    roc = aucs[0][0] if aucs else None
-    return spark.createDataFrame([(n_train, n_valid, roc, accuracy)], HOLDOUT_SCHEMA)
+        F.count(F.lit(1)), F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()
+    scored.unpersist()
+    return spark.createDataFrame([(n_train, n_valid, area and area[0], accuracy)], HOLDOUT_SCHEMA)
 
 
 def logistic_regression_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unregularised logistic regression on ~90% of the training posts; hold-out ROC area and accuracy."""
-    train, valid = _vectors(_binary_training_rows(spark, sf_dir))
+    train, valid = _vectors(_split_rows(spark, sf_dir))
     model = LogisticRegression(maxIter=100, regParam=0.0, featuresCol="features", labelCol="label").fit(train)
     scored = model.transform(valid).select(
         "sentiment", vector_to_array("probability")[1].alias("score"))
@@ -78,7 +85,7 @@ def logistic_regression_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def linear_svm_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Linear SVM (L2 0.1, at most 10 iterations) on ~90% of the training posts; hold-out metrics."""
-    train, valid = _vectors(_binary_training_rows(spark, sf_dir))
+    train, valid = _vectors(_split_rows(spark, sf_dir))
     model = LinearSVC(maxIter=10, regParam=0.1, featuresCol="features", labelCol="label").fit(train)
     scored = model.transform(valid).select(
         "sentiment", vector_to_array("rawPrediction")[1].alias("score"))
@@ -88,25 +95,19 @@ def linear_svm_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def multinomial_nb_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Multinomial naive Bayes on ~90% of the training posts; hold-out ROC area of the log-odds."""
-    rows = _binary_training_rows(spark, sf_dir).persist()
+    rows = _split_rows(spark, sf_dir)
+    counts = FE.murmur_term_counts(rows, ["row_no", "sentiment", "holdout"], "tweet").persist()
     train = rows.where(~F.col("holdout"))
-    counts = FE.murmur_term_counts(rows, ["row_no"], "tweet").persist()
-    train_counts = counts.join(train.select("row_no"), "row_no")
-    weights = FE.idf_weights(train_counts, train.select(F.count(F.lit(1))).scalar())
-    values = FE.tfidf(counts, weights)
-    labels = rows.select("row_no", F.col("sentiment").alias("label"))
-    params = NB.multinomial_fit_with_floor(values.join(train.select("row_no"), "row_no"),
-                                           labels.join(train.select("row_no"), "row_no"))
-    valid = rows.where(F.col("holdout"))
-    scores = NB.multinomial_scores(values.join(valid.select("row_no"), "row_no"), valid, params)
-    scored = scores.join(valid.select("row_no", "sentiment"), "row_no").select(
-        "sentiment", F.col("log_odds").alias("score"), "prediction")
-    return _holdout_report(spark, train.count(), scored)
+    model = NB.fit_multinomial(counts.where(~F.col("holdout")), train, "sentiment")
+    scored = NB.multinomial_scores(counts.where("holdout"), model, ["row_no", "sentiment"])
+    report = _holdout_report(spark, train.count(), scored.withColumnRenamed("log_odds", "score"))
+    counts.unpersist()
+    return report
 
 
 def kmeans_tfidf_clusters(spark: SparkSession, sf_dir: str, k: int = 2) -> DataFrame:
     """Two-cluster k-means on the training part's TF-IDF vectors; hold-out silhouette and cluster sizes."""
-    train, valid = _vectors(_binary_training_rows(spark, sf_dir))
+    train, valid = _vectors(_split_rows(spark, sf_dir))
     model = KMeans(k=k, seed=1, maxIter=20, featuresCol="features").fit(train)
     assigned = model.transform(valid).persist()
     sizes = {r[0]: r[1] for r in assigned.groupBy("prediction").count().collect()}
@@ -131,7 +132,8 @@ def grid_search_logistic(spark: SparkSession, sf_dir: str, n_values: int = 15, f
     Spark's mean loss, with ``n`` the rows of that fit, and no
     standardisation.  Fits run concurrently as separate Spark jobs.
     """
-    rows = _binary_training_rows(spark, sf_dir)
+    rows = _is_binary_training(B.assign_batches(tables.tweets(spark, sf_dir))).withColumn(
+        "label", (F.col("sentiment") == POSITIVE).cast("double"))
     folded = B.stratified_folds(rows.select("row_no", "sentiment", "label", "tweet")
                                 .withColumnRenamed("sentiment", "cls"), "cls", "row_no", folds)
     model = feature_pipeline(label_col="cls").fit(folded)
@@ -162,9 +164,7 @@ def grid_search_logistic(spark: SparkSession, sf_dir: str, n_values: int = 15, f
 
 def _batched_training(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, list[int]]:
     """Training posts with label 0/4 and text, their MD5 bucket counts, and the non-empty batch ids."""
-    batched = B.assign_batches(tables.tweets(spark, sf_dir))
-    rows = batched.where((F.col("split") == "train") & F.col("sentiment").isin(NEGATIVE, POSITIVE)
-                         & F.col("tweet").isNotNull())
+    rows = _is_binary_training(B.assign_batches(tables.tweets(spark, sf_dir)))
     rows = rows.select("row_no", "batch_id", F.col("sentiment").alias("label"), "tweet").persist()
     counts = FE.md5_term_counts(rows, ["row_no", "batch_id"], "tweet").persist()
     batch_ids = [r[0] for r in rows.select("batch_id").distinct().orderBy("batch_id").collect()]
@@ -223,7 +223,7 @@ def minibatch_kmeans_centres(spark: SparkSession, sf_dir: str, k: int = 2) -> Da
 def _centre_frame(spark: SparkSession, centres: np.ndarray) -> DataFrame:
     parts = []
     for c in range(len(centres)):
-        nz = np.nonzero(centres[c])[0]
+        nz = np.union1d(np.nonzero(centres[c])[0], [0])  # a centre at the origin still has a row
         parts.append(pd.DataFrame({"cluster": c, "feature": nz.astype("int64"), "value": centres[c][nz]}))
     pdf = pd.concat(parts, ignore_index=True)
     return spark.createDataFrame(pdf, "cluster bigint, feature bigint, value double")
@@ -234,8 +234,7 @@ def _batched_binary(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFr
     batched = B.assign_batches(tables.tweets(spark, sf_dir))
     rows = batched.where(F.col("sentiment").isin(NEGATIVE, POSITIVE) & F.col("tweet").isNotNull())
     rows = rows.select("row_no", "batch_id", F.col("sentiment").alias("label"), "tweet").persist()
-    present = FE.md5_term_counts(rows, ["row_no", "batch_id"], "tweet").select(
-        "row_no", "batch_id", "feature").persist()
+    present = FE.md5_term_counts(rows, ["row_no", "batch_id", "label"], "tweet").drop("count").persist()
     return rows.drop("tweet"), present
 
 

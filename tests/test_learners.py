@@ -12,7 +12,8 @@ from sentiflow.operators import naive_bayes as NB
 def test_bernoulli_counts_merge_over_batches(spark):
     # class 0 holds bucket sets {0} and {1}; class 4 holds {1} three times
     rows = spark.createDataFrame([(1, 0), (2, 0), (3, 4), (4, 4), (5, 4)], "row_no bigint, label bigint")
-    present = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, 1), (5, 1)], "row_no bigint, feature bigint")
+    present = spark.createDataFrame([(1, 0, 0), (2, 1, 0), (3, 1, 4), (4, 1, 4), (5, 1, 4)],
+                                    "row_no bigint, feature bigint, label bigint")
     whole = {(r.slot, r.feature): r.value for r in NB.bernoulli_counts(present, rows).collect()}
     parts = [NB.bernoulli_counts(present.where(F.col("row_no") <= 2), rows.where(F.col("row_no") <= 2)),
              NB.bernoulli_counts(present.where(F.col("row_no") > 2), rows.where(F.col("row_no") > 2))]
@@ -82,3 +83,23 @@ def test_state_before_each_batch_brute_force(spark):
             if b < t:
                 want[(t, s, f)] = want.get((t, s, f), 0.0) + v
     assert got == want
+
+
+def test_multinomial_matches_brute_force(spark):
+    # made-up word counts: (row, label, {bucket: count}); bucket 7 is too rare to weigh anything
+    posts = [(i, 4 if i % 3 else 0, {1: 1 + i % 2, 2 + i % 2: 1} | ({7: 3} if i < 2 else {})) for i in range(20)]
+    rows = spark.createDataFrame([(i, l) for i, l, _ in posts], "row_no bigint, label bigint")
+    counts = spark.createDataFrame([(i, l, f, n) for i, l, bag in posts for f, n in bag.items()],
+                                   "row_no bigint, label bigint, feature int, count bigint")
+    width = 8
+    model = NB.fit_multinomial(counts, rows, width=width)
+    df = {f: sum(f in bag for _, _, bag in posts) for f in range(width)}
+    idf = {f: math.log(21 / (n + 1)) if n >= 5 else 0.0 for f, n in df.items()}
+    mass = {c: {f: sum(bag.get(f, 0) * idf[f] for _, l, bag in posts if l == c) for f in range(width)} for c in (0, 4)}
+    log_prob = {c: {f: math.log((s + 1) / (sum(mass[c].values()) + width)) for f, s in mass[c].items()} for c in (0, 4)}
+    prior = {c: math.log((sum(l == c for _, l, _ in posts) + 1) / 22) for c in (0, 4)}
+    got = {(r.label, r.feature): r.log_prob for r in model.probs.collect()}
+    assert got == pytest.approx({(c, f): log_prob[c][f] for c in (0, 4) for f in range(width) if mass[c][f] > 0})
+    odds = {r.row_no: r.log_odds for r in NB.multinomial_scores(counts, model, ["row_no"]).collect()}
+    assert odds == pytest.approx({i: prior[4] - prior[0] + sum(n * idf[f] * (log_prob[4][f] - log_prob[0][f])
+                                                               for f, n in bag.items()) for i, _, bag in posts})

@@ -44,6 +44,10 @@ def test_auc_matches_brute_force_and_binned(spark):
     df = spark.createDataFrame([(1, l, s) for l, s in rows], "g int, label bigint, score double")
     assert EV.roc_auc(df, ["g"]).first().roc_auc == pytest.approx(exact)
     assert EV.binned_roc_auc(df, ["g"]).first().roc_auc == pytest.approx(exact, rel=0.01)
+    assert EV.large_roc_auc(df, ["g"], power=3).first().roc_auc == pytest.approx(exact)  # ties meet at slice ends
+    outlier = df.union(spark.createDataFrame([(1, 4, 1e12)], df.schema))
+    assert (EV.binned_roc_auc(outlier, ["g"]).first().roc_auc
+            == pytest.approx(EV.roc_auc(outlier, ["g"]).first().roc_auc, rel=0.01))
     flipped = df.withColumn("score", -F.col("score"))
     assert EV.roc_auc(flipped, ["g"]).first().roc_auc == pytest.approx(1 - exact)
 
