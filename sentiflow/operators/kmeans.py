@@ -105,3 +105,23 @@ def dense_centres(centres: DataFrame, k: int, width: int = FEATURE_WIDTH) -> np.
         out[int(cluster), int(feature)] = val
     return out
 
+
+
+def refine(counts: DataFrame, rows: DataFrame, state: DataFrame, id_col: str = "row_no") -> DataFrame:
+    """One assign-and-average step over a batch, on ``state`` of ``(slot, feature, value)``.
+
+    Feature -1 holds the number of rows a centre has averaged; without it the
+    centre counts as a start only and moves to the mean of its first batch.
+    """
+    seen = F.col("feature") == -1
+    centres = centres_from_terms(state.where(~seen))
+    nearest = assign(distances(counts, rows, centres, id_col), id_col).select(id_col, F.col("cluster").alias("slot"))
+    new = nearest.groupBy("slot").agg(F.count(F.lit(1)).cast("double").alias("_m"))
+    sizes = (state.select("slot").distinct().join(state.where(seen).select("slot", F.col("value").alias("_n")), "slot", "left")
+             .join(new, "slot", "left").na.fill(0.0, ["_n", "_m"]))
+    sums = counts.join(nearest, id_col).groupBy("slot", "feature").agg(F.sum("count").alias("_sum"))
+    n, m, old = F.col("_n"), F.col("_m"), F.coalesce("value", F.lit(0.0))
+    value = F.when(m > 0, (n * old + F.coalesce("_sum", F.lit(0))) / (n + m)).otherwise(old)
+    moved = state.where(~seen).join(sums, ["slot", "feature"], "full").join(F.broadcast(sizes), "slot")
+    return moved.select("slot", "feature", value.alias("value")).union(
+        sizes.select("slot", F.lit(-1).cast("bigint"), n + m))

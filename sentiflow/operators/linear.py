@@ -94,3 +94,23 @@ def sgd_steps(counts: DataFrame, rows: DataFrame, batch_ids: list[int], loss: st
         w = w - eta * (g / n + alpha * w)
         b = b - eta * (sum_r / n)
     return w, b
+
+
+def gradient_step(counts: DataFrame, rows: DataFrame, weights: DataFrame, intercepts: DataFrame, eta: float,
+                  penalties: dict[str, float], id_col: str = "row_no", positive: int = 4) -> tuple[DataFrame, DataFrame]:
+    """One log-loss gradient step of several models at once, each with its own penalty.
+
+    Returns new ``(family, feature, weight)`` and ``(family, intercept, n,
+    correct)``; ``correct`` counts the rows predicted right before the step.
+    """
+    scored = linear_scores(counts, rows, weights, intercepts, id_col, positive=positive).join(rows.select(id_col, "label"), id_col)
+    residual = 1 / (1 + F.exp(-F.col("score"))) - (F.col("label") == positive).cast("double")
+    scored = scored.select(id_col, "family", residual.alias("r"), (F.col("prediction") == F.col("label")).alias("hit"))
+    sums = scored.groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("r"), F.count_if("hit").alias("correct"))
+    after = intercepts.join(F.broadcast(sums), "family").select(
+        "family", (F.col("intercept") - eta * F.col("r") / F.col("n")).alias("intercept"), "n", "correct")
+    slopes = counts.join(scored, id_col).groupBy("family", "feature").agg(F.sum(F.col("r") * F.col("count")).alias("_g"))
+    shrink = F.coalesce(*[F.when(F.col("family") == f, F.lit(1 - eta * a)) for f, a in penalties.items()])
+    moved = weights.join(slopes, ["family", "feature"], "full").join(F.broadcast(sums.select("family", "n")), "family")
+    weight = F.coalesce("weight", F.lit(0.0)) * shrink - eta * F.coalesce("_g", F.lit(0.0)) / F.col("n")
+    return moved.select("family", "feature", weight.alias("weight")), after

@@ -90,6 +90,8 @@ class ModelStore:
         own = self._own("model_terms")
         if own is not None:
             frames.append(own.select(*TERMS_COLUMNS))
+        if not frames:
+            return self.spark.createDataFrame([], "model_id bigint, slot bigint, feature bigint, value double")
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
