@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentiflow.functions.hashing import FEATURE_WIDTH
+from sentiflow.functions.hashing import FEATURE_WIDTH, md5_buckets
+from sentiflow.operators.features import bucket_counts, model_tokens
 
 ALPHA = 0.0005
 
@@ -46,6 +47,20 @@ def linear_scores(counts: DataFrame, rows: DataFrame, weights: DataFrame, interc
                              .otherwise(F.lit(negative)).cast("bigint"))
 
 
+def text_scores(rows: DataFrame, keys: list[str], text: str, weights: DataFrame, intercept: float | None) -> DataFrame:
+    """``(*keys, score)`` of one linear model for the text of each row; ``keys`` name a row.
+
+    ``weights`` is ``(feature, weight)``, model-sized and broadcast.  An empty
+    text scores the intercept; without an intercept there is no model and every
+    score is null.
+    """
+    bag = bucket_counts(md5_buckets(model_tokens(text), FEATURE_WIDTH))
+    terms = rows.select(*keys, F.explode_outer(bag).alias("_term")).select(*keys, F.col("_term.feature").alias("feature"), "_term.count")
+    known = terms.join(F.broadcast(weights), "feature", "left")
+    dot = F.coalesce(F.sum(F.col("weight") * F.col("count")), F.lit(0.0))
+    return known.groupBy(*keys).agg((dot + F.lit(intercept).cast("double")).alias("score"))
+
+
 def _weights_frame(spark: SparkSession, w: np.ndarray) -> DataFrame:
     nz = np.nonzero(w)[0]
     return spark.createDataFrame(

@@ -50,6 +50,16 @@ def latest_terms(saved_models: DataFrame, model_terms: DataFrame, family: str) -
     return terms.select("slot", "feature", "value")
 
 
+def latest_linear(saved_models: DataFrame, model_terms: DataFrame, family: str) -> tuple[DataFrame, float | None]:
+    """Weights ``(feature, weight)`` and intercept of a linear family's latest committed version.
+
+    A null intercept counts as 0; without a committed version it is None.
+    """
+    latest = latest_committed(saved_models).where(F.col("family") == family).first()
+    weights = latest_terms(saved_models, model_terms, family).select("feature", F.col("value").alias("weight"))
+    return weights, None if latest is None else float(latest["intercept"] or 0.0)
+
+
 class ModelStore:
     """Model versions kept as Parquet under ``root``, on top of optional existing tables."""
 

@@ -24,8 +24,9 @@ JOBS = {
     "score": jobs.score_saved_models,
     "learn": jobs.incremental_training,
     "metrics": jobs.batch_metrics_upsert,
+    "trend": jobs.sentiment_trend,
 }
-NEED_MODELS = ("score", "learn")
+NEED_MODELS = ("score", "learn", "trend")
 
 
 def main(arguments: list[str] | None = None) -> None:
