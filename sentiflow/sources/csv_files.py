@@ -8,6 +8,8 @@ of a field is kept, a null field is written empty and an empty string as
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,15 +38,10 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "\u0001",
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
 }
 
-# A quoted empty field is read as this marker and turned back into "", so an
-# empty string and a null (an empty, unquoted field) stay apart.
-EMPTY_MARKER = "\u0001"
-
 CORRUPT_COLUMN = "_corrupt_record"
 
 
@@ -57,13 +54,16 @@ def write_delimited(df: DataFrame, path: str, partition_by: list[str] | None = N
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, keep_corrupt: bool = False) -> DataFrame:
-    reader = spark.read.options(**READ_OPTIONS)
+    # A quoted empty field is read as a marker that no file can hold yet and turned back into "",
+    # so an empty string and a null (an empty, unquoted field) stay apart.
+    marker = uuid.uuid4().hex
+    reader = spark.read.options(**READ_OPTIONS, emptyValue=marker)
     if keep_corrupt:
         schema = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
         reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
     df = reader.schema(schema).csv(path)
     strings = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType) and f.name != CORRUPT_COLUMN}
-    return df.select(*[F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c)
+    return df.select(*[F.when(F.col(c) == marker, F.lit("")).otherwise(F.col(c)).alias(c)
                        if c in strings else F.col(c) for c in df.columns])
 
 

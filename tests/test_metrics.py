@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.operators import evaluation as EV
+from sentiflow.operators import metric_log as ML
 
 # Made-up predictions: (batch, label, prediction, score).
 ROWS = [(0, 4, 4, 0.9), (0, 4, 4, 0.8), (0, 4, 0, 0.4), (0, 4, 0, 0.3), (0, 0, 4, 0.8), (0, 0, 0, 0.2),
@@ -55,3 +56,17 @@ def test_auc_matches_brute_force_and_binned(spark):
 def test_single_class_auc_is_null(spark):
     df = spark.createDataFrame([(1, 4, 0.3), (1, 4, 0.5)], "g int, label bigint, score double")
     assert EV.roc_auc(df, ["g"]).first().roc_auc is None
+
+
+def test_running_score_and_size_sweep(spark):
+    # made-up log: batch 1 of run 1 was logged twice, and batch 2 has no usable accuracy
+    logged = [(1, "nb", 0, 5000, 0.5, 1), (1, "nb", 1, 5000, 0.1, 2), (1, "nb", 1, 5000, 0.7, 3),
+              (1, "nb", 2, 5000, float("nan"), 4), (1, "nb", 3, 5000, 0.9, 5), (2, "nb", 0, 7000, 0.4, 1)]
+    log = spark.createDataFrame([(r, m, b, n, a, a, a, a, t) for r, m, b, n, a, t in logged],
+                                "run_id bigint, model string, batch bigint, batch_size bigint, accuracy double, f1 double, "
+                                "recall double, precision double, logged_at bigint")
+    running = {(r.run_id, r.batch): (r.running_total, r.running_mean) for r in ML.running_score(log).collect()}
+    assert running == {(1, 0): pytest.approx((0.5, 0.5)), (1, 1): pytest.approx((1.2, 0.6)), (1, 2): pytest.approx((1.2, 0.6)),
+                       (1, 3): pytest.approx((2.1, 0.7)), (2, 0): pytest.approx((0.4, 0.4))}
+    sweep = {r.batch_size: (r.n_runs, r.n_batches, r.mean_accuracy) for r in ML.batch_size_sweep(log).collect()}
+    assert sweep == {5000: (1, 4, pytest.approx(0.7)), 7000: (1, 1, pytest.approx(0.4))}
