@@ -1,9 +1,11 @@
-"""Near-duplicate vectors by cosine, compared within cells of a spherical k-means.
-
-Each vector lives in the cell of its nearest centre and also visits the cells
-whose border it is close to.  Within a cell, blocks of vectors are multiplied;
-only counts and one link per vector leave a block, never the pairs.  A crowded
-cell is cut into several blocks that are compared with each other.
+"""Near-duplicate vectors by cosine, compared between cells of a spherical k-means.
+
+Each vector lives in the cell of its nearest centre.  It is compared with the
+vectors of its own cell and of every cell that a vector linked to it can live
+in, so no link is missed.  Vectors without any clusters are then all compared
+with each other; clusters that lie apart are not.  Pairs of blocks are
+multiplied; only counts and one link per vector leave a pair of blocks, never
+the pairs of vectors.  A crowded cell is cut into several blocks.
 """
 
 from __future__ import annotations
@@ -17,11 +19,7 @@ from sentiflow.llm.components import connected_components
 from sentiflow.llm.pivot_search import is_complete
 
 #: Vectors the centres are learned from; vectors per cell aimed at; most cells; vectors in a block.
-SAMPLE, PER_CELL, MOST_CELLS, BLOCK = 20_000, 1000, 1024, 2048
-#: How far beyond the border of a cell its visitors live.  Two vectors with a
-#: cosine of 0.9 are 0.45 apart, of which little points across a given border,
-#: and it is enough that the nearer one of the two visits the other's cell.
-MARGIN = 0.04
+SAMPLE, PER_CELL, MOST_CELLS, BLOCK = 20_000, 6000, 1024, 8192
 _SLICE = 256  # rows of a block that are multiplied at a time
 
 
@@ -38,22 +36,30 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 10) -> np.ndarr
     return centres
 
 
-def cells_of(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's home cell, and a table of whether it is home or visiting in each cell."""
+def cells_of(rows: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's home cell, and a table of the cells that vectors linked to it can live in.
+
+    Unit vectors with a cosine of ``threshold`` are sqrt(2 - 2 * threshold)
+    apart, so a vector further than that from the border of a cell has no link
+    into it.
+    """
     products = rows @ centres.T
     home = products.argmax(1)
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
-    beyond = (products[np.arange(len(rows)), home][:, None] - products) / apart[home]
-    return home, beyond <= MARGIN
+    from_border = (products[np.arange(len(rows)), home][:, None] - products) / apart[home]
+    return home, from_border <= np.sqrt(max(2 - 2 * threshold, 0)) + 1e-6
 
 
-def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id each vector reaches within a block."""
-    root, last, far = ids, None, np.iinfo(np.int64).max
-    while last is None or (root != last).any():
-        last = root
-        root = np.concatenate([np.minimum(last[s:s + _SLICE], np.where(linked[s:s + _SLICE], last, far).min(1)) for s in range(0, len(ids), _SLICE)])
-    return root
+def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and each column of a table of links reaches within it."""
+    last, far = None, np.iinfo(np.int64).max
+    while last is None or (left != last).any():
+        last, left, right = left, left.copy(), right.copy()
+        for at in range(0, len(left), _SLICE):
+            part = slice(at, at + _SLICE)
+            left[part] = np.minimum(left[part], np.where(linked[part], right, far).min(1))
+            right = np.minimum(right, np.where(linked[part], left[part, None], far).min(0))
+    return left, right
 
 
 def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.9) -> DataFrame:
@@ -87,41 +93,39 @@ def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedd
     def place(batches):
         for batch in batches:
             own = unit(batch["v"])
-            home, inside = cells_of(own, centres)
-            row, cell = np.nonzero(inside)
+            home, near = cells_of(own, centres, threshold)
             yield pa.record_batch({
-                "id": batch["id"].take(pa.array(row)), "home": pa.array(home[row].astype(np.int32)), "cell": pa.array(cell.astype(np.int32)),
-                "visits": pa.array([np.packbits(i).tobytes() for i in inside], pa.binary()).take(pa.array(row)),
-                "v": pa.array([v.tobytes() for v in own], pa.binary()).take(pa.array(row))})
-
-    placed = whole.mapInArrow(place, "id bigint, home int, cell int, visits binary, v binary").checkpoint()
-    blocks = spark.createDataFrame([(c, m // BLOCK + 1) for c, m in placed.groupBy("cell").count().collect()], "cell int, blocks bigint")
-    paired = (placed.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.xxhash64("id", "cell"), "blocks"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "home", "cell", "visits", "v", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+                "id": batch["id"], "home": pa.array(home.astype(np.int32)), "v": pa.array([v.tobytes() for v in own], pa.binary()),
+                "cells": pa.array([np.flatnonzero(n).astype(np.int32) for n in near], pa.list_(pa.int32()))})
+
+    placed = whole.mapInArrow(place, "id bigint, home int, v binary, cells array<int>").checkpoint()
+    cut, blocks = [], 0
+    for cell, count in sorted(placed.groupBy("home").count().collect()):  # as many rows as there are cells
+        cut.append((cell, blocks, count // BLOCK + 1))
+        blocks += count // BLOCK + 1
+    cut = F.broadcast(spark.createDataFrame(cut, "cell int, first int, parts int"))
+    paired = (placed.join(cut.withColumnRenamed("cell", "home"), "home")
+              .select("id", "v", (F.col("first") + F.pmod(F.xxhash64("id"), "parts")).cast("int").alias("block"), F.explode("cells").alias("cell"))
+              .join(cut, "cell").withColumn("other", F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1)))
+              .select("id", "v", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
     def compare(group: pa.Table) -> pa.Table:
-        cell, low, high = (group[c][0].as_py() for c in ("cell", "low", "high"))
-        ids, home, block = (group[c].to_numpy() for c in ("id", "home", "block"))
+        low, high = group["low"][0].as_py(), group["high"][0].as_py()
+        ids, lower = group["id"].to_numpy(), group["block"].to_numpy() == low
         own = np.frombuffer(b"".join(group["v"].to_pylist())).reshape(-1, width)
-        visits = np.unpackbits(np.frombuffer(b"".join(group["visits"].to_pylist()), np.uint8).reshape(len(ids), -1), axis=1, count=len(centres))
-        linked, count = np.zeros((len(ids), len(ids)), bool), np.zeros(len(ids), np.int64)
-        for at in range(0, len(ids), _SLICE):
-            part = slice(at, at + _SLICE)
-            near = own[part] @ own.T >= threshold
-            near &= (home[part] == cell)[:, None] | (home == cell)  # two visitors meet in the home of one of them
-            if low != high:
-                near &= block[part, None] != block
-            near[np.arange(len(near)), at + np.arange(len(near))] = False
-            # Each at home in a cell the other visits: the pair is counted in the lower of the two.
-            row, other = np.nonzero(near & (home[part, None] != home))
-            guest, host = np.where(home[at + row] == cell, other, at + row), np.where(home[at + row] == cell, at + row, other)
-            again = (home[guest] < cell) & (visits[host, home[guest]] == 1)
-            linked[part], count[part] = near, near.sum(1) - np.bincount(row[again], minlength=len(near))
-        some = linked.any(1)
-        return pa.table({"id": ids[some], "links": count[some].astype(np.int64), "root": _roots(linked, ids)[some]})
-
-    found = paired.groupBy("cell", "low", "high").applyInArrow(compare, "id bigint, links bigint, root bigint").checkpoint()
+        left, right = np.flatnonzero(lower), np.flatnonzero(lower if low == high else ~lower)
+        others, linked = own[right].T, np.zeros((len(left), len(right)), bool)
+        for at in range(0, len(left), _SLICE):
+            linked[at:at + _SLICE] = own[left[at:at + _SLICE]] @ others >= threshold
+        if low == high:
+            np.fill_diagonal(linked, False)
+        some, met = linked.any(1), linked.any(0)
+        left, right, linked = ids[left[some]], ids[right[met]], linked[some][:, met]
+        sides = list(zip((left, right), (linked.sum(1), linked.sum(0)), _roots(linked, left, right)))
+        sides = sides[:1] if low == high else sides  # within a block, the columns repeat the rows
+        return pa.table({n: np.concatenate(c).astype(np.int64) for n, c in zip(("id", "links", "root"), zip(*sides))})
+
+    found = paired.groupBy("low", "high").applyInArrow(compare, "id bigint, links bigint, root bigint").checkpoint()
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("id", "root"))
     component = F.coalesce("component", "id")

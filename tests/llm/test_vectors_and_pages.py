@@ -29,15 +29,29 @@ def test_vector_groups(spark, vectors, monkeypatch):
     linked = own @ own.T >= 0.9
     np.fill_diagonal(linked, False)
     got = found.set_index("vec_id")
-    assert 0.99 * linked.sum() <= got.n_links.sum() <= linked.sum()
-    assert (got.n_links[ids].to_numpy() <= linked.sum(1)).all()
+    assert (got.n_links[ids].to_numpy() == linked.sum(1)).all()
     root = ids.copy()
     for _ in range(50):
         root = np.minimum(root, np.where(linked, root, 10**6).min(1))
-    assert (got.component_id[ids].to_numpy() == root).mean() > 0.99
+    assert (got.component_id[ids].to_numpy() == root).all()
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+@pytest.mark.parametrize("threshold", [0.9, 0.7])
+def test_links_across_cells(spark, monkeypatch, threshold):
+    monkeypatch.setattr(vector_dedup, "PER_CELL", 50)
+    rng = np.random.default_rng(3)
+    one, step = rng.normal(size=(2, 1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    step -= (step * one).sum(1, keepdims=True) * one
+    step /= np.linalg.norm(step, axis=1, keepdims=True)
+    cosine = threshold + 0.001  # each vector has one partner, just near enough
+    rows = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * step])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id bigint, embedding array<double>")
+    found = vector_dedup.vector_groups(table, threshold=threshold).toPandas().set_index("vec_id").sort_index()
+    assert (found.n_links == 1).all() and (found.component_id == found.index % 1000).all()
+
+
 def test_top_products(spark, vectors, monkeypatch):
     monkeypatch.setattr(pivot_search, "BLOCK", 200)
     monkeypatch.setattr(pivot_search, "QUERIES", 10)
