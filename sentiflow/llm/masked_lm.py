@@ -2,15 +2,18 @@
 
 A network sees the words on both sides of a position and predicts the word that
 stands there.  The sum of the log-probabilities of all words of a text is its
-score.  A word's probability is that of its class, which the network predicts,
-times its share of the class, which comes from word counts over the whole
-corpus.  All documents take part in training: each partition trains its own
-copy on every ``STRIDE``-th position, and the copies are averaged.
+score.  A word's probability is its share of all words of the corpus, times what
+the network makes of it between its neighbours, divided by the same for all
+words.  That last sum is exact for the most frequent words and drawn for the
+others.  Word counts are a Spark table that grows with the corpus.  Every word
+of every document is a target in training: each partition trains its own copy of
+the network, and the copies are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,79 +23,115 @@ from pyspark.sql import functions as F
 from sentiflow.llm.training import Adam
 from sentiflow.llm.words import Words, split_words, text_chunks
 
-#: Slots of the word counts; classes of words; size of word vectors; hidden units; words seen on either side.
-SLOTS, CLASSES, SIZE, HIDDEN, REACH = 1 << 18, 64, 12, 24, 2
-#: Every how many words one is masked in training; positions of a step; rounds of averaging.
-STRIDE, BATCH, ROUNDS = 16, 256, 2
+#: Size of context vectors; hidden units; words seen on either side.
+SIZE, HIDDEN, REACH = 12, 24, 2
+#: Positions of a step; rounds of averaging; words a partition trains on at least, repeating its texts.
+BATCH, ROUNDS, LEAST = 4096, 2, 50_000
+#: Words that a prediction is always weighed against, words drawn from the others, and how many of these a step of training and of scoring takes.
+FREQUENT, DRAWN, TRAIN_DRAWN, SCORE_DRAWN = 32, 1 << 15, 32, 128
+#: Bytes of text that are scored with one table of word counts.
+GROUP_BYTES = 1 << 21
 _VECTORS = 1 << 13
-_PIECE = 8192
+_PIECE = 2048
 
 
-def _slots(words: Words) -> np.ndarray:
-    return (words.hashes(lower=True) % np.uint64(SLOTS)).astype(np.int64)
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in each group of texts: ``part, word, n``, words by their 64-bit hash."""
+    def run(group: pa.Table) -> pa.Table:
+        found = [split_words(b["text"]).hashes(lower=True).view(np.int64) for b in text_chunks(group.to_batches())]
+        words, n = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_counts=True)
+        return pa.table({"part": pa.array([group["part"][0].as_py()] * len(words), pa.int64()), "word": words, "n": n.astype(np.int64)})
 
+    return docs.groupBy("part").applyInArrow(run, "part bigint, word bigint, n bigint")
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often the words of each slot occur in all texts: ``slot, n``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for batch in text_chunks(batches):
-            total += np.bincount(_slots(split_words(batch["text"])), minlength=SLOTS)
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"slot": pa.array(seen), "n": pa.array(total[seen])})
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(run, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+@dataclass
+class Rivals:
+    """The words that predictions are weighed against, by their hashes.
 
+    The most frequent words stand for their own ``shares`` of the corpus.  The
+    ``drawn`` words stand for all others, whose share is ``rest``; a word is
+    among them as often as its count demands.
+    """
 
-def word_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each slot, and the log-share of a word in its class.
+    frequent: np.ndarray
+    shares: np.ndarray
+    drawn: np.ndarray
+    rest: float
 
-    The most frequent words have a class of their own; the others are dealt
-    out in order of frequency.  Counts are raised by one, so that a word the
-    corpus lacks has a probability as well.
-    """
-    order = np.argsort(-counts, kind="stable")
-    classes = np.empty(SLOTS, np.int64)
-    single = CLASSES // 2
-    classes[order[:single]] = np.arange(single)
-    classes[order[single:]] = single + np.arange(SLOTS - single) % (CLASSES - single)
-    n = counts + 1.0
-    return classes, np.log(n) - np.log(np.bincount(classes, n, minlength=CLASSES))[classes]
+    def take(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Vector numbers of the frequent and the chosen words, and the log of the share each stands for."""
+        each = np.full(len(chosen), self.rest / max(len(chosen), 1))
+        return _slots(np.concatenate([self.frequent, chosen])), np.log(np.concatenate([self.shares, each])).astype(np.float32)
+
+
+def rivals(counts: DataFrame, total: int) -> Rivals:
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    others, rest = counts.where(~F.col("word").isin([r.word for r in top])), total - sum(r.n for r in top)
+    # The hash of a word decides whether the fraction of its number of draws counts as one.
+    fraction = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    drawn = others.select("word", F.floor(F.col("n") * F.lit(DRAWN / max(rest, 1)) + fraction).alias("times")).where("times > 0").toPandas()  # about DRAWN rows
+    words = np.sort(np.repeat(drawn["word"].to_numpy(np.int64), drawn["times"].to_numpy(np.int64)))
+    return Rivals(np.array([r.word for r in top], np.int64).view(np.uint64), np.array([r.n / max(total, 1) for r in top]),
+                  np.random.default_rng(2).permutation(words).view(np.uint64), rest / max(total, 1))
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    """Two numbers of vectors for each word; their sum is the word's own, as hardly two words share both."""
+    return np.stack([hashes % np.uint64(_VECTORS), (hashes >> np.uint64(32)) % np.uint64(_VECTORS)], 1).astype(np.int64)
+
+
+def _add_rows(shape: tuple[int, int], rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A table of zeros to whose rows the values are added."""
+    at = rows.reshape(-1, 1) * shape[1] + np.arange(shape[1])
+    table = np.zeros(shape[0] * shape[1], np.float32)
+    np.add.at(table, at.ravel(), values.astype(np.float32, copy=False).ravel())
+    return table.reshape(shape)
 
 
 class WindowNetwork:
-    """Word vectors of both sides, a hidden layer, and a softmax over classes."""
+    """Word vectors of both sides, a hidden layer, and a vector for every word that may stand between them."""
 
     def __init__(self, parameters: np.ndarray | None = None):
         wide = 2 * REACH * SIZE
-        self.shapes = [(_VECTORS, SIZE), (wide, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
+        self.shapes = [(_VECTORS, SIZE), (wide, HIDDEN), (HIDDEN,), (_VECTORS, HIDDEN)]
         if parameters is None:
             rng = np.random.default_rng(1)
-            parts = [rng.normal(0, s, shape) for s, shape in zip((0.3, wide**-0.5, 0, HIDDEN**-0.5, 0), self.shapes)]
+            parts = [rng.normal(0, s, shape) for s, shape in zip((0.3, wide**-0.5, 0, 0), self.shapes)]
             parameters = np.concatenate([p.ravel() for p in parts])
         self.parameters = parameters.astype(np.float32)
         sizes = [int(np.prod(s)) for s in self.shapes]
         self.parts = [p.reshape(s) for p, s in zip(np.split(self.parameters, np.cumsum(sizes)[:-1]), self.shapes)]  # views
 
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs, hidden layer and log-probabilities of all classes."""
-        vectors, w, b, v, c = self.parts
+    def hidden(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        vectors, w, b, _ = self.parts
         seen = vectors[context].reshape(len(context), -1)
-        hidden = np.tanh(seen @ w + b)
-        out = hidden @ v + c
-        out -= out.max(1, keepdims=True)
-        return seen, hidden, out - np.log(np.exp(out).sum(1, keepdims=True))
-
-    def train(self, context: np.ndarray, target: np.ndarray, steps: Adam) -> None:
-        vectors, w, _, v, _ = self.parts
-        seen, hidden, out = self.forward(context)
-        error = np.exp(out)
-        error[np.arange(len(target)), target] -= 1
-        error /= len(target)
-        back = error @ v.T * (1 - hidden**2)
-        change = np.zeros_like(vectors)
-        np.add.at(change, context.ravel(), (back @ w.T).reshape(-1, SIZE))
-        steps.update([change, seen.T @ back, back.sum(0), hidden.T @ error, error.sum(0)])
+        return seen, np.tanh(seen @ w + b)
+
+    def word_vectors(self, slots: np.ndarray) -> np.ndarray:
+        return self.parts[3][slots[:, 0]] + self.parts[3][slots[:, 1]]
+
+    def log_probabilities(self, context: np.ndarray, target: np.ndarray, log_share: np.ndarray, known: np.ndarray,
+                          others: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Of each target, given its share of the corpus; ``known`` tells which targets are among the frequent ``others``."""
+        _, hidden = self.hidden(context)
+        own = (hidden * self.word_vectors(target)).sum(1) + log_share
+        out = hidden @ self.word_vectors(others).T + weights
+        top = out.max(1)
+        rest = np.log(np.exp(out - top[:, None]).sum(1)) + top
+        return np.minimum(own - np.where(known, rest, np.logaddexp(rest, own)), 0)
+
+    def train(self, context: np.ndarray, target: np.ndarray, others: np.ndarray, weights: np.ndarray, steps: Adam) -> None:
+        vectors, w, _, words = self.parts
+        seen, hidden = self.hidden(context)
+        against = self.word_vectors(others)
+        out = hidden @ against.T + weights
+        share = np.exp(out - out.max(1, keepdims=True))
+        share /= share.sum(1, keepdims=True) * len(target)
+        back = (share @ against - self.word_vectors(target) / len(target)) * (1 - hidden**2)
+        pushed = np.concatenate([share.T @ hidden, hidden / -len(target)])
+        steps.update([_add_rows(vectors.shape, context, (back @ w.T).reshape(-1, SIZE)), seen.T @ back, back.sum(0),
+                      _add_rows(words.shape, np.concatenate([others, target]), np.repeat(pushed, 2, axis=0))])
 
 
 def _contexts(words: Words, slots: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -100,23 +139,30 @@ def _contexts(words: Words, slots: np.ndarray, at: np.ndarray) -> np.ndarray:
     text = np.searchsorted(words.first, at, side="right") - 1
     sides = at[:, None] + np.array([d for d in range(-REACH, REACH + 1) if d])
     inside = (sides >= words.first[text][:, None]) & (sides < words.first[text + 1][:, None])
-    return np.where(inside, slots[np.clip(sides, 0, len(slots) - 1)] % (_VECTORS - 1) + 1, 0)
+    return np.where(inside, slots[np.clip(sides, 0, len(slots) - 1), 0] % (_VECTORS - 1) + 1, 0)
 
 
-def _average(docs: DataFrame, start: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Train a copy of the network in each partition and average them by the positions they saw."""
-    shared = docs.sparkSession.sparkContext.broadcast((start, classes))
+def _average(docs: DataFrame, start: np.ndarray, others: Rivals, turn: int) -> np.ndarray:
+    """Train a copy of the network in each partition and average them by the positions they saw.
+
+    Each of the ``ROUNDS`` turns takes other positions; together they take every one.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((start, others))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, kinds = shared.value
-        network, seen = WindowNetwork(parameters.copy()), 0
+        parameters, rival = shared.value
+        network, seen, rng = WindowNetwork(parameters.copy()), 0, np.random.default_rng(turn)
         steps = Adam(network.parts, 0.005)
         for batch in text_chunks(batches):
             words = split_words(batch["text"])
-            slots = _slots(words)
-            for at in np.split(own := np.arange(seen % STRIDE, len(slots), STRIDE), np.arange(BATCH, len(own), BATCH)):
-                if len(at):
-                    network.train(_contexts(words, slots, at), kinds[slots[at]], steps)
+            slots = _slots(words.hashes(lower=True))
+            own = np.arange(turn, len(slots), ROUNDS)
+            size = int(np.clip(len(own) // 32, 32, BATCH))
+            for _ in range(1 + LEAST // len(slots) if len(own) and seen < LEAST else 1):
+                for at in np.split(own, np.arange(size, len(own), size)):
+                    if len(at):
+                        chosen = rival.drawn[rng.integers(len(rival.drawn), size=TRAIN_DRAWN)] if len(rival.drawn) else rival.drawn
+                        network.train(_contexts(words, slots, at), slots[at], *rival.take(chosen), steps)
             seen += len(slots)
         if seen:
             pieces = [network.parameters[s:s + _PIECE] * np.float32(seen) for s in range(0, len(parameters), _PIECE)]
@@ -151,29 +197,36 @@ def pseudo_likelihood(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     kind = docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    counts = np.zeros(SLOTS)
-    gathered = word_counts(docs).toPandas()  # SLOTS rows at most
-    counts[gathered["slot"].to_numpy(np.int64)] = gathered["n"]
-    classes, shares = word_classes(counts)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parted = docs.withColumn("part", F.pmod(F.xxhash64("key", "text"), F.lit(size // GROUP_BYTES + 1)))
+    local = word_counts(parted).checkpoint()
+    counts = local.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    others = rivals(counts, total)
     parameters = WindowNetwork().parameters
-    for _ in range(ROUNDS):
-        parameters = _average(docs.select("text"), parameters, classes)
-    shared = docs.sparkSession.sparkContext.broadcast((parameters, classes, shares))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, kinds, share = shared.value
-        network = WindowNetwork(own)
-        for batch in text_chunks(batches):
+    for turn in range(ROUNDS if total else 0):
+        parameters = _average(docs.select("text"), parameters, others, turn)
+    shared = docs.sparkSession.sparkContext.broadcast((parameters, others))
+
+    def run(group: pa.Table, table: pa.Table) -> pa.Table:
+        own, rival = shared.value
+        network, rows, against = WindowNetwork(own), [], rival.take(rival.drawn[:SCORE_DRAWN])
+        order = np.argsort(table["word"].to_numpy())
+        known, n = table["word"].to_numpy()[order], table["n"].to_numpy()[order]
+        for batch in text_chunks(group.to_batches()):
             words = split_words(batch["text"])
-            slots = _slots(words)
-            log = np.zeros(len(slots) + 1)
+            hashes = words.hashes(lower=True)
+            slots, log = _slots(hashes), np.zeros(len(hashes) + 1)
             for s in range(0, len(slots), _PIECE):
                 at = np.arange(s, min(s + _PIECE, len(slots)))
-                log[at + 1] = network.forward(_contexts(words, slots, at))[2][np.arange(len(at)), kinds[slots[at]]] + share[slots[at]]
+                share = np.log(n[np.searchsorted(known, hashes[at].view(np.int64))] / total)
+                log[at + 1] = network.log_probabilities(_contexts(words, slots, at), slots[at], share, np.isin(hashes[at], rival.frequent), *against)
             sums = np.cumsum(log)
-            yield pa.record_batch({"key": batch["key"], "n_words": pa.array(np.diff(words.first), pa.int64()),
-                                   "log_likelihood": pa.array(sums[words.first[1:]] - sums[words.first[:-1]])})
+            rows.append(pa.record_batch({"key": batch["key"], "n_words": pa.array(np.diff(words.first), pa.int64()),
+                                         "log_likelihood": pa.array(sums[words.first[1:]] - sums[words.first[:-1]])}))
+        return pa.Table.from_batches(rows)
 
     mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
-    return (docs.mapInArrow(run, f"key {kind}, n_words bigint, log_likelihood double")
+    needed = local.select("part", "word").join(counts, "word").select("part", "word", "n")
+    return (parted.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(run, f"key {kind}, n_words bigint, log_likelihood double")
             .select(F.col("key").alias(key), "n_words", "log_likelihood", mean.alias("mean_log_likelihood"), F.exp(-mean).alias("perplexity")))

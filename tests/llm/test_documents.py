@@ -214,6 +214,21 @@ def test_usual_text_is_likelier(spark):
     assert found.log_likelihood[201:].tolist() == [0, 0] and found.n_words[0] == len(texts[0].split())
 
 
+def likelihoods(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return masked_lm.pseudo_likelihood(table).toPandas().set_index("doc_id").mean_log_likelihood.sort_index().to_numpy()
+
+
+def test_neighbours_predict_every_word_of_a_large_vocabulary(spark):
+    rng = np.random.default_rng(4)
+    words = np.array([f"w{i}" for i in range(640)])
+    texts = [" ".join(words[(start + np.arange(40)) % 640]) for start in rng.integers(0, 640, 1000)]
+    found = likelihoods(spark, [*texts, " ".join(rng.permutation(words))])
+    # Each word follows from its neighbours, so its probability is far above the one in 640 of its count.
+    assert found[:1000].mean() > -np.log(640 / 64)
+    assert found[:1000].min() > found[1000] + 3
+
+
 def test_empty_tables(spark, tokenizers_folder):
     none = spark.createDataFrame([], SCHEMA)
     assert simhash.simhash_groups(none).count() == substrings.remove_repeats(none).count() == 0
