@@ -229,6 +229,14 @@ def test_neighbours_predict_every_word_of_a_large_vocabulary(spark):
     assert found[:1000].min() > found[1000] + 3
 
 
+def test_words_are_counted_apart(spark):
+    made_up = [f"x{i}q" for i in range(1_000_000)]
+    slots = [split_words(pa.array([" ".join(w)])).hashes(lower=True) % np.uint64(1 << 18) for w in (["cat"], made_up)]
+    twin = made_up[int(np.flatnonzero(slots[1] == slots[0][0])[0])]  # its hash ends in the same 18 bits
+    found = likelihoods(spark, [*["the cat sat on the mat and"] * 200, "the cat sat", f"the {twin} sat"])
+    assert found[200] > found[201] + 1
+
+
 def test_empty_tables(spark, tokenizers_folder):
     none = spark.createDataFrame([], SCHEMA)
     assert simhash.simhash_groups(none).count() == substrings.remove_repeats(none).count() == 0
