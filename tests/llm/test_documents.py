@@ -237,6 +237,12 @@ def test_words_are_counted_apart(spark):
     assert found[200] > found[201] + 1
 
 
+def test_every_position_is_learned(spark):
+    usual = "start " + "one two three " * 5  # 16 words
+    found = likelihoods(spark, [*[usual] * 300, "start " + "three two one " * 5])
+    assert found[:300].min() > found[300] + 1
+
+
 def test_empty_tables(spark, tokenizers_folder):
     none = spark.createDataFrame([], SCHEMA)
     assert simhash.simhash_groups(none).count() == substrings.remove_repeats(none).count() == 0
