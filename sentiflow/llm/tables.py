@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm import bpe, masked_lm, packing, pivot_search, quality, simhash, substrings, toxicity, training, vector_dedup, warc
+from sentiflow.llm import (bpe, exact_dedup, masked_lm, packing, pivot_search, quality, resampling, simhash, substrings, toxicity, training,
+                           vector_codes, vector_dedup, warc)
 from sentiflow.session import work_dir
 from sentiflow.sources.tables import read_table
 
@@ -97,3 +99,39 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     stored = F.col("record_type") == "response"  # measured on what was read; a revisit has only its header
     return found.select("page_id", F.when(stored, length).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
                         F.when(stored, digest).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type", "refers_to")
+
+
+def sample_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by how much they resemble the benchmark."""
+    docs, target = read_table(spark, folder, "documents", ["doc_id", "text"]), read_table(spark, folder, "benchmark", ["text"])
+    return resampling.resample(docs, target)
+
+
+def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code of every vector, its error, and the error summed over its label."""
+    codes, books = vector_codes.compress(read_table(spark, folder, "embeddings", ["vec_id", "embedding", "label"]))
+    codes = codes.checkpoint()
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    return (codes.join(errors, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group of equal texts, with a digest of every text without white space."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    digests = docs.select("doc_id", F.sha2(exact_dedup.without_space("text"), 256).alias("text_sha256"))
+    return exact_dedup.copy_groups(docs).join(digests, "doc_id")
+
+
+EXACT_COPIES_SQL = """
+with bare as (
+    select doc_id, length(coalesce(text, '')) as characters,
+           sha256(regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]', '', 'g')) as text_sha256
+    from documents),
+kept as (
+    select *, first_value(doc_id) over (partition by text_sha256 order by characters desc, doc_id) as keep_id,
+           count(*) over (partition by text_sha256) as group_size
+    from bare)
+select doc_id, keep_id, group_size, doc_id = keep_id as kept, text_sha256 from kept
+"""
