@@ -1,113 +1,16 @@
 """Token-to-bucket hashes.
 
-Two hashes are in use and they do not agree:
-
-* ``murmur_buckets`` gives the bucket of Spark ML's ``HashingTF``: 32-bit
-  MurmurHash3 (x86, seed 42) of the token's UTF-8 bytes, taken as a signed
-  integer and reduced to its non-negative remainder.  Spark SQL's ``hash()``
-  treats the trailing bytes differently and only agrees when the length is a
-  multiple of four, so the hash runs as an Arrow-batched UDF over the flat
-  token buffer, vectorised with NumPy (one pass per 4-byte block position).
-* ``md5_bucket`` gives the bucket of the saved-model tables: the first eight
-  hex digits of the token's MD5 as an integer, modulo the width.  It is a
-  built-in expression.
-
-Because the width divides 2**32, the non-negative remainder of the signed
-hash equals the unsigned hash masked to the width.
+Spark ML's ``HashingTF`` deals tokens to buckets by MurmurHash3.  The saved-model
+tables use another layout: the first eight hex digits of the token's MD5 as an
+integer, modulo the width.  The two do not agree.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The bucket UDF's code travels with each task, so executors need not have
-# this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FEATURE_WIDTH = 65536
-MURMUR_SEED = 42
-
-# MurmurHash3 x86_32 constants: block multipliers, round addend, finaliser multipliers.
-_C1, _C2 = np.uint32(0xCC9E2D51), np.uint32(0x1B873593)
-_ROUND_ADD = np.uint32(0xE6546B64)
-_F1, _F2 = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
-
-
-def murmur3_utf8(strings: pa.Array, seed: int = MURMUR_SEED) -> np.ndarray:
-    """Unsigned MurmurHash3 x86_32 of each string's UTF-8 bytes; nulls hash as ``""``."""
-    if not pa.types.is_large_string(strings.type):
-        strings = strings.cast(pa.large_string())
-    n = len(strings)
-    offsets = np.frombuffer(strings.buffers()[1], dtype=np.int64)[
-        strings.offset: strings.offset + n + 1]
-    buf = strings.buffers()[2]
-    data = np.frombuffer(buf, dtype=np.uint8) if buf is not None else np.zeros(0, np.uint8)
-    data = np.concatenate([data, np.zeros(4, np.uint8)]).astype(np.uint32)
-    start = offsets[:-1]
-    length = offsets[1:] - start
-    blocks = length // 4
-    h = np.full(n, seed, dtype=np.uint32)
-    with np.errstate(over="ignore"):
-        for b in range(int(blocks.max()) if n else 0):
-            idx = np.nonzero(blocks > b)[0]
-            p = start[idx] + 4 * b
-            k = data[p] | (data[p + 1] << 8) | (data[p + 2] << 16) | (data[p + 3] << 24)
-            k = _rotl(k * _C1, 15) * _C2
-            h[idx] = _rotl(h[idx] ^ k, 13) * np.uint32(5) + _ROUND_ADD
-        tail = length % 4
-        p = start + 4 * blocks
-        k = np.zeros(n, dtype=np.uint32)
-        for t in (3, 2, 1):
-            m = tail >= t
-            k[m] ^= data[p[m] + t - 1] << np.uint32(8 * (t - 1))
-        h ^= _rotl(k * _C1, 15) * _C2
-        h ^= length.astype(np.uint32)
-        h ^= h >> np.uint32(16)
-        h *= _F1
-        h ^= h >> np.uint32(13)
-        h *= _F2
-        h ^= h >> np.uint32(16)
-    return h
-
-
-def murmur_bucket_values(strings: pa.Array, width: int = FEATURE_WIDTH) -> np.ndarray:
-    """``HashingTF`` bucket of each string, as int32."""
-    h = murmur3_utf8(strings).astype(np.int64)
-    if width & (width - 1):
-        signed = np.where(h >= 2 ** 31, h - 2 ** 32, h)
-        return np.mod(signed, width).astype(np.int32)
-    return (h & (width - 1)).astype(np.int32)
-
-
-def _bucket_udf(width: int):
-    @F.arrow_udf("array<int>")
-    def buckets(tokens: pa.Array) -> pa.Array:
-        if isinstance(tokens, pa.ChunkedArray):
-            tokens = tokens.combine_chunks()
-        values = murmur_bucket_values(tokens.flatten(), width)
-        return pa.ListArray.from_arrays(tokens.offsets, pa.array(values, pa.int32()),
-                                        mask=tokens.is_null())
-    return buckets
-
-
-_UDFS: dict[int, object] = {}
-
-
-def murmur_buckets(tokens: Column | str, width: int = FEATURE_WIDTH) -> Column:
-    """``HashingTF`` buckets of every token of an array column, in token order."""
-    if width not in _UDFS:
-        _UDFS[width] = _bucket_udf(width)
-    return _UDFS[width](F.col(tokens) if isinstance(tokens, str) else tokens)
 
 
 def md5_bucket(c: Column | str, width: int = FEATURE_WIDTH) -> Column:

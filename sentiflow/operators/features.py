@@ -11,11 +11,12 @@ width, which is what makes broadcasting them safe.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.functions import text as T
-from sentiflow.functions.hashing import FEATURE_WIDTH, md5_buckets, murmur_buckets
+from sentiflow.functions.hashing import FEATURE_WIDTH, md5_buckets
 
 MIN_DOC_FREQ = 5
 
@@ -53,10 +54,20 @@ def model_tokens(text: Column | str) -> Column:
     return T.tokenize(T.clean_text(text), keep_empty=False)
 
 
+def term_vectors(df: DataFrame, text: str, output: str, width: int = FEATURE_WIDTH) -> DataFrame:
+    """Add Spark ML's ``HashingTF`` counts of the cleaned text, as ``struct<indices, values>``; rows without a text go."""
+    tokens = df.where(F.col(text).isNotNull()).withColumn("_tokens", ml_tokens(text))
+    counted = HashingTF(numFeatures=width, inputCol="_tokens", outputCol="_vector").transform(tokens)
+    vector = F.unwrap_udt("_vector")
+    return counted.withColumn(output, F.struct(vector["indices"].alias("indices"), vector["values"].alias("values"))).drop("_tokens", "_vector")
+
+
 def murmur_term_counts(df: DataFrame, id_cols: list[str], text: str,
                        width: int = FEATURE_WIDTH) -> DataFrame:
-    """``HashingTF``-compatible term counts of the cleaned text, in long form."""
-    return hashed_counts(df, id_cols, murmur_buckets(ml_tokens(text), width))
+    """The same counts in long form, ``(*id_cols, feature, count)``."""
+    entries = (term_vectors(df.select(*id_cols, F.col(text).alias("_text")), "_text", "_terms", width)
+               .select(*id_cols, F.explode(F.arrays_zip("_terms.indices", "_terms.values")).alias("_e")))
+    return entries.select(*id_cols, F.col("_e.indices").alias("feature"), F.col("_e.values").cast("bigint").alias("count"))
 
 
 def md5_term_counts(df: DataFrame, id_cols: list[str], text: str, width: int = FEATURE_WIDTH) -> DataFrame:

@@ -9,12 +9,9 @@ on the driver between distributed steps.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -26,19 +23,21 @@ from sentiflow.functions.text import clean_text
 from sentiflow.operators import batches as B
 from sentiflow.operators import evaluation as EV
 from sentiflow.operators import features as FE
+from sentiflow.operators import joint_logistic as JL
 from sentiflow.operators import kmeans as KM
 from sentiflow.operators import linear as LN
 from sentiflow.operators import naive_bayes as NB
-from sentiflow.plans.feature_queries import feature_pipeline
-from sentiflow.session import checkpoint_root
+from sentiflow.plans.feature_queries import save_features
+from sentiflow.session import checkpoint_root, work_dir
 from sentiflow.sources import model_store as MS
 from sentiflow.sources import tables
+from sentiflow.sources.pipeline_store import PipelineStore
 
 POSITIVE, NEGATIVE = 4, 0
 HOLDOUT_SCHEMA = "n_train bigint, n_valid bigint, roc_auc double, accuracy double"
 
 
-def _is_binary_training(df: DataFrame) -> DataFrame:
+def is_binary_training(df: DataFrame) -> DataFrame:
     """Training-file posts with label 0 or 4 and a text."""
     return df.where((F.col("split") == "train") & F.col("sentiment").isin(NEGATIVE, POSITIVE) & F.col("tweet").isNotNull())
 
@@ -49,16 +48,23 @@ def _split_rows(spark: SparkSession, sf_dir: str, fraction: float = 0.1) -> Data
     The draws are written once, so every later step sees the same split.
     """
     checkpoint_root(spark)
-    rows = _is_binary_training(tables.tweets(spark, sf_dir))
+    rows = is_binary_training(tables.tweets(spark, sf_dir))
     return rows.select("tweet", "sentiment", (F.col("sentiment") == POSITIVE).cast("double").alias("label"),
                        (F.rand(B.HOLDOUT_SEED) < fraction).alias("holdout"),
                        F.monotonically_increasing_id().alias("row_no")).checkpoint()
 
 
+def classifiers() -> dict[str, LogisticRegression | LinearSVC | NaiveBayes]:
+    """The classifiers that share the text features, yet to be fitted; label 4 is class 1."""
+    return {"logistic_regression": LogisticRegression(maxIter=100, regParam=0.0),
+            "linear_svm": LinearSVC(maxIter=10, regParam=0.1),
+            "naive_bayes": NaiveBayes(smoothing=1.0)}
+
+
 def _vectors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fit the text features on the training part; return (train, valid) with ``features``."""
+    """Save text features of the training part and apply them to both; returns (train, valid) with ``features``."""
     train, valid = rows.where(~F.col("holdout")), rows.where(F.col("holdout"))
-    model = Pipeline(stages=feature_pipeline().getStages()[:-1]).fit(train)  # the labels need no index here
+    model = save_features(PipelineStore(rows.sparkSession, work_dir(rows.sparkSession, "holdout-features")), train)
     keep = ["sentiment", "label", "features"]
     return model.transform(train).select(*keep).persist(), model.transform(valid).select(*keep)
 
@@ -73,24 +79,23 @@ def _holdout_report(spark: SparkSession, n_train: int, scored: DataFrame) -> Dat
     return spark.createDataFrame([(n_train, n_valid, area and area[0], accuracy)], HOLDOUT_SCHEMA)
 
 
+def _classifier_holdout(spark: SparkSession, sf_dir: str, name: str, output: str, threshold: float) -> DataFrame:
+    train, valid = _vectors(_split_rows(spark, sf_dir))
+    scored = classifiers()[name].fit(train).transform(valid).select("sentiment", vector_to_array(output)[1].alias("score"))
+    scored = scored.withColumn("prediction", F.when(F.col("score") > threshold, POSITIVE).otherwise(NEGATIVE))
+    report = _holdout_report(spark, train.count(), scored)
+    train.unpersist()
+    return report
+
+
 def logistic_regression_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unregularised logistic regression on ~90% of the training posts; hold-out ROC area and accuracy."""
-    train, valid = _vectors(_split_rows(spark, sf_dir))
-    model = LogisticRegression(maxIter=100, regParam=0.0, featuresCol="features", labelCol="label").fit(train)
-    scored = model.transform(valid).select(
-        "sentiment", vector_to_array("probability")[1].alias("score"))
-    scored = scored.withColumn("prediction", F.when(F.col("score") > 0.5, POSITIVE).otherwise(NEGATIVE))
-    return _holdout_report(spark, train.count(), scored)
+    return _classifier_holdout(spark, sf_dir, "logistic_regression", "probability", 0.5)
 
 
 def linear_svm_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Linear SVM (L2 0.1, at most 10 iterations) on ~90% of the training posts; hold-out metrics."""
-    train, valid = _vectors(_split_rows(spark, sf_dir))
-    model = LinearSVC(maxIter=10, regParam=0.1, featuresCol="features", labelCol="label").fit(train)
-    scored = model.transform(valid).select(
-        "sentiment", vector_to_array("rawPrediction")[1].alias("score"))
-    scored = scored.withColumn("prediction", F.when(F.col("score") > 0, POSITIVE).otherwise(NEGATIVE))
-    return _holdout_report(spark, train.count(), scored)
+    return _classifier_holdout(spark, sf_dir, "linear_svm", "rawPrediction", 0.0)
 
 
 def multinomial_nb_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,47 +129,29 @@ def kmeans_tfidf_clusters(spark: SparkSession, sf_dir: str, k: int = 2) -> DataF
                                        "abs_silhouette double, status string")
 
 
-def grid_search_logistic(spark: SparkSession, sf_dir: str, n_values: int = 15, folds: int = 5,
-                         parallelism: int = 8) -> DataFrame:
-    """Tune C over log-spaced values with stratified folds; best mean accuracy wins, then refit.
+def grid_search_logistic(spark: SparkSession, sf_dir: str, n_values: int = 15, folds: int = 5) -> DataFrame:
+    """Tune C over log-spaced values with stratified folds; best mean accuracy wins, refitted on all rows.
 
-    Strength ``1/C`` on the summed log loss is ``regParam = 1 / (C n)`` on
-    Spark's mean loss, with ``n`` the rows of that fit, and no
-    standardisation.  Fits run concurrently as separate Spark jobs.
+    All models are fitted together, those on all rows included, so each pass
+    over the posts serves every penalty and fold.
     """
-    rows = _is_binary_training(B.assign_batches(tables.tweets(spark, sf_dir))).withColumn(
-        "label", (F.col("sentiment") == POSITIVE).cast("double"))
-    folded = B.stratified_folds(rows.select("row_no", "sentiment", "label", "tweet")
-                                .withColumnRenamed("sentiment", "cls"), "cls", "row_no", folds)
-    model = feature_pipeline(label_col="cls").fit(folded)
-    data = model.transform(folded).select("row_no", "fold", "label", "features").persist()
-    sizes = {r[0]: r[1] for r in data.groupBy("fold").count().collect()}
-    n_all = sum(sizes.values())
-    grid = [float(c) for c in np.logspace(-5, 8, n_values)]
-
-    def fit_score(c: float, fold: int) -> float:
-        train = data.where(F.col("fold") != fold)
-        n_train = n_all - sizes.get(fold, 0)
-        lr = LogisticRegression(maxIter=100, regParam=1.0 / (c * n_train), standardization=False)
-        fitted = lr.fit(train)
-        test = fitted.transform(data.where(F.col("fold") == fold))
-        return test.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-
-    jobs = [(c, f) for c in grid for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(lambda cf: fit_score(*cf), jobs))
-    means = {c: float(np.mean([s for (cc, _), s in zip(jobs, scores) if cc == c])) for c in grid}
-    best = max(grid, key=lambda c: (means[c], -c))
-    refit = LogisticRegression(maxIter=100, regParam=1.0 / (best * n_all), standardization=False).fit(data)
-    train_acc = refit.transform(data).select(
-        F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    out = [(c, means[c], c == best, train_acc if c == best else None) for c in grid]
+    rows = is_binary_training(B.assign_batches(tables.tweets(spark, sf_dir)))
+    folded = B.stratified_folds(rows.select("row_no", "sentiment", "tweet"), "sentiment", "row_no", folds)
+    model = save_features(PipelineStore(spark, work_dir(spark, "grid-features")), folded)
+    vector = F.unwrap_udt("features")
+    data = model.transform(folded).select((F.col("sentiment") == POSITIVE).cast("double").alias("label"), "fold",
+                                          vector["indices"].alias("indices"), vector["values"].alias("values"))
+    grid = JL.fit_grid(data, np.flatnonzero(model.stages[3].idf.toArray()), np.logspace(-5, 8, n_values).tolist(), folds)
+    means = grid.accuracy[:, :folds].mean(1)
+    best = int(np.argmax(means))  # the first of equals has the smallest C
+    out = [(c, float(m), i == best, float(grid.accuracy[i, -1]) if i == best else None)
+           for i, (c, m) in enumerate(zip(grid.inverse_penalties, means))]
     return spark.createDataFrame(out, "c double, mean_accuracy double, chosen boolean, train_accuracy double")
 
 
 def _batched_training(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, list[int]]:
     """Training posts with label 0/4 and text, their MD5 bucket counts, and the non-empty batch ids."""
-    rows = _is_binary_training(B.assign_batches(tables.tweets(spark, sf_dir)))
+    rows = is_binary_training(B.assign_batches(tables.tweets(spark, sf_dir)))
     rows = rows.select("row_no", "batch_id", F.col("sentiment").alias("label"), "tweet").persist()
     counts = FE.md5_term_counts(rows, ["row_no", "batch_id"], "tweet").persist()
     batch_ids = [r[0] for r in rows.select("batch_id").distinct().orderBy("batch_id").collect()]

@@ -1,26 +1,22 @@
 import hashlib
-import random
-import string
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from sentiflow.functions.hashing import md5_bucket, murmur_buckets
+from sentiflow.functions.hashing import md5_bucket
+from sentiflow.operators import features as FE
 
 
-def test_known_buckets(spark):
-    df = spark.createDataFrame([(["good", "bad", "day", ""],)], "w array<string>")
-    assert df.select(murmur_buckets("w").alias("b")).first().b == [47896, 14308, 57453, 52572]
+def test_term_counts(spark):
+    df = spark.createDataFrame([(1, "Good bad  day @x good!"), (2, ""), (3, None), (4, "  "), (5, "day " * 300)], "i int, t string")
+    found = {(r.i, r.feature): r["count"] for r in FE.murmur_term_counts(df, ["i"], "t").collect()}
+    good, bad, day, empty = 47896, 14308, 57453, 52572
+    assert found == {(1, good): 2, (1, bad): 1, (1, day): 1, (1, empty): 2, (2, empty): 1, (4, empty): 1, (5, day): 300}
 
 
-def test_matches_hashing_tf(spark):
-    rnd = random.Random(3)
-    alphabet = string.ascii_lowercase + string.digits + "é😀"
-    tokens = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 13))) for _ in range(2000)]
-    df = spark.createDataFrame([([t],) for t in tokens], "w array<string>")
-    tf = HashingTF(numFeatures=65536, inputCol="w", outputCol="f").transform(df)
-    rows = tf.select(murmur_buckets("w")[0].alias("mine"), "f").collect()
-    assert all(r.mine == int(r.f.indices[0]) for r in rows)
+def test_term_counts_stay_in_the_jvm(spark, sf001):
+    from sentiflow.plans import feature_queries
+    plan = feature_queries.hashed_term_counts(spark, sf001)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_md5_bucket(spark):
