@@ -76,6 +76,12 @@ def md5_term_counts(df: DataFrame, id_cols: list[str], text: str, width: int = F
     return counts.withColumn("feature", F.col("feature").cast("bigint"))
 
 
+def md5_term_vectors(df: DataFrame, columns: list[str], text: str, width: int = FEATURE_WIDTH) -> DataFrame:
+    """The same counts with one row per row of ``df``: ``(*columns, indices, values)``."""
+    bags = df.select(*columns, bucket_counts(md5_buckets(model_tokens(text), width)).alias("_bag"))
+    return bags.select(*columns, F.col("_bag.feature").alias("indices"), F.col("_bag.count").alias("values"))
+
+
 def document_frequency(counts: DataFrame) -> DataFrame:
     """Rows holding each bucket at least once (counts has one row per row and bucket)."""
     return counts.groupBy("feature").agg(F.count(F.lit(1)).alias("df"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.functions.hashing import FEATURE_WIDTH
+from sentiflow.operators.sparse_blocks import Block, sum_over
 
 
 def distances(counts: DataFrame, rows: DataFrame, centres: DataFrame, id_col: str = "row_no",
@@ -98,6 +99,21 @@ def minibatch_update(centres: np.ndarray, counts_n: np.ndarray, sums: np.ndarray
     return new, counts_n + sizes
 
 
+def assign_and_sum(blocks: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per centre, the sum and the number of the rows nearest to it, in one pass; ties go to the first centre."""
+    weights = np.vstack([centres.T, np.zeros(len(centres))])
+    lengths = (centres**2).sum(1)
+    shared = blocks.sparkSession.sparkContext.broadcast((weights, lengths))
+
+    def add(block: Block, table: np.ndarray) -> None:
+        own, norms = shared.value
+        nearest = (norms - 2 * block.margins(own)).argmin(1)
+        block.add_products(np.eye(len(norms))[nearest], table)
+
+    sums = sum_over(blocks, weights.shape, add)
+    return sums[:-1].T, sums[-1]
+
+
 def dense_centres(centres: DataFrame, k: int, width: int = FEATURE_WIDTH) -> np.ndarray:
     """Centres as a ``k x width`` array (model-sized)."""
     out = np.zeros((k, width))

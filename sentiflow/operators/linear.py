@@ -2,8 +2,7 @@
 
 Weights live in a table of at most ``width`` rows per model, so scoring
 broadcasts them and sums ``weight * count`` per row.  A gradient step is
-one distributed job per batch: margins per row, then gradient sums per
-bucket.  Only the weight vector (model-sized) reaches the driver between
+one distributed job that reads its own batch once.  Only the weight vector (model-sized) reaches the driver between
 steps; training rows never do.  Steps are sequential by definition (each
 batch starts from the previous weights), so the number of Spark jobs grows
 with the number of batches, not with their size.
@@ -14,12 +13,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sentiflow.functions.hashing import FEATURE_WIDTH, md5_buckets
 from sentiflow.operators.features import bucket_counts, model_tokens
+from sentiflow.operators.sparse_blocks import Block, build_blocks, sum_over
+from sentiflow.session import work_dir
 
 ALPHA = 0.0005
 
@@ -61,16 +61,8 @@ def text_scores(rows: DataFrame, keys: list[str], text: str, weights: DataFrame,
     return known.groupBy(*keys).agg((dot + F.lit(intercept).cast("double")).alias("score"))
 
 
-def _weights_frame(spark: SparkSession, w: np.ndarray) -> DataFrame:
-    nz = np.nonzero(w)[0]
-    return spark.createDataFrame(
-        [(int(j), float(w[j])) for j in nz],
-        T.StructType([T.StructField("feature", T.LongType()), T.StructField("weight", T.DoubleType())]))
-
-
-def sgd_steps(counts: DataFrame, rows: DataFrame, batch_ids: list[int], loss: str = "log",
-              alpha: float = ALPHA, eta0: float = 1.0, width: int = FEATURE_WIDTH,
-              id_col: str = "row_no", positive: int = 4, decay: bool = True) -> tuple[np.ndarray, float]:
+def sgd_steps(blocks: DataFrame, batch_ids: list[int], loss: str = "log", alpha: float = ALPHA, eta0: float = 1.0,
+              width: int = FEATURE_WIDTH, decay: bool = True) -> tuple[np.ndarray, float]:
     """One gradient step per batch, in the given order, from zero weights.
 
     For step ``t`` (1-based) with ``eta = eta0 / sqrt(t)`` (``eta0`` without
@@ -78,37 +70,36 @@ def sgd_steps(counts: DataFrame, rows: DataFrame, batch_ids: list[int], loss: st
     ``r = sigmoid(w.x + b) - y``; hinge loss uses ``r = -s`` when
     ``s (w.x + b) < 1`` (``s`` = +1/-1), else 0.  Then
     ``w -= eta (mean(r x) + alpha w)`` and ``b -= eta mean(r)``, means over all
-    rows of the batch.  ``counts`` is ``(id, batch_id, feature, count)`` and
-    ``rows`` ``(id, batch_id, label)``; both should be persisted by the caller.
+    rows of the batch.  ``blocks`` come from ``batch_blocks``: a step reads the
+    files of its own batch, once.
     """
-    spark = counts.sparkSession
-    w = np.zeros(width)
-    b = 0.0
+    weights = np.zeros((width + 1, 1))  # the intercept comes last
     for t, batch in enumerate(batch_ids, start=1):
-        eta = eta0 / math.sqrt(t) if decay else eta0
-        batch_rows = rows.where(F.col("batch_id") == batch)
-        batch_counts = counts.where(F.col("batch_id") == batch)
-        dots = (batch_counts.join(F.broadcast(_weights_frame(spark, w)), "feature")
-                .groupBy(id_col).agg(F.sum(F.col("weight") * F.col("count")).alias("_dot")))
-        margin = F.coalesce(F.col("_dot"), F.lit(0.0)) + F.lit(b)
-        y = (F.col("label") == positive).cast("double")
-        if loss == "log":
-            r = 1 / (1 + F.exp(-margin)) - y
-        else:
-            s = 2 * y - 1
-            r = F.when(s * margin < 1, -s).otherwise(F.lit(0.0))
-        resid = batch_rows.join(dots, id_col, "left").select(id_col, r.alias("r"))
-        n, sum_r = resid.agg(F.count(F.lit(1)), F.sum("r")).first()
-        if not n:
-            continue
-        grads = (batch_counts.join(resid.where(F.col("r") != 0), id_col)
-                 .groupBy("feature").agg(F.sum(F.col("r") * F.col("count")).alias("g")).collect())
-        g = np.zeros(width)
-        for feat, val in grads:
-            g[int(feat)] = val
-        w = w - eta * (g / n + alpha * w)
-        b = b - eta * (sum_r / n)
-    return w, b
+        shared = blocks.sparkSession.sparkContext.broadcast(weights)
+
+        def add(block: Block, table: np.ndarray) -> None:
+            margin, y = block.margins(shared.value), block.labels[:, None]
+            if loss == "log":
+                residual = 1 / (1 + np.exp(-np.clip(margin, -700, 700))) - y
+            else:
+                side = 2 * y - 1
+                residual = np.where(side * margin < 1, -side, 0.0)
+            block.add_products(residual, table[:-1])
+            table[-1] += len(y)
+
+        sums = sum_over(blocks.where(F.col("group") == batch), (width + 2, 1), add)
+        shared.unpersist()
+        if sums[-1, 0]:
+            pull = np.append(np.full(width, alpha), 0.0)[:, None] * weights
+            weights = weights - (eta0 / math.sqrt(t) if decay else eta0) * (sums[:-1] / sums[-1, 0] + pull)
+    return weights[:-1, 0], float(weights[-1, 0])
+
+
+def batch_blocks(rows: DataFrame) -> DataFrame:
+    """Write rows ``(batch_id, label, indices, values)`` as blocks, in one folder per batch; label 1 is positive."""
+    folder = work_dir(rows.sparkSession, "batches")
+    build_blocks(rows, "batch_id", apart=True).write.partitionBy("group").parquet(folder)
+    return rows.sparkSession.read.schema("block binary, group bigint").parquet(folder)
 
 
 def gradient_step(counts: DataFrame, rows: DataFrame, weights: DataFrame, intercepts: DataFrame, eta: float,

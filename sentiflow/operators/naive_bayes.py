@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.hashing import FEATURE_WIDTH
@@ -183,21 +183,53 @@ def multinomial_scores(counts: DataFrame, model: Multinomial, id_cols: list[str]
                        F.when(log_odds > 0, F.lit(positive)).otherwise(F.lit(negative)).cast("bigint").alias("prediction"))
 
 
-def state_before_each_batch(increments: DataFrame, batches: DataFrame) -> DataFrame:
-    """For every batch, the state summed over all earlier batches: ``(batch_id, slot, feature, value)``.
+def log_odds_before_learning(present: DataFrame, rows: DataFrame, width: int = FEATURE_WIDTH, negative: int = 0,
+                             positive: int = 4) -> DataFrame:
+    """Score every row with the Bernoulli state of all earlier batches: ``(row_no, batch_id, log_odds)``.
 
-    ``increments`` holds each batch's own counts.  Every running sum is
-    expanded over the batches it holds for, up to the key's next change, and
-    kept only for batches in ``batches``; the work grows with keys times later
-    batches, never with pairs of rows.
+    ``present`` is ``(row_no, batch_id, label, feature)`` with one row per bucket
+    of a row, ``rows`` is ``(row_no, batch_id, label)``.  The log-odds are null
+    while the earlier batches lack a class.
+
+    A row needs the counts of its own buckets as they last stood before its
+    batch, which a running sum over the batches that hold the bucket gives.
+    What all absent buckets add depends on the counts alone: for that, buckets
+    are grouped by their count, and only those few levels are carried along to
+    every later batch.
     """
-    last = batches.select(F.max("batch_id")).scalar()
-    per_key = Window.partitionBy("slot", "feature").orderBy("batch_id")
-    running = (increments
-               .withColumn("cum", F.sum("value").over(per_key.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_next", F.lead("batch_id").over(per_key)))
-    first, stop = F.col("batch_id") + 1, F.coalesce(F.col("_next"), F.lit(last))
-    # sequence() counts down when start > stop, so an empty range must be spelled out.
+    classes = (negative, positive)
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("batch_id").agg(*(F.count_if(F.col("label") == c).alias(f"own_{c}") for c in classes))  # one row per batch
+    totals = totals.select("batch_id", *(F.coalesce(F.sum(f"own_{c}").over(so_far), F.lit(0)).alias(f"n_{c}") for c in classes)).persist()
+
+    earlier = Window.partitionBy("feature").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    counts = present.groupBy("feature", "batch_id").agg(*(F.count_if(F.col("label") == c).alias(f"own_{c}") for c in classes))
+    counts = counts.select("*", *(F.coalesce(F.sum(f"own_{c}").over(earlier), F.lit(0)).alias(f"had_{c}") for c in classes)).persist()
+
+    def evidence(c: int) -> Column:
+        return F.log(F.col(f"had_{c}") + 1) - F.log(F.col(f"n_{c}") + 1 - F.col(f"had_{c}"))
+
+    steps = counts.join(totals, "batch_id").select("batch_id", "feature", (evidence(positive) - evidence(negative)).alias("step"))
+    changes = F.array(*(F.struct(F.lit(c).alias("slot"), level.alias("level"), F.when(F.col(f"own_{c}") > 0, change).otherwise(0).alias("change"))
+                        for c in classes for level, change in ((F.col(f"had_{c}") + F.col(f"own_{c}"), 1), (F.col(f"had_{c}"), -1))))
+    moved = (counts.select("batch_id", F.inline(changes)).where("level > 0").groupBy("slot", "level", "batch_id")
+             .agg(F.sum("change").alias("change")).where("change != 0"))
+    per_level = Window.partitionBy("slot", "level").orderBy("batch_id")
+    first, stop = F.col("batch_id") + 1, F.coalesce(F.lead("batch_id").over(per_level), totals.select(F.max("batch_id")).scalar())
     held = F.when(first <= stop, F.sequence(first, stop)).otherwise(F.array().cast("array<bigint>"))
-    expanded = running.select("slot", "feature", F.col("cum").alias("value"), F.explode(held).alias("batch_id"))
-    return expanded.join(batches.select("batch_id"), "batch_id")
+    levels = (moved.select("slot", "level", F.sum("change").over(per_level).alias("buckets"), held.alias("held"))
+              .where("buckets > 0").select("slot", "level", "buckets", F.explode("held").alias("batch_id")))
+    n = F.when(F.col("slot") == negative, F.col(f"n_{negative}")).otherwise(F.col(f"n_{positive}"))
+    absent = F.col("buckets") * (F.log(n + 1 - F.col("level")) - F.log(n + 1))
+    seen = levels.join(totals, "batch_id").groupBy("batch_id").agg(
+        F.sum(F.when(F.col("slot") == positive, absent).otherwise(-absent)).alias("seen"))
+
+    def empty(c: int) -> Column:
+        return F.log(f"n_{c}") + width * (F.log(F.col(f"n_{c}") + 1) - F.log(F.col(f"n_{c}") + 2))
+
+    defined = (F.col(f"n_{negative}") > 0) & (F.col(f"n_{positive}") > 0)
+    base = totals.join(seen, "batch_id", "left").select(
+        "batch_id", F.when(defined, empty(positive) - empty(negative) + F.coalesce("seen", F.lit(0.0))).alias("base"))
+    sums = present.join(steps, ["batch_id", "feature"]).groupBy("row_no").agg(F.sum("step").alias("sum"))
+    return (rows.join(base, "batch_id").join(sums, "row_no", "left")
+            .select("row_no", "batch_id", (F.col("base") + F.coalesce("sum", F.lit(0.0))).alias("log_odds")))

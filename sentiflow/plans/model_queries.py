@@ -149,13 +149,12 @@ def grid_search_logistic(spark: SparkSession, sf_dir: str, n_values: int = 15, f
     return spark.createDataFrame(out, "c double, mean_accuracy double, chosen boolean, train_accuracy double")
 
 
-def _batched_training(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, list[int]]:
-    """Training posts with label 0/4 and text, their MD5 bucket counts, and the non-empty batch ids."""
+def _batched_training(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[int]]:
+    """Training posts with label 0/4 and text as blocks of MD5 bucket counts, and the non-empty batch ids."""
     rows = is_binary_training(B.assign_batches(tables.tweets(spark, sf_dir)))
-    rows = rows.select("row_no", "batch_id", F.col("sentiment").alias("label"), "tweet").persist()
-    counts = FE.md5_term_counts(rows, ["row_no", "batch_id"], "tweet").persist()
-    batch_ids = [r[0] for r in rows.select("batch_id").distinct().orderBy("batch_id").collect()]
-    return rows.drop("tweet"), counts, batch_ids
+    rows = rows.withColumn("label", (F.col("sentiment") == POSITIVE).cast("double"))
+    blocks = LN.batch_blocks(FE.md5_term_vectors(rows, ["batch_id", "label"], "tweet"))
+    return blocks, [r[0] for r in blocks.select("group").distinct().orderBy("group").collect()]
 
 
 def _weights_frame(spark: SparkSession, w: np.ndarray, b: float) -> DataFrame:
@@ -167,37 +166,27 @@ def _weights_frame(spark: SparkSession, w: np.ndarray, b: float) -> DataFrame:
 
 def sgd_logistic_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One log-loss gradient step per training batch from zero weights; final non-zero weights."""
-    rows, counts, batch_ids = _batched_training(spark, sf_dir)
-    w, b = LN.sgd_steps(counts, rows, batch_ids, loss="log")
+    blocks, batch_ids = _batched_training(spark, sf_dir)
+    w, b = LN.sgd_steps(blocks, batch_ids, loss="log")
     return _weights_frame(spark, w, b)
 
 
 def sgd_hinge_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One hinge-loss gradient step per training batch from zero weights; final non-zero weights."""
-    rows, counts, batch_ids = _batched_training(spark, sf_dir)
-    w, b = LN.sgd_steps(counts, rows, batch_ids, loss="hinge")
+    blocks, batch_ids = _batched_training(spark, sf_dir)
+    w, b = LN.sgd_steps(blocks, batch_ids, loss="hinge")
     return _weights_frame(spark, w, b)
 
 
 def minibatch_kmeans_centres(spark: SparkSession, sf_dir: str, k: int = 2) -> DataFrame:
     """Refine the saved centres with one assign-and-average step per training batch."""
-    rows, counts, batch_ids = _batched_training(spark, sf_dir)
+    blocks, batch_ids = _batched_training(spark, sf_dir)
     start = KM.centres_from_terms(MS.latest_terms(tables.saved_models(spark, sf_dir),
                                                   tables.model_terms(spark, sf_dir), "kmeans"))
     centres = KM.dense_centres(start, k)
     n = np.zeros(k)
     for batch in batch_ids:
-        batch_rows = rows.where(F.col("batch_id") == batch)
-        batch_counts = counts.where(F.col("batch_id") == batch)
-        current = _centre_frame(spark, centres)
-        assigned = KM.assign(KM.distances(batch_counts, batch_rows, current))
-        sizes = np.zeros(k)
-        for cluster, m in assigned.groupBy("cluster").count().collect():
-            sizes[int(cluster)] = m
-        sums = np.zeros((k, FEATURE_WIDTH))
-        for cluster, feature, s in (batch_counts.join(assigned.select("row_no", "cluster"), "row_no")
-                                    .groupBy("cluster", "feature").agg(F.sum("count")).collect()):
-            sums[int(cluster), int(feature)] = s
+        sums, sizes = KM.assign_and_sum(blocks.where(F.col("group") == batch), centres)
         centres, n = KM.minibatch_update(centres, n, sums, sizes)
     out = []
     for c in range(k):
@@ -207,15 +196,6 @@ def minibatch_kmeans_centres(spark: SparkSession, sf_dir: str, k: int = 2) -> Da
     return spark.createDataFrame(pd.concat(out, ignore_index=True), "cluster bigint, feature bigint, value double")
 
 
-def _centre_frame(spark: SparkSession, centres: np.ndarray) -> DataFrame:
-    parts = []
-    for c in range(len(centres)):
-        nz = np.union1d(np.nonzero(centres[c])[0], [0])  # a centre at the origin still has a row
-        parts.append(pd.DataFrame({"cluster": c, "feature": nz.astype("int64"), "value": centres[c][nz]}))
-    pdf = pd.concat(parts, ignore_index=True)
-    return spark.createDataFrame(pdf, "cluster bigint, feature bigint, value double")
-
-
 def _batched_binary(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """Posts with label 0/4 and text (any split), batched; and their distinct MD5 buckets."""
     batched = B.assign_batches(tables.tweets(spark, sf_dir))
@@ -248,21 +228,12 @@ def nb_train_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def prequential_nb_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each batch scored with the Bernoulli state of all earlier batches, before learning from it.
-
-    The state before batch ``t`` is built in one job: every (class, bucket)
-    count is a running sum over batches, and each value is expanded over the
-    batches it holds for, up to the next change.  The work is proportional to
-    the number of (bucket, later batch) pairs, never to pairs of rows.
-    """
+    """Each batch scored with the Bernoulli state of all earlier batches, before learning from it."""
     rows, present = _batched_binary(spark, sf_dir)
-    inc = NB.bernoulli_counts(present, rows, group=["batch_id"])
-    state = NB.state_before_each_batch(inc, rows.select("batch_id").distinct())
-    counts = state.where(F.col("feature") == NB.COUNT_FEATURE).groupBy("batch_id").agg(
-        F.count_if((F.col("slot") == NEGATIVE) & (F.col("value") > 0)).alias("_n0"),
-        F.count_if((F.col("slot") == POSITIVE) & (F.col("value") > 0)).alias("_n4"))
-    defined = counts.select("batch_id", ((F.col("_n0") > 0) & (F.col("_n4") > 0)).alias("defined"))
-    return _accuracy_per_batch(rows, state, present, defined)
+    scored = NB.log_odds_before_learning(present, rows).join(rows.select("row_no", "label"), "row_no")
+    right = (F.col("log_odds") > 0) == (F.col("label") == POSITIVE)
+    return (scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.sum(right.cast("bigint")).alias("correct"))
+            .select("batch_id", "n", "correct", (F.col("correct") / F.col("n")).alias("accuracy")))
 
 
 def rank_feature_logistic(spark: SparkSession, sf_dir: str, tolerance: float = 1e-6) -> DataFrame:

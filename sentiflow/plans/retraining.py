@@ -76,7 +76,8 @@ def fit_classifiers(rows: DataFrame, counts: DataFrame, batches: list[int]) -> d
     vectors = CountVectorizerModel.from_vocabulary([str(i) for i in range(FEATURE_WIDTH)], "buckets", "features")
     data = vectors.transform(rows.select((F.col("label") == 4).cast("double").alias("label"), buckets.alias("buckets")))
     fitted = LogisticRegression(maxIter=100, regParam=0.0).fit(data.select("label", "features"))
-    weights, bias = LN.sgd_steps(counts, rows, batches)
+    vectors = FE.md5_term_vectors(rows.withColumn("label", (F.col("label") == 4).cast("double")), ["batch_id", "label"], "tweet")
+    weights, bias = LN.sgd_steps(LN.batch_blocks(vectors), batches)
     return {"logistic": (_terms(spark, fitted.coefficients.toArray()), float(fitted.intercept)),
             "naive_bayes": (NB.bernoulli_counts(counts, rows), None),
             "sgd": (_terms(spark, weights), float(bias))}

@@ -1,4 +1,5 @@
 import math
+import random
 
 import numpy as np
 import pytest
@@ -41,14 +42,39 @@ def test_bernoulli_joint_matches_brute_force(spark):
             assert got[(row, c)] == pytest.approx(want)
 
 
+POSTS = [(0, 1.0, [0], [1]), (0, 1.0, [0, 1], [1, 1]), (0, 0.0, [1], [1]), (0, 0.0, [1], [2]), (5, 1.0, [], [])]
+
+
 def test_gradient_steps_fixture(spark):
-    rows = spark.createDataFrame([(1, 0, 4), (2, 0, 4), (3, 0, 0), (4, 0, 0)], "row_no bigint, batch_id bigint, label bigint")
-    counts = spark.createDataFrame([(1, 0, 0, 1), (2, 0, 0, 1), (2, 0, 1, 1), (3, 0, 1, 1), (4, 0, 1, 2)],
-                                   "row_no bigint, batch_id bigint, feature bigint, count bigint")
-    w, b = LN.sgd_steps(counts, rows, [0], width=2)
+    blocks = LN.batch_blocks(spark.createDataFrame(POSTS, "batch_id bigint, label double, indices array<int>, values array<bigint>"))
+    w, b = LN.sgd_steps(blocks, [0], width=2)
     assert w == pytest.approx([0.25, -0.25]) and b == pytest.approx(0.0)
-    w, b = LN.sgd_steps(counts, rows, [0, 0], width=2, decay=False)
+    w, b = LN.sgd_steps(blocks, [0, 0], width=2, decay=False)
     assert w == pytest.approx([0.484331, -0.423101], abs=1e-6) and b == pytest.approx(0.030615, abs=1e-6)
+    w, b = LN.sgd_steps(blocks, [0, 5], loss="hinge", width=2)
+    assert w == pytest.approx([0.5 * (1 - 0.0005 / 2**0.5), -0.5 * (1 - 0.0005 / 2**0.5)]) and b == pytest.approx(0.5**0.5)
+
+
+def test_a_step_reads_its_own_batch_only(spark):
+    blocks = LN.batch_blocks(spark.createDataFrame(POSTS, "batch_id bigint, label double, indices array<int>, values array<bigint>"))
+    assert "PartitionFilters: [isnotnull(group" in blocks.where("group = 5")._jdf.queryExecution().toString()
+    sums, sizes = KM.assign_and_sum(blocks, np.array([[1.0, 0.0], [0.0, 1.0]]))
+    assert sums.tolist() == [[2.0, 1.0], [0.0, 3.0]] and sizes.tolist() == [3.0, 2.0]
+
+
+def test_gradient_step_of_the_stream(spark):
+    rows = spark.createDataFrame([(i, 4 if y else 0) for i, (_, y, *_) in enumerate(POSTS[:4])], "row_no bigint, label bigint")
+    counts = spark.createDataFrame([(i, f, n) for i, (_, _, fs, ns) in enumerate(POSTS[:4]) for f, n in zip(fs, ns)], "row_no bigint, feature bigint, count bigint")
+    weights = spark.createDataFrame([("a", 0, 0.5), ("b", 7, 1.0)], "family string, feature bigint, weight double")
+    intercepts = spark.createDataFrame([("a", 0.1), ("b", 0.0)], "family string, intercept double")
+    moved, after = LN.gradient_step(counts, rows, weights, intercepts, 0.5, {"a": 0.01, "b": 0.0})
+    x, y = np.array([[1, 0], [1, 1], [0, 1], [0, 2]]), np.array([1, 1, 0, 0])
+    for family, w, b, penalty, right in (("a", np.array([0.5, 0.0]), 0.1, 0.01, 2), ("b", np.zeros(2), 0.0, 0.0, 2)):
+        r = 1 / (1 + np.exp(-(x @ w + b))) - y
+        new = {r.feature: r.weight for r in moved.where(F.col("family") == family).collect()}
+        assert [new[0], new[1]] == pytest.approx((w * (1 - 0.5 * penalty) - 0.5 * (r @ x) / 4).tolist())
+        last = after.where(F.col("family") == family).first()
+        assert (last.intercept, last.n, last.correct) == (pytest.approx(b - 0.5 * r.mean()), 4, right)
 
 
 def test_kmeans_fixture(spark):
@@ -65,24 +91,22 @@ def test_kmeans_fixture(spark):
     assert new.ravel().tolist() == [2.0, 12.0] and n.tolist() == [3.0, 3.0]
 
 
-def test_state_before_each_batch_brute_force(spark):
-    import random
-    rnd = random.Random(9)
-    inc = {}
-    for b in (0, 1, 3, 4, 7):
-        for slot in (0, 4):
-            for f in rnd.sample(range(-1, 6), 3):
-                inc[(b, slot, f)] = float(rnd.randint(1, 4))
-    df = spark.createDataFrame([(b, s, f, v) for (b, s, f), v in inc.items()],
-                               "batch_id bigint, slot bigint, feature bigint, value double")
-    batches = spark.createDataFrame([(b,) for b in (0, 1, 3, 4, 7)], "batch_id bigint")
-    got = {(r.batch_id, r.slot, r.feature): r.value for r in NB.state_before_each_batch(df, batches).collect()}
+def test_log_odds_before_learning_brute_force(spark):
+    rnd, width = random.Random(9), 12
+    batches = [0] * 3 + [1] * 4 + [3] * 6 + [4] + [7] * 8 + [8] * 5  # made-up rows; the first batches hold one class
+    posts = [(i, b, 4 if b == 0 else rnd.choice([0, 4]), set(rnd.sample(range(10), rnd.randint(0, 6)))) for i, b in enumerate(batches)]
+    rows = spark.createDataFrame([p[:3] for p in posts], "row_no bigint, batch_id bigint, label bigint")
+    present = spark.createDataFrame([(*p[:3], f) for p in posts for f in p[3]], "row_no bigint, batch_id bigint, label bigint, feature bigint")
     want = {}
-    for t in (0, 1, 3, 4, 7):
-        for (b, s, f), v in inc.items():
-            if b < t:
-                want[(t, s, f)] = want.get((t, s, f), 0.0) + v
-    assert got == want
+    for row, batch, _, bag in posts:
+        known = {c: [b for _, t, label, b in posts if t < batch and label == c] for c in (0, 4)}
+        joint = {c: math.log(len(known[c])) + sum(math.log(p if j in bag else 1 - p) for j in range(width)
+                                                  for p in [(sum(j in b for b in known[c]) + 1) / (len(known[c]) + 2)])
+                 for c in (0, 4) if known[c]}
+        want[row] = joint[4] - joint[0] if len(joint) == 2 else None
+    got = {r.row_no: r.log_odds for r in NB.log_odds_before_learning(present, rows, width).collect()}
+    assert {k for k, v in got.items() if v is None} == {k for k, v in want.items() if v is None} != set()
+    assert {k: v for k, v in got.items() if v is not None} == pytest.approx({k: v for k, v in want.items() if v is not None})
 
 
 def test_multinomial_matches_brute_force(spark):
