@@ -19,23 +19,26 @@ from sentiflow.operators.sparse_blocks import Block, sum_over
 
 
 def distances(counts: DataFrame, rows: DataFrame, centres: DataFrame, id_col: str = "row_no",
-              value: str = "count") -> DataFrame:
+              value: str = "count", k: int = 2) -> DataFrame:
     """Squared distance of every row to every centre: ``(id, cluster, distance)``.
 
-    ``centres`` is ``(cluster, feature, value)`` with absent buckets 0.
+    ``centres`` is ``(cluster, feature, value)`` with absent buckets 0.  There
+    are ``k`` centres, numbered from 0; one without any entry lies at the
+    origin.  Without any entry at all there is no model and no distance.
     """
     c = centres.select("cluster", "feature", F.col("value").alias("_c"))
     c_norm = c.groupBy("cluster").agg(F.sum(F.col("_c") * F.col("_c")).alias("_cn"))
     x_norm = counts.groupBy(id_col).agg(F.sum(F.col(value) * F.col(value)).alias("_xn"))
     dots = (counts.join(F.broadcast(c), "feature")
             .groupBy(id_col, "cluster").agg(F.sum(F.col(value) * F.col("_c")).alias("_dot")))
-    clusters = [r[0] for r in c_norm.select("cluster").collect()]
-    base = rows.select(id_col, F.explode(F.array(*[F.lit(k) for k in sorted(clusters)])).alias("cluster"))
-    return (base.join(F.broadcast(c_norm), "cluster")
+    known = {r[0] for r in c_norm.select("cluster").collect()}
+    clusters = F.array(*(F.lit(i) for i in sorted(known | set(range(k))))) if known else F.array().cast("array<bigint>")
+    base = rows.select(id_col, F.explode(clusters).alias("cluster"))
+    return (base.join(F.broadcast(c_norm), "cluster", "left")
             .join(x_norm, id_col, "left")
             .join(dots, [id_col, "cluster"], "left")
             .select(id_col, "cluster",
-                    (F.coalesce("_xn", F.lit(0.0)) - 2 * F.coalesce("_dot", F.lit(0.0)) + F.col("_cn"))
+                    (F.coalesce("_xn", F.lit(0.0)) - 2 * F.coalesce("_dot", F.lit(0.0)) + F.coalesce("_cn", F.lit(0.0)))
                     .alias("distance")))
 
 

@@ -57,12 +57,14 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("--source", required=True, help="folder that new Parquet files arrive in")
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", required=True, help="folder for the progress of the stream")
+    parser.add_argument("--within", help='how long lines are remembered to tell copies, such as "2 days"; forever by default')
     args = parser.parse_args(arguments)
     spark = build_session("sentiflow-deploy")
     store = PipelineStore(spark, args.pipelines)
     if any(store.load(name) is None for name in ("features", *DEPLOYED)):
         fit_and_save(tables.tweets(spark, args.posts), store)
-    J.run_until_done(J.score_pipelines(spark, args.source, args.output, args.checkpoint, store, DEPLOYED, EVERY_SECOND))
+    J.run_until_done(J.score_pipelines(spark, args.source, args.output, args.checkpoint, store, DEPLOYED, EVERY_SECOND,
+                                       within=args.within))
 
 
 if __name__ == "__main__":

@@ -67,14 +67,7 @@ def write_metric_files(metric_log: DataFrame, root: str) -> None:
                        F.col("f1").alias("F1"), F.col("recall").alias("Recall"),
                        F.col("precision").alias("Precision"), "run_id", "model",
                        F.col("batch").alias("batch_id"))
-    spark = metric_log.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        C.write_delimited(files.repartition("run_id", "model", "batch_id"), root,
-                          partition_by=["run_id", "model", "batch_id"])
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    C.write_delimited(files.repartition("run_id", "model", "batch_id"), root, partition_by=["run_id", "model", "batch_id"])
 
 
 def read_metric_files(spark: SparkSession, root: str) -> DataFrame:

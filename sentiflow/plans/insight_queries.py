@@ -28,7 +28,7 @@ def topic_shares(posts: DataFrame, weights: DataFrame, intercept: float | None)
     repeated.  A post whose versions differ in sign counts on both sides.
     Without a model the result is empty.
     """
-    topics = F.array_distinct(F.regexp_extract_all(F.lower("tweet"), F.lit(HASHTAG_PATTERN), 1))
+    topics = F.array_distinct(F.transform(F.regexp_extract_all("tweet", F.lit(HASHTAG_PATTERN), 1), F.lower))
     tagged = (posts.select("tweet_id", "tweet", F.sha2("tweet", 256).alias("digest"), topics.alias("topics"))
               .where(F.size("topics") > 0).dropDuplicates(["tweet_id", "digest"]))
     scored = LN.text_scores(tagged, ["tweet_id", "digest", "topics"], "tweet", weights, intercept)
@@ -67,7 +67,7 @@ WITH model AS (SELECT model_id, coalesce(intercept, 0) AS intercept FROM saved_m
                WHERE committed AND family = 'logistic' ORDER BY version DESC LIMIT 1),
 weights AS (SELECT DISTINCT feature, value FROM model_terms JOIN model USING (model_id)),
 posts AS (SELECT DISTINCT tweet_id, tweet FROM tweets WHERE tweet IS NOT NULL),
-tags AS (SELECT DISTINCT tweet_id, tweet, unnest(regexp_extract_all(lower(tweet), '(^|[ \t\r\n])#([a-z0-9_]+)', 2)) AS topic
+tags AS (SELECT DISTINCT tweet_id, tweet, lower(unnest(regexp_extract_all(tweet, '(^|[ \t\r\n])#([A-Za-z0-9_]+)', 2))) AS topic
          FROM posts),
 tokens AS (SELECT tweet_id, tweet, unnest(string_split(lower(
              regexp_replace(regexp_replace(trim(regexp_replace(tweet, '@[A-Za-z0-9]+', '', 'g'), ' '),

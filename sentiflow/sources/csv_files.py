@@ -47,7 +47,8 @@ CORRUPT_COLUMN = "_corrupt_record"
 
 def write_delimited(df: DataFrame, path: str, partition_by: list[str] | None = None,
                     mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    """Write delimited files; with ``partition_by``, only the partitions present in ``df`` are replaced."""
+    writer = df.write.mode(mode).options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic" if partition_by else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

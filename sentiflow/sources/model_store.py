@@ -11,6 +11,7 @@ one, which makes replayed batches and re-runs idempotent.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -143,4 +144,9 @@ class ModelStore:
         return model_id
 
     def terms_of(self, model_id: int) -> DataFrame:
-        return self.model_terms().where(F.col("model_id") == model_id).select("slot", "feature", "value")
+        """State of one version; of the versions in the store, only its own files are read."""
+        columns = ["slot", "feature", "value"]
+        own = self._own("model_terms")
+        frames = [self.base_terms.where(F.col("model_id") == model_id).select(*columns)] if self.base_terms is not None else []
+        frames += [own.where(F.col("part_model_id") == model_id).select(*columns)] if own is not None else []
+        return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], "slot bigint, feature bigint, value double")

@@ -31,10 +31,10 @@ def models(spark):
 def test_topics(spark, models):
     posts = spark.createDataFrame([
         (1, "#Rain is good"), (1, "#Rain is good"), (2, "bad\t#rain #sun"), (3, "a#b &#39; http://x.y/#top good"),
-        (4, "good #sun #sun"), (4, "bad #sun"), (5, None), (6, "##no"), (7, "#quiet")], "tweet_id bigint, tweet string")
+        (4, "good #sun #sun"), (4, "bad #sun"), (5, None), (6, "##no"), (7, "#quiet"), (8, "#a\u0130b")], "tweet_id bigint, tweet string")
     weights, intercept = J.latest_linear(*models, "logistic")
     got = {r.topic: (r.positive, r.negative) for r in iq.topic_shares(posts, weights, intercept).collect()}
-    assert got == {"rain": (1, 1), "sun": (1, 2), "quiet": (0, 1)}
+    assert got == {"rain": (1, 1), "sun": (1, 2), "quiet": (0, 1), "a": (0, 1)}
     assert iq.topic_shares(posts, *J.latest_linear(*models, "sgd")).count() == 0
 
 
