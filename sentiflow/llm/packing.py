@@ -12,8 +12,9 @@ partition, while all partitions work at the same time.
 from __future__ import annotations
 
 import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,13 +23,16 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sentiflow.llm.bpe import byte_alphabet
 from sentiflow.llm.words import text_chunks
 from sentiflow.session import work_dir
 
 #: Sources with the most tokens that get a queue of their own; all others share one.
-MAX_QUEUES = 256
+MAX_QUEUES = 4096
+#: White space in a row from which on a text is split by the slower library that any length suits.
+LONG_SPACE = 50_000
 #: Tokens a queue hands over at a time.
 GRANT = 128
 _FINE = 1024  # shares of a token in which a quantum is counted
@@ -36,13 +40,22 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 
 
 @lru_cache(maxsize=2)
-def _encoding(tokenizer: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a ``tokenizers`` JSON text, whose ids rise in order of merging."""
+def _encoder(tokenizer: str) -> Callable[[str], list[int]]:
+    """What turns texts to ids by the byte-level tokenizer of a ``tokenizers`` JSON text, whose ids rise in order of merging."""
     model = json.loads(tokenizer)
     special = {t["content"]: t["id"] for t in model["added_tokens"]}
     to_byte = {c: b for b, c in enumerate(byte_alphabet())}
     ranks = {bytes(to_byte[c] for c in word): i for word, i in model["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("packing", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    fast, whole, space = tiktoken.Encoding("packing", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special), None, re.compile(rf"\s{{{LONG_SPACE}}}")
+
+    def encode(text: str) -> list[int]:
+        nonlocal whole
+        if len(text) < LONG_SPACE or not space.search(text):
+            return fast.encode(text, allowed_special="all")
+        whole = whole or Tokenizer.from_str(tokenizer)
+        return whole.encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def tokenize(docs: DataFrame, tokenizer: str, key: str, text: str, source: str, end_id: int) -> DataFrame:
@@ -50,9 +63,9 @@ def tokenize(docs: DataFrame, tokenizer: str, key: str, text: str, source: str,
     fields = {f.name: f.dataType.simpleString() for f in docs.schema}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part, served = _encoding(tokenizer), TaskContext.get().partitionId(), {}
+        encode, part, served = _encoder(tokenizer), TaskContext.get().partitionId(), {}
         for batch in text_chunks(batches):
-            ids = [np.array([*encoding.encode(t or "", allowed_special="all"), end_id], "<u4") for t in batch["text"].to_pylist()]
+            ids = [np.array([*encode(t or ""), end_id], "<u4") for t in batch["text"].to_pylist()]
             before = []
             for name, own in zip(batch["source"].to_pylist(), ids):
                 before.append(served.get(name, 0))
@@ -69,10 +82,12 @@ def tokenize(docs: DataFrame, tokenizer: str, key: str, text: str, source: str,
 class Schedule:
     """Where each queue's tokens stand in the common stream."""
 
-    def __init__(self, totals: list[int], length: int, grant: int):
-        self.grant, whole = grant, sum(totals)
-        self.totals = np.array(totals, np.int64)
-        self.quanta = np.array([-(-_FINE * length * t // whole) for t in totals], np.int64)
+    def __init__(self, totals: list[int], shares: list[float | None], length: int, grant: int):
+        self.grant, self.totals = grant, np.array(totals, np.int64)
+        given = np.array([0.0 if s is None else s for s in shares])
+        others = np.where([s is None for s in shares], self.totals, 0)  # what is left goes to them by size
+        wanted = given + max(1 - given.sum(), 0) * others / max(others.sum(), 1)
+        self.quanta = np.maximum(np.ceil(_FINE * length * wanted / wanted.sum()), 1).astype(np.int64)
 
     def served(self, rounds: np.ndarray) -> np.ndarray:
         """Tokens that each queue has handed over after so many rounds."""
@@ -101,8 +116,12 @@ def _pieces(schedule: Schedule, queue: int, start: int, n: int, length: int) ->
 
 
 def pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", source: str = "source",
-         length: int = 1024, end_id: int = 0, with_ids: bool = True) -> DataFrame:
-    """Pack all documents into sequences of ``length`` tokens, each with the corpus's mixture of sources.
+         length: int = 1024, end_id: int = 0, with_ids: bool = True, shares: dict[str | None, float] | None = None) -> DataFrame:
+    """Pack all documents into sequences of ``length`` tokens, each with the same mixture of sources.
+
+    The mixture is that of the corpus.  ``shares`` sets the part of a sequence
+    that sources get; the others get the rest by their size.  Every token is
+    packed: once a source is used up, the others fill its place.
 
     A document is its token ids followed by ``end_id``; a null text is empty.
     Returns one row per piece: ``key``, ``start`` and ``length`` in its
@@ -119,9 +138,10 @@ def pack(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str =
     tokenize(docs, tokenizer, key, text, source, end_id).write.option("compression", "zstd").parquet(folder)
     tokens = spark.read.parquet(folder)
     parts = tokens.groupBy("source", "part").agg(F.sum("n").alias("n"))
-    largest = parts.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(MAX_QUEUES - 1).collect()
+    named = F.coalesce(F.col("source").isin([s for s in shares or {} if s is not None]), F.lit(None in (shares or {})))
+    largest = parts.groupBy("source").agg(F.sum("n").alias("n")).orderBy(named.desc(), F.desc("n"), "source").limit(MAX_QUEUES - 1).collect()
     rest = (parts.agg(F.sum("n")).first()[0] or 0) - sum(r.n for r in largest)
-    schedule = Schedule([r.n for r in largest] + [rest] * (rest > 0), length, min(GRANT, length)) if largest else None
+    schedule = Schedule([r.n for r in largest] + [rest] * (rest > 0), [(shares or {}).get(r.source) for r in largest] + [None] * (rest > 0), length, min(GRANT, length)) if largest else None
     queues = spark.createDataFrame([(r.source, i) for i, r in enumerate(largest)], "source string, queue int")
     earlier = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
     starts = (parts.join(F.broadcast(queues), parts.source.eqNullSafe(queues.source), "left")

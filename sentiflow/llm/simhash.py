@@ -92,6 +92,18 @@ def near_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _groups(docs: DataFrame, key: str, text: str, shingle: int, max_distance: int) -> DataFrame:
+    """``key, fingerprint, component_id`` of every row, and ``root``, one fingerprint that names its group."""
+    prints = simhash(docs, key, text, shingle).checkpoint()
+    classes = prints.groupBy("fingerprint").agg(F.min(key).alias("first_key"))
+    roots = connected_components(near_fingerprints(classes, max_distance))
+    grouped = (classes.join(roots, F.col("fingerprint") == F.col("node"), "left")
+               .withColumn("root", F.coalesce("component", "fingerprint")).select("fingerprint", "root", "first_key"))
+    smallest = grouped.groupBy("root").agg(F.min("first_key").alias("component_id"))
+    members = grouped.join(smallest, "root").select("fingerprint", "root", "component_id")
+    return prints.join(members, "fingerprint").select(key, "fingerprint", "component_id", "root")
+
+
 def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
                    max_distance: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
@@ -105,28 +117,23 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
     Copies share a fingerprint, so links are sought between distinct
     fingerprints only, however many documents hold each.
     """
-    prints = simhash(docs, key, text, shingle).checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min(key).alias("first_key"))
-    roots = connected_components(near_fingerprints(classes, max_distance))
-    grouped = (classes.join(roots, F.col("fingerprint") == F.col("node"), "left")
-               .withColumn("root", F.coalesce("component", "fingerprint")).select("fingerprint", "root", "first_key"))
-    smallest = grouped.groupBy("root").agg(F.min("first_key").alias("component_id"))
-    members = grouped.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select(key, "fingerprint", "component_id")
+    return _groups(docs, key, text, shingle, max_distance).drop("root")
 
 
 def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
                        max_distance: int = 2) -> DataFrame:
     """The rows of ``docs`` with one document left of each group: the one with the smallest key.
 
-    Of rows that repeat that key, one stays.  Columns and their order are kept.
+    Null keys come last.  Columns and their order are kept.  Where several rows
+    share a key, their fingerprints tell which of them stays.
     """
-    groups = simhash_groups(docs, key, text, shingle, max_distance)
-    groups = groups.where(F.col(key).eqNullSafe(F.col("component_id")))
-    alone = groups.where(F.col(key).isNull()).select(F.col("fingerprint").alias("_alone")).distinct()
-    named = docs.join(groups.select(key).distinct(), key, "left_semi").dropDuplicates([key])
-    nameless = docs.where(F.col(key).isNull())
+    groups = _groups(docs, key, text, shingle, max_distance).withColumnRenamed(key, "key").checkpoint()
+    first = F.min(F.struct(F.col("key").isNull().alias("nameless"), "key", "fingerprint")).alias("first")
+    kept = groups.groupBy("root").agg(first).select("first.key", "first.fingerprint", F.lit(True).alias("kept"))
+    unclear = groups.groupBy("key").agg(F.count("*").alias("n")).where("n > 1 or key is null").select("key", F.lit(True).alias("unclear"))
+    known = kept.join(unclear, kept.key.eqNullSafe(unclear.key), "left_anti")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     prints = F.pandas_udf(lambda texts: texts.map(lambda t: np.uint64(fingerprint(t and t.encode(), shingle)).view(np.int64)), "bigint")
-    nameless = (nameless.withColumn("_print", prints(F.col(text))).join(alone, F.col("_print") == F.col("_alone"), "left_semi")
-                .dropDuplicates(["_print"]).drop("_print"))
-    return named.select(*docs.columns).union(nameless.select(*docs.columns))
+    told = rows.join(unclear, rows.key.eqNullSafe(unclear.key), "left_semi").withColumn("fingerprint", prints("text"))
+    told = told.join(kept, told.key.eqNullSafe(kept.key) & (told.fingerprint == kept.fingerprint), "left_semi").dropDuplicates(["key", "fingerprint"])
+    return rows.join(known, "key", "left_semi").select("row.*").union(told.select("row.*"))

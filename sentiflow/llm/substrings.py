@@ -62,8 +62,8 @@ class _Exchange:
         # A search needs only a filter: 32 bits beside the number of the bucket.
         self.kind = np.dtype([("a", "<u8"), ("b", "<u4")]) if exact else np.dtype([("a", "<u4")])
 
-    def keys(self, hashes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct records in order of bucket, where buckets begin, and each range's record."""
+    def keys(self, hashes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """Distinct records in order of bucket, the buckets in use and where they begin, and each range's record."""
         a = _HASHES[0].ranges(hashes, starts, starts + length)
         bucket = ((a >> np.uint64(32)) * np.uint64(self.buckets)) >> np.uint64(32)  # rises with a
         if self.exact:
@@ -76,17 +76,19 @@ class _Exchange:
         records["a"] = a[at]
         if self.exact:
             records["b"] = b[at]
-        return records, np.searchsorted(bucket[at], np.arange(self.buckets + 1, dtype=np.uint64)), place
+        own = bucket[at]
+        begins = np.flatnonzero(np.append(np.ones(min(len(own), 1), bool), own[1:] != own[:-1]))
+        return records, (own[begins], np.append(begins, len(own))), place
 
     def questions(self, chunk: int, keys: tuple, indexed: np.ndarray | None = None, windows: bytes | None = None) -> pa.Table:
-        records, begins, place = keys
+        records, (buckets, begins), place = keys
         repeated = np.bincount(place, minlength=len(records)) > 1
         index = np.ones(len(records), bool)
         if indexed is not None:
             index[:] = False
             index[place[indexed]] = True
         rows = [(b, chunk, records[s:e].tobytes(), _bits(repeated[s:e]), _bits(index[s:e]))
-                for b, (s, e) in enumerate(zip(begins[:-1], begins[1:])) if e > s]
+                for b, s, e in zip(buckets.tolist(), begins[:-1], begins[1:])]
         columns = list(zip(*rows)) or [[]] * 5
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
         masks = [windows] * bool(rows) + [None] * (len(rows) - 1)  # travels once, and comes back to its chunk
@@ -163,7 +165,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 35) -> Dat
 
     def extend(rows: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(answers) or not len(rows):
-            return compare.questions(0, (np.empty(0, compare.kind), np.zeros(1, int), np.empty(0, int)))
+            return compare.questions(0, (np.empty(0, compare.kind), (np.empty(0, int), np.zeros(1, int)), np.empty(0, int)))
         rows, words = read(rows)
         hashes, starts = words.hashes(), _starts(words, block)
         hits = starts[search.found(answers)[search.keys(hashes, starts, block)[2]]]

@@ -7,24 +7,30 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts of each class that a classifier learns from, and the longest text among them.
-FIT_ROWS, FIT_BYTES = 2000, 20_000
+#: Labelled texts of each class that a classifier learns from, and bytes of them from which on no more are taken.
+FIT_ROWS, FIT_BYTES = 2000, 16 << 20
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text",
                     rows: int = FIT_ROWS, size: int = FIT_BYTES) -> tuple[pd.DataFrame, float]:
     """A bounded sample of labelled texts, and the share of label 1 among all labels.
 
-    At most ``rows`` keys of each class are drawn by a hash of the key, so the
-    driver gets at most ``2 * rows * size`` bytes at any size of the tables.
-    Null keys and labels are left out.
+    Keys of each class are drawn by a hash of the key, whatever the length of
+    their text, until there are ``rows`` of them or their texts reach ``size``
+    bytes.  So the driver gets at most that and one more text of each class, at
+    any size of the tables.  Null keys and labels are left out.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).cast("int").alias("label"))
     share = known.agg(F.avg("label")).first()[0]
-    draw = [F.xxhash64(F.col(key), F.lit(label)), F.col(key)]
-    drawn = known.where("label = 0").orderBy(*draw).limit(rows).union(known.where("label = 1").orderBy(*draw).limit(rows))
-    texts = docs.where(F.octet_length(text) <= size).select(F.col(key), F.col(text).alias("text"))
-    sample = texts.join(F.broadcast(drawn), key).dropDuplicates([key]).toPandas()
+    known = known.withColumn("draw", F.xxhash64(F.col(key), F.lit(label)))
+    drawn = known.where("label = 0").orderBy("draw", key).limit(rows).union(known.where("label = 1").orderBy("draw", key).limit(rows))
+    lengths = (docs.select(key, F.coalesce(F.octet_length(text), F.lit(0)).alias("size")).join(F.broadcast(drawn), key)
+               .groupBy(key, "label", "draw").agg(F.max("size").alias("size")).toPandas().sort_values(["draw", key]))
+    before = lengths.groupby("label")["size"].cumsum() - lengths["size"]
+    taken = docs.sparkSession.createDataFrame([(k, int(v)) for k, v in lengths.loc[before < size, [key, "label"]].itertuples(index=False)],
+                                              drawn.select(key, "label").schema)
+    texts = docs.select(F.col(key), F.col(text).alias("text"))
+    sample = texts.join(F.broadcast(taken), key).dropDuplicates([key]).toPandas()
     return sample.sort_values(key, ignore_index=True), share or 0.0
 
 

@@ -102,6 +102,15 @@ def test_one_document_of_each_group_stays(docs, rows):
     assert Counter(r.doc_id for r in kept.collect()) == Counter({r.doc_id: 1 for r in groups if r.doc_id == r.component_id})
 
 
+def test_documents_that_share_a_key_are_told_apart(spark):
+    a, b, c = ("made up text number one " * 5, "something else that has no copy " * 5, "a third one without a key " * 5)
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (None, c), (None, "unlike all others, it has words of its own"), (None, None), (4, "")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame([(*r, 0, True) for r in rows], "doc_id bigint, text string, fingerprint int, kept boolean"))
+    assert kept.columns == ["doc_id", "text", "fingerprint", "kept"]
+    found = Counter((r.doc_id, r.text) for r in kept.collect())
+    assert found == Counter([(1, a), (2, b), (3, c), (None, "unlike all others, it has words of its own"), (4, "")])
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 199), (200, 199)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
@@ -141,13 +150,36 @@ def test_packing(docs, rows, tokenizers_folder):
 
 
 def test_every_sequence_has_the_mixture():
-    schedule = packing.Schedule([60_000, 30_000, 10_000], 1000, 100)
+    schedule = packing.Schedule([60_000, 30_000, 10_000], [None] * 3, 1000, 100)
     share = np.diff(schedule.served(np.arange(0, 101, 10)), axis=0) / 10_000
     assert np.abs(share - [0.6, 0.3, 0.1]).max() <= 0.011
     places = np.sort(np.concatenate([schedule.place(q, np.arange(t // 100)) for q, t in enumerate(schedule.totals)]))
     assert places.tolist() == list(range(0, 100_000, 100))
 
 
+def test_shares_of_many_sources():
+    totals = [300 * (1 + i % 7) for i in range(1000)]
+    schedule = packing.Schedule(totals, [None] * 1000, 1024, 128)
+    rounds = np.arange(0, sum(totals) // 1024, 50)
+    assert np.abs(schedule.served(rounds) - rounds[:, None] * 1024 * np.array(totals) / sum(totals)).max() <= 128 + rounds.max() / 1000
+    given = packing.Schedule([60_000, 30_000, 10_000], [0.2, None, None], 1000, 100)
+    assert np.abs(given.served(np.array([40]))[0] / 40_000 - [0.2, 0.6, 0.2]).max() < 0.01
+    places = np.sort(np.concatenate([given.place(q, np.arange(t // 100)) for q, t in enumerate(given.totals)]))
+    assert places.tolist() == list(range(0, 100_000, 100))
+
+
+def test_long_white_space_and_given_shares(spark, tokenizers_folder):
+    from tokenizers import Tokenizer
+    file = f"{tokenizers_folder}/byte_bpe_50k.json"
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 60_000, "plain words " * 500]
+    table = spark.createDataFrame([(i, t, None if i else "web") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    pieces = packing.pack(table, file, shares={"web": 0.5}).toPandas().sort_values(["doc_id", "start"])
+    for i, text in enumerate(texts):
+        ids = np.concatenate([np.frombuffer(b, "<u4") for b in pieces[pieces.doc_id == i]["ids"]])
+        assert ids.tolist() == [*Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids, 0]
+    assert pieces[(pieces.sequence_id == 0) & (pieces.doc_id == 0)]["length"].sum() == pytest.approx(512, abs=128)
+
+
 def test_word_bpe(docs, rows, tokenizers_folder):
     from tokenizers import Tokenizer
     file = f"{tokenizers_folder}/word_bpe_49k.json"
@@ -201,8 +233,11 @@ def test_scores_are_added_to_all_columns(docs, rows):
 
 def test_labelled_sample_is_bounded(spark, docs):
     labels = spark.createDataFrame([(0, 1), (0, 1), (1, 0), (2, 1), (3, None), (None, 1), (6, 1), (99, 0)], "doc_id bigint, good int")
-    sample, share = training.labelled_sample(docs, labels, "good", rows=2, size=10_000)
-    assert set(sample["doc_id"]) <= {0, 1, 2} and len(sample) <= 3 and share == pytest.approx(3 / 5)
+    sample, share = training.labelled_sample(docs, labels, "good", rows=2)
+    assert set(sample["doc_id"]) <= {0, 1, 2, 6} and len(sample) == 3 and share == pytest.approx(3 / 5)
+    every, _ = training.labelled_sample(docs, labels, "good")
+    assert set(every["doc_id"]) == {0, 1, 2, 6}  # the very long text as well
+    assert len(training.labelled_sample(docs, labels, "good", size=1)[0]) == 2  # one of each class fills the space
 
 
 def test_usual_text_is_likelier(spark):
