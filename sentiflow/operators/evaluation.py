@@ -145,7 +145,7 @@ def roc_auc(scored: DataFrame, group: list[str] = LOG_GROUP, score: str = "score
     return _auc(per_score.withColumn("_neg_below", _sum_before("_neg", group, score)), group)
 
 
-def _with_slice(rows: DataFrame, group: list[str], score: str, power: int) -> DataFrame:
+def with_slice(rows: DataFrame, group: list[str], score: str, power: int) -> DataFrame:
     """Add ``_slice``: which of ``2 ** power`` parts of its group, about equal in rows, a score lies in.
 
     Equal scores share a slice, and slices are in the order of the scores.
@@ -167,7 +167,7 @@ def large_roc_auc(scored: DataFrame, group: list[str], score: str = "score", lab
     The distinct scores of a group are cut into ``2 ** power`` slices.  Each is
     ranked by itself, and the negatives of the slices below are added.
     """
-    sliced = _with_slice(_per_score(scored, group, score, label, positive, negative), group, score, power)
+    sliced = with_slice(_per_score(scored, group, score, label, positive, negative), group, score, power)
     totals = sliced.groupBy(*group, "_slice").agg(F.sum("_neg").alias("_all"))
     lower = totals.select(*group, "_slice", _sum_before("_all", group, "_slice").alias("_lower"))
     ranked = sliced.withColumn("_within", _sum_before("_neg", [*group, "_slice"], score)).join(lower, [*group, "_slice"])
@@ -183,7 +183,7 @@ def binned_roc_auc(scored: DataFrame, group: list[str], score: str = "score", la
     Counts are exact.
     """
     rows = scored.where(F.col(label).isin(positive, negative) & F.col(score).isNotNull()).select(*group, score, label)
-    per_bin = _per_score(_with_slice(rows, group, score, power), group, "_slice", label, positive, negative)
+    per_bin = _per_score(with_slice(rows, group, score, power), group, "_slice", label, positive, negative)
     return _auc(per_bin.withColumn("_neg_below", _sum_before("_neg", group, "_slice")), group)
 
 
