@@ -3,6 +3,8 @@
 import re
 from collections import defaultdict
 
+import pytest
+
 from sentiflow.llm import exact_dedup
 
 SCHEMA = "doc_id bigint, text string, size int, digest string"
@@ -12,7 +14,9 @@ def bare(text):
     return re.sub(r"[\x20\x09-\x0D]", "", text or "")
 
 
-def test_copy_groups(spark):
+@pytest.mark.parametrize("slots", [1, 1 << 20])
+def test_copy_groups(spark, monkeypatch, slots):
+    monkeypatch.setattr(exact_dedup, "SLOTS", slots)
     long = "lorem ipsum " * 3000
     texts = ["a b", "ab", "a  b", "ab\n", "AB", None, "", " \t\r\n\x0b\f", "a b", "é", "é", "xy", "yx", long, long + " ", long[:-2] + "x ",
              "x" * 300 + "a", "x" * 300 + "b", "x " * 300 + "b", "alone", "\U0001f600 ", "\U0001f600"]
