@@ -131,9 +131,11 @@ def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     first = F.min(F.struct(F.col("key").isNull().alias("nameless"), "key", "fingerprint")).alias("first")
     kept = groups.groupBy("root").agg(first).select("first.key", "first.fingerprint", F.lit(True).alias("kept"))
     unclear = groups.groupBy("key").agg(F.count("*").alias("n")).where("n > 1 or key is null").select("key", F.lit(True).alias("unclear"))
-    known = kept.join(unclear, kept.key.eqNullSafe(unclear.key), "left_anti")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    if unclear.isEmpty():  # the usual case: no text is needed to tell rows apart
+        return rows.drop("text").join(kept, "key", "left_semi").select("row.*")
+    known = kept.join(unclear, kept.key.eqNullSafe(unclear.key), "left_anti")
     prints = F.pandas_udf(lambda texts: texts.map(lambda t: np.uint64(fingerprint(t and t.encode(), shingle)).view(np.int64)), "bigint")
     told = rows.join(unclear, rows.key.eqNullSafe(unclear.key), "left_semi").withColumn("fingerprint", prints("text"))
     told = told.join(kept, told.key.eqNullSafe(kept.key) & (told.fingerprint == kept.fingerprint), "left_semi").dropDuplicates(["key", "fingerprint"])
-    return rows.join(known, "key", "left_semi").select("row.*").union(told.select("row.*"))
+    return rows.drop("text").join(known, "key", "left_semi").select("row.*").union(told.select("row.*"))
