@@ -5,6 +5,8 @@ Each distinct word is encoded once per batch of texts.  A short word is a row
 in two contiguous arrays, its parts and the ranks of adjacent parts: the lowest
 rank is found by a scan, the boundary there is deleted, and the two ranks beside
 it are looked up again.  All words of a batch take these steps together.
+Only words with characters newer than this Python's Unicode tables, whose class
+and lower case it cannot know, are left to the ``tokenizers`` library.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sentiflow.llm.words import text_chunks
 
@@ -36,6 +39,14 @@ def byte_alphabet() -> list[str]:
     return [chr(b if b in shown else next(free)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def _unassigned() -> regex.Pattern:
+    """Matches a character that this Python's Unicode tables do not assign."""
+    gap = [unicodedata.category(chr(c)) == "Cn" for c in range(0x110000)]
+    edges = np.flatnonzero(np.diff(gap, prepend=False, append=False)).tolist()
+    return regex.compile("[" + "".join(f"\\U{low:08X}-\\U{high - 1:08X}" for low, high in zip(edges[::2], edges[1::2])) + "]")
+
+
 class WordBpe:
     """A lower-casing tokenizer whose words end in a suffix, read from a ``tokenizers`` JSON text."""
 
@@ -46,6 +57,9 @@ class WordBpe:
         self.pattern = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.added = added
+        self.library = Tokenizer.from_str(tokenizer)
+        self.library.no_padding()
+        self.library.no_truncation()
         names = {i: t for t, i in [*vocab.items(), *added.items()]}
         self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
         letters = byte_alphabet()
@@ -141,13 +155,17 @@ class WordBpe:
         ends = np.cumsum([len(u) for u in units])
         coded = pa.array([u for own in units for u in own], pa.large_string()).dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        words = [[] if u[:1] == " " else self.pattern.findall(u) for u in distinct]
+        apart = {i: [self.added[u[1:]]] if u[:1] == " " else self.library.encode(u, add_special_tokens=False).ids
+                 for i, u in enumerate(distinct) if u[:1] == " " or not u.isascii() and _unassigned().search(u)}
+        words = [[] if i in apart else self.pattern.findall(u) for i, u in enumerate(distinct)]
         flat, size = self.encode_words([w.encode() for own in words for w in own])
         edges = np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])
         begins = np.concatenate([[0], np.cumsum(size)])[edges]
-        counts = np.diff(begins)
-        for i in [i for i, u in enumerate(distinct) if u[:1] == " "]:
-            flat, begins[i], counts[i] = np.append(flat, self.added[distinct[i][1:]]), len(flat), 1
+        counts, end = np.diff(begins), len(flat)
+        for i, own in apart.items():
+            begins[i], counts[i] = end, len(own)
+            end += len(own)
+        flat = np.append(flat, np.array([t for own in apart.values() for t in own], np.int64))
         index = coded.indices.to_numpy()
         n = counts[index]
         total = np.concatenate([[0], np.cumsum(n)])

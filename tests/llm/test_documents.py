@@ -180,6 +180,15 @@ def test_long_white_space_and_given_shares(spark, tokenizers_folder):
     assert pieces[(pieces.sequence_id == 0) & (pieces.doc_id == 0)]["length"].sum() == pytest.approx(512, abs=128)
 
 
+def test_characters_of_every_unicode_version(tokenizers_folder):
+    from tokenizers import Tokenizer
+    file = f"{tokenizers_folder}/word_bpe_49k.json"
+    texts = [f"a{chr(c)}B {chr(c)}" for c in range(0x20000) if not 0xD800 <= c < 0xE000] + ["e\u1c89\u0301 \ua7da's x\u0558" * 3]
+    ids, begins = bpe.WordBpe(open(file, encoding="utf-8").read()).encode(texts)
+    wanted = Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)
+    assert [t for t, w, a, e in zip(texts, wanted, begins, begins[1:]) if w.ids != ids[a:e].tolist()] == []
+
+
 def test_word_bpe(docs, rows, tokenizers_folder):
     from tokenizers import Tokenizer
     file = f"{tokenizers_folder}/word_bpe_49k.json"
