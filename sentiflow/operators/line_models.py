@@ -1,153 +1,195 @@
-"""Models fitted and measured on the posts of one stream line.
+"""Models of the posts of each stream line, fitted for all lines at once.
 
-A line holds at most a few hundred posts, too few for a distributed fit and
-too many lines for one Spark ML fit each.  Spark groups the posts by line and
-these functions fit all models of a line inside its task, from the same
-features.
+A line holds few posts and there are many lines, so no line gets Spark jobs of
+its own.  Naive Bayes and k-means are aggregations grouped by line.  For the
+linear models every line's buckets become features of one wide problem, which
+Spark ML solves.  Lines share no feature, so the best weights of the whole are
+the best ones of every line.  No step needs all posts of a line in one task.
+
+Posts are ``(line_id, row_no, label, holdout, text)``; ``row_no`` names a post
+among those of all lines.
+Terms are ``(line_id, row_no, label, holdout, feature, value)``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from sentiflow.functions.hashing import FEATURE_WIDTH
-from sentiflow.operators.features import MIN_DOC_FREQ
+from sentiflow.operators import evaluation as EV
+from sentiflow.operators import features as FE
+from sentiflow.operators import kmeans as KM
+from sentiflow.session import checkpoint_root
 
 POSITIVE, NEGATIVE = 4, 0
+CLASSIFIERS = ("logistic_regression", "naive_bayes", "linear_svm")
 RESULT_SCHEMA = ("line_id bigint, model string, n_train bigint, n_valid bigint, metric_name string, "
                  "metric double, status string")
+_POST = ["line_id", "row_no", "label", "holdout"]
+POSTS_PER_TASK = 10_000
+_CONSTANT = -1  # the feature that every post has, for the intercept
 
 
-def weighted_terms(features: pd.Series, counts: pd.Series, held: np.ndarray) -> np.ndarray:
-    """Posts x buckets: counts times inverse document frequency, both learned on the posts not held out."""
-    sizes = features.map(len).to_numpy()
-    ids, column = np.unique(np.concatenate([*features, np.zeros(0, int)]), return_inverse=True)
-    x = np.zeros((len(sizes), len(ids)))
-    x[np.repeat(np.arange(len(sizes)), sizes), column] = np.concatenate([*counts, np.zeros(0)])
-    freq = (x[~held] > 0).sum(axis=0)
-    weight = np.where(freq >= MIN_DOC_FREQ, np.log(((~held).sum() + 1) / (freq + 1)), 0.0)
-    return (x * weight)[:, weight > 0]
+def line_sizes(posts: DataFrame) -> DataFrame:
+    """Per line, posts to learn from and held out: all, positive and negative ones."""
+    held, label = F.col("holdout"), F.col("label")
+    return posts.groupBy("line_id").agg(*(
+        F.count_if(part & chosen).alias(f"n_{name}{kind}")
+        for name, part in (("train", ~held), ("valid", held))
+        for kind, chosen in (("", F.lit(True)), ("_pos", label == POSITIVE), ("_neg", label == NEGATIVE))))
 
 
-def roc_area(scores: np.ndarray, positive: np.ndarray) -> float:
-    """Share of (positive, negative) pairs in the right order, ties one half."""
-    negatives = np.sort(scores[~positive])
-    below = [np.searchsorted(negatives, scores[positive], side) for side in ("left", "right")]
-    return float(np.mean(below) / len(negatives))
+def weighted_terms(posts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Term counts times inverse document frequency, which each line learns from its posts not held out."""
+    counts = FE.murmur_term_counts(posts, _POST, "text")
+    weight = F.log((F.col("n_train") + 1) / (F.col("df") + 1))
+    weights = (counts.where(~F.col("holdout")).groupBy("line_id", "feature").agg(F.count(F.lit(1)).alias("df"))
+               .where(F.col("df") >= FE.MIN_DOC_FREQ).join(sizes, "line_id")
+               .select("line_id", "feature", weight.alias("weight")).where("weight > 0"))
+    return counts.join(weights, ["line_id", "feature"]).select(*_POST, "feature", (F.col("count") * F.col("weight")).alias("value"))
 
 
-def logistic(x: np.ndarray, y: np.ndarray, iterations: int = 100, tolerance: float = 1e-6) -> Callable:
-    """Logistic regression with an intercept and no penalty, by Newton's method with step halving.
+def _learned(value: Column, label: int | None = None) -> Column:
+    """The sum over posts not held out, of one label if given."""
+    chosen = ~F.col("holdout") if label is None else ~F.col("holdout") & (F.col("label") == label)
+    return F.sum(F.when(chosen, value).otherwise(0.0))
 
-    Classes that can be separated have no best weights; those are kept at
-    which every post is on its side beyond doubt.
-    """
-    def with_ones(m: np.ndarray) -> np.ndarray:
-        return np.column_stack([m, np.ones(len(m))])
 
-    def loss(w: np.ndarray) -> float:
-        return float(np.logaddexp(0, -(2 * y - 1) * (a @ w)).sum())
+def naive_bayes_scores(posts: DataFrame, terms: DataFrame, sizes: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
+    """Log-odds of each held-out post: multinomial naive Bayes with smoothing 1 over ``width`` buckets."""
+    mass = terms.groupBy("line_id", "feature").agg(_learned(F.col("value"), POSITIVE).alias("pos"), _learned(F.col("value"), NEGATIVE).alias("neg"))
+    total = mass.groupBy("line_id").agg(F.sum("pos").alias("all_pos"), F.sum("neg").alias("all_neg"))
+    step = F.log((F.col("pos") + 1) / (F.col("all_pos") + width)) - F.log((F.col("neg") + 1) / (F.col("all_neg") + width))
+    steps = mass.join(total, "line_id").select("line_id", "feature", step.alias("step"))
+    sums = (terms.where("holdout").join(steps, ["line_id", "feature"])
+            .groupBy("line_id", "row_no").agg(F.sum(F.col("value") * F.col("step")).alias("sum")))
+    prior = F.log((F.col("n_train_pos") + 1) / (F.col("n_train_neg") + 1))
+    return (posts.where("holdout").join(sizes, "line_id").join(sums, ["line_id", "row_no"], "left")
+            .select("line_id", "row_no", "label", F.lit("naive_bayes").alias("model"), (prior + F.coalesce("sum", F.lit(0.0))).alias("score")))
+
 
-    a, w = with_ones(x), np.zeros(x.shape[1] + 1)
-    for _ in range(iterations):
-        p = 1 / (1 + np.exp(-np.clip(a @ w, -50, 50)))
-        slack = p * (1 - p)
-        step = np.linalg.lstsq((a * slack[:, None]).T @ a, a.T @ (p - y), rcond=1e-10)[0]
-        while loss(w - step) > loss(w) and np.abs(step).max() > tolerance:
-            step = step / 2
-        w = w - step
-        if np.abs(step).max() <= tolerance * (1 + np.abs(w).max()) or slack.max() < 1e-4:
-            break
-    return lambda m: with_ones(m) @ w
+_sparse = F.udf(lambda size, entries: SparseVector(size, [e.slot for e in entries], [e.x for e in entries]), VectorUDT())
 
 
-def naive_bayes(x: np.ndarray, y: np.ndarray, width: int = FEATURE_WIDTH) -> Callable:
-    """Log-odds of multinomial naive Bayes with smoothing 1 over ``width`` buckets."""
-    mass = np.array([x[y == c].sum(axis=0) for c in (0, 1)])
-    log_prob = np.log((mass + 1) / (mass.sum(axis=1, keepdims=True) + width))
-    prior = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
-    return lambda m: m @ (log_prob[1] - log_prob[0]) + prior
+def linear_scores(posts: DataFrame, terms: DataFrame, penalty: float = 0.1, logistic_steps: int = 100, svm_steps: int = 10,
+                  most_features: int = 1 << 20) -> DataFrame:
+    """Scores of each held-out post by logistic regression without a penalty and by a linear SVM.
+
+    Features are scaled to unit variance within their line.  Each line has the
+    same weight, whatever its posts.  Lines are spread over as many problems as
+    it takes for each to have about ``most_features`` features, so that the
+    weights of one fit in memory.  Every line must have posts of both classes to
+    learn from.
+    """
+    ones = posts.select(*_POST, F.lit(_CONSTANT).alias("feature"), F.lit(100.0).alias("value"))  # so large that the penalty hardly sees its weight
+    entries = terms.unionByName(ones)
+    n = posts.where(~F.col("holdout")).groupBy("line_id").agg(F.count(F.lit(1)).alias("n"))
+    moments = entries.groupBy("line_id", "feature").agg(_learned(F.col("value")).alias("s"), _learned(F.col("value") * F.col("value")).alias("q"))
+    variance = (F.col("q") - F.col("s") * F.col("s") / F.col("n")) / F.greatest(F.col("n") - 1, F.lit(1))
+    scale = F.when(F.col("feature") == _CONSTANT, F.lit(1.0)).when(variance > 1e-12, 1 / F.sqrt(variance))
+    used = moments.join(n, "line_id").select("line_id", "feature", "n", scale.alias("scale")).where("scale is not null").persist()
+    problems = used.count() // most_features + 1
+    own = Window.partitionBy("problem")
+    slots = used.withColumn("problem", F.pmod(F.xxhash64("line_id"), F.lit(problems))).select(
+        "*", (F.row_number().over(own.orderBy("line_id", "feature")) - 1).alias("slot"), F.count(F.lit(1)).over(own).cast("int").alias("size"))
+    vectors = (entries.join(slots, ["line_id", "feature"]).groupBy(*_POST, "problem", "size", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("slot", (F.col("value") * F.col("scale")).alias("x")))).alias("entries"))
+               .select(*_POST, "problem", (1 / F.col("n")).alias("weight"), (F.col("label") == POSITIVE).cast("double").alias("target"),
+                       _sparse("size", "entries").alias("vector"))).persist()
+    columns = {"featuresCol": "vector", "labelCol": "target", "weightCol": "weight", "standardization": False}
+    scored = []
+    for problem in range(problems):
+        data = vectors.where(F.col("problem") == problem)
+        train = data.where(~F.col("holdout"))
+        lines, rows = train.select(F.countDistinct("line_id"), F.count(F.lit(1))).first()
+        if lines:
+            train = train.coalesce(rows // POSTS_PER_TASK + 1)  # a step over few posts is mostly the start of its tasks
+            alone = lines == 1  # the constant is then the same in all rows, which the learners ignore
+            # The loss is a mean over lines; so is the penalty of a line's weights.
+            for name, learner in (("logistic_regression", LogisticRegression(maxIter=logistic_steps, fitIntercept=alone, **columns)),
+                                  ("linear_svm", LinearSVC(maxIter=svm_steps, regParam=penalty / lines, fitIntercept=alone, **columns))):
+                scored.append(learner.fit(train).transform(data.where("holdout")).select(
+                    "line_id", "row_no", "label", F.lit(name).alias("model"), vector_to_array("rawPrediction")[1].alias("score")))
+    used.unpersist()
+    nothing = posts.select("line_id", "row_no", "label", F.lit("").alias("model"), F.lit(0.0).alias("score")).limit(0)
+    return reduce(DataFrame.unionByName, scored, nothing)
+
+
+def _nearest(rows: DataFrame, terms: DataFrame, centres: DataFrame, clusters: int = 2) -> DataFrame:
+    """Add ``cluster`` and ``distance``, squared, of the nearest centre of its line to every row; ties to cluster 0.
+
+    A centre without entries lies at the origin.
+    """
+    norms = centres.groupBy("line_id", "cluster").agg(F.sum(F.col("centre") * F.col("centre")).alias("norm"))
+    dots = (terms.join(centres, ["line_id", "feature"]).groupBy("line_id", "row_no", "cluster")
+            .agg(F.sum(F.col("value") * F.col("centre")).alias("dot")))
+    far = F.greatest(F.col("square") - 2 * F.coalesce("dot", F.lit(0.0)) + F.coalesce("norm", F.lit(0.0)), F.lit(0.0))
+    every = rows.withColumn("cluster", F.explode(F.array(*map(F.lit, range(clusters)))))
+    best = F.min(F.struct(far.alias("distance"), "cluster"))
+    return (every.join(norms, ["line_id", "cluster"], "left").join(dots, ["line_id", "row_no", "cluster"], "left")
+            .groupBy(*rows.columns).agg(best.alias("best")).select(*rows.columns, "best.cluster", "best.distance"))
 
 
-def linear_svm(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, passes: int = 10) -> Callable:
-    """Linear SVM on features of unit variance, by dual coordinate ascent.
+def two_clusters(posts: DataFrame, terms: DataFrame, rounds: int = 20) -> DataFrame:
+    """Each held-out post's cluster, ``(line_id, row_no, cluster)``, by k-means on the others of its line.
 
-    The intercept is the weight of a constant feature.
+    The first centres are a line's first post and the one farthest from it.
     """
-    spread = x.std(axis=0)
-    scale = np.where(spread > 0, 1 / np.where(spread > 0, spread, 1), 0.0)
-
-    def scaled(m: np.ndarray) -> np.ndarray:
-        return np.column_stack([m * scale, np.ones(len(m))])
-
-    a, sign, bound = scaled(x), 2 * y - 1, 1 / (penalty * len(y))
-    w, dual, norms = np.zeros(a.shape[1]), np.zeros(len(y)), (a * a).sum(axis=1)
-    for _ in range(passes):
-        for i in range(len(y)):
-            new = np.clip(dual[i] + (1 - sign[i] * (a[i] @ w)) / norms[i], 0, bound)
-            w += (new - dual[i]) * sign[i] * a[i]
-            dual[i] = new
-    return lambda m: scaled(m) @ w
-
-
-def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    square = (x * x).sum(axis=1)[:, None] - 2 * x @ centres.T + (centres * centres).sum(axis=1)
-    return np.maximum(square, 0)
-
-
-def two_clusters(x: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Centres of k-means with two clusters, started from the first post and the one farthest from it."""
-    centres = x[[0, int(_distances(x, x[:1]).argmax())]]
-    for _ in range(rounds):
-        nearest = _distances(x, centres).argmin(axis=1)
-        new = np.array([x[nearest == c].mean(axis=0) if (nearest == c).any() else centres[c] for c in (0, 1)])
-        if np.array_equal(new, centres):
-            break
-        centres = new
-    return centres
-
-
-def silhouette(x: np.ndarray, cluster: np.ndarray) -> float:
-    """Mean silhouette of two clusters with squared Euclidean distance; a post alone in its cluster scores 0."""
-    member = np.array([cluster == c for c in (0, 1)]).T
-    n, sums, squares = member.sum(axis=0), member.T @ x, member.T @ (x * x).sum(axis=1)
-    total = np.maximum(n * (x * x).sum(axis=1)[:, None] - 2 * x @ sums.T + squares, 0)
-    own, other = total[member], total[~member]
-    a, b = own / np.maximum(n[cluster] - 1, 1), other / n[1 - cluster]
-    top = np.maximum(a, b)
-    return float(np.where((n[cluster] > 1) & (top > 0), (b - a) / np.where(top > 0, top, 1), 0.0).mean())
-
-
-def evaluate_line(posts: pd.DataFrame) -> pd.DataFrame:
-    """Fit four models on the posts of a line that are not held out and measure them on the rest.
-
-    ``posts`` has ``line_id``, ``label``, ``holdout``, ``features`` and
-    ``counts``.  Classifiers learn from and are measured on labels 0 and 4;
-    k-means uses every post.  A metric that is undefined is null, with a status.
+    checkpoint_root(posts.sparkSession)
+    squares = terms.groupBy("line_id", "row_no").agg(F.sum(F.col("value") * F.col("value")).alias("square"))
+    rows = (posts.join(squares, ["line_id", "row_no"], "left")
+            .select("line_id", "row_no", "holdout", F.coalesce("square", F.lit(0.0)).alias("square")).persist())
+    train = rows.where(~F.col("holdout")).drop("holdout")
+
+    def at(seeds: DataFrame, cluster: int) -> DataFrame:
+        return terms.join(seeds, ["line_id", "row_no"]).select("line_id", F.lit(cluster).alias("cluster"), "feature", F.col("value").alias("centre"))
+
+    first = at(train.groupBy("line_id").agg(F.min("row_no").alias("row_no")), 0)
+    farthest = _nearest(train, terms, first, 1).groupBy("line_id").agg(F.max_by("row_no", F.struct("distance", "row_no")).alias("row_no"))
+    centres, moved, before = first.union(at(farthest, 1)).checkpoint(), True, train.withColumn("was", F.lit(-1))
+    while moved and rounds:
+        placed = _nearest(before, terms, centres).drop("distance").checkpoint()
+        moved, rounds = not placed.where("was != cluster").isEmpty(), rounds - 1
+        if moved:
+            members = placed.groupBy("line_id", "cluster").agg(F.count(F.lit(1)).alias("members"))
+            sums = (terms.join(placed.select("line_id", "row_no", "cluster"), ["line_id", "row_no"])
+                    .groupBy("line_id", "cluster", "feature").agg(F.sum("value").alias("sum")))
+            new = sums.join(members, ["line_id", "cluster"]).select("line_id", "cluster", "feature", (F.col("sum") / F.col("members")).alias("centre"))
+            emptied = centres.join(members, ["line_id", "cluster"], "left_anti").select(*new.columns)  # a centre that lost all posts stays
+            centres, before = new.union(emptied).checkpoint(), placed.drop("was").withColumnRenamed("cluster", "was")
+    return _nearest(rows.where("holdout"), terms, centres).select("line_id", "row_no", "cluster")
+
+
+def evaluate_lines(posts: DataFrame) -> DataFrame:
+    """Fit four models on the posts of each line that are not held out, and measure them on the rest.
+
+    Classifiers learn from and are measured on labels 0 and 4; k-means uses
+    every post.  Returns one row per line and model.  A metric that is undefined
+    is null, with a status.
     """
-    held, label = posts["holdout"].to_numpy(bool), posts["label"].to_numpy()
-    x = weighted_terms(posts["features"], posts["counts"], held)
-    binary, positive = np.isin(label, (NEGATIVE, POSITIVE)), label == POSITIVE
-    train, valid = binary & ~held, binary & held
-    results = []
-    for name, fit in (("logistic_regression", logistic), ("naive_bayes", naive_bayes), ("linear_svm", linear_svm)):
-        area, status = None, "ok"
-        if not train.any() or not valid.any():
-            status = "no_rows"
-        elif len(set(positive[train])) < 2 or len(set(positive[valid])) < 2:
-            status = "one_class"
-        else:
-            area = roc_area(fit(x[train], positive[train].astype(float))(x[valid]), positive[valid])
-        results.append((name, "roc_auc", area, status))
-    value, status = None, "no_rows"
-    if held.any() and not held.all():
-        cluster = _distances(x[held], two_clusters(x[~held])).argmin(axis=1)
-        status = "ok" if len(set(cluster)) == 2 else "one_cluster"
-        value = silhouette(x[held], cluster) if status == "ok" else None
-    results.append(("kmeans", "silhouette", value, status))
-    out = pd.DataFrame(results, columns=["model", "metric_name", "metric", "status"])
-    return out.assign(line_id=posts["line_id"].iloc[0], n_train=int((~held).sum()), n_valid=int(held.sum()),
-                      metric=out["metric"].astype(float))[[c.split()[0] for c in RESULT_SCHEMA.split(", ")]]
+    sizes = line_sizes(posts).persist()
+    terms = weighted_terms(posts, sizes).persist()
+    both = F.least(*(f"n_{part}_{kind}" for part in ("train", "valid") for kind in ("pos", "neg"))) > 0
+    defined = sizes.where(both)
+    binary = posts.where(F.col("label").isin(NEGATIVE, POSITIVE)).select(*_POST).join(defined.select("line_id"), "line_id", "left_semi").persist()
+    of_binary = terms.join(defined.select("line_id"), "line_id", "left_semi").where(F.col("label").isin(NEGATIVE, POSITIVE))
+    scores = naive_bayes_scores(binary, of_binary, defined).unionByName(linear_scores(binary, of_binary))
+    areas = EV.roc_auc(scores, ["line_id", "model"]).select("line_id", "model", F.col("roc_auc").alias("metric"))
+    grouped = posts.join(sizes.where("n_train > 0 and n_valid > 0").select("line_id"), "line_id", "left_semi")
+    shapes = KM.silhouette(terms.where("holdout").select("row_no", "feature", "value"), two_clusters(grouped, terms), ["line_id"], value="value")
+
+    counted = sizes.select("line_id", "n_train", "n_valid", both.alias("both"),
+                           ((F.col("n_train_pos") + F.col("n_train_neg") > 0) & (F.col("n_valid_pos") + F.col("n_valid_neg") > 0)).alias("some"))
+    status = F.when(F.col("both"), "ok").when(F.col("some"), "one_class").otherwise("no_rows")
+    classified = (counted.withColumn("model", F.explode(F.array(*map(F.lit, CLASSIFIERS)))).join(areas, ["line_id", "model"], "left")
+                  .select("line_id", "model", "n_train", "n_valid", F.lit("roc_auc").alias("metric_name"), "metric", status.alias("status")))
+    clustered = counted.join(shapes, "line_id", "left").select(
+        "line_id", F.lit("kmeans").alias("model"), "n_train", "n_valid", F.lit("silhouette").alias("metric_name"),
+        F.col("silhouette").alias("metric"), F.coalesce("status", F.lit("no_rows")).alias("status"))
+    return classified.union(clustered)
