@@ -173,8 +173,10 @@ def evaluate_lines(posts: DataFrame) -> DataFrame:
     every post.  Returns one row per line and model.  A metric that is undefined
     is null, with a status.
     """
-    sizes = line_sizes(posts).persist()
-    terms = weighted_terms(posts, sizes).persist()
+    checkpoint_root(posts.sparkSession)
+    posts = posts.checkpoint()
+    sizes = line_sizes(posts).checkpoint()
+    terms = weighted_terms(posts, sizes).checkpoint()
     both = F.least(*(f"n_{part}_{kind}" for part in ("train", "valid") for kind in ("pos", "neg"))) > 0
     defined = sizes.where(both)
     binary = posts.where(F.col("label").isin(NEGATIVE, POSITIVE)).select(*_POST).join(defined.select("line_id"), "line_id", "left_semi").persist()
