@@ -1,11 +1,11 @@
 """Linear models over long-form features: scoring and one gradient step per batch.
 
 Weights live in a table of at most ``width`` rows per model, so scoring
-broadcasts them and sums ``weight * count`` per row.  A gradient step is
-one distributed job that reads its own batch once.  Only the weight vector (model-sized) reaches the driver between
-steps; training rows never do.  Steps are sequential by definition (each
-batch starts from the previous weights), so the number of Spark jobs grows
-with the number of batches, not with their size.
+broadcasts them and sums ``weight * count`` per row.  Gradient steps are
+sequential by definition: each batch starts from the previous weights.  A task
+therefore takes the steps of many batches in a row, up to a bounded number of
+bytes, and only the weight vector (model-sized) reaches the driver between
+tasks; training rows never do.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions.hashing import FEATURE_WIDTH, md5_buckets
 from sentiflow.operators.features import bucket_counts, model_tokens
-from sentiflow.operators.sparse_blocks import Block, build_blocks, sum_over
+from sentiflow.operators.sparse_blocks import Block, build_blocks, step_by_group
 from sentiflow.session import work_dir
 
 ALPHA = 0.0005
@@ -70,28 +70,26 @@ def sgd_steps(blocks: DataFrame, batch_ids: list[int], loss: str = "log", alpha:
     ``r = sigmoid(w.x + b) - y``; hinge loss uses ``r = -s`` when
     ``s (w.x + b) < 1`` (``s`` = +1/-1), else 0.  Then
     ``w -= eta (mean(r x) + alpha w)`` and ``b -= eta mean(r)``, means over all
-    rows of the batch.  ``blocks`` come from ``batch_blocks``: a step reads the
-    files of its own batch, once.
+    rows of the batch.  ``blocks`` come from ``batch_blocks``: the files of
+    each batch are read once.
     """
-    weights = np.zeros((width + 1, 1))  # the intercept comes last
-    for t, batch in enumerate(batch_ids, start=1):
-        shared = blocks.sparkSession.sparkContext.broadcast(weights)
-
-        def add(block: Block, table: np.ndarray) -> None:
-            margin, y = block.margins(shared.value), block.labels[:, None]
-            if loss == "log":
-                residual = 1 / (1 + np.exp(-np.clip(margin, -700, 700))) - y
-            else:
-                side = 2 * y - 1
-                residual = np.where(side * margin < 1, -side, 0.0)
-            block.add_products(residual, table[:-1])
-            table[-1] += len(y)
-
-        sums = sum_over(blocks.where(F.col("group") == batch), (width + 2, 1), add)
-        shared.unpersist()
-        if sums[-1, 0]:
-            pull = np.append(np.full(width, alpha), 0.0)[:, None] * weights
-            weights = weights - (eta0 / math.sqrt(t) if decay else eta0) * (sums[:-1] / sums[-1, 0] + pull)
+    def add(block: Block, table: np.ndarray, weights: np.ndarray) -> None:
+        margin, y = block.margins(weights), block.labels[:, None]
+        if loss == "log":
+            residual = 1 / (1 + np.exp(-np.clip(margin, -700, 700))) - y
+        else:
+            side = 2 * y - 1
+            residual = np.where(side * margin < 1, -side, 0.0)
+        block.add_products(residual, table[:-1])
+        table[-1] += len(y)
+
+    def step(weights: np.ndarray, sums: np.ndarray, t: int) -> np.ndarray:
+        pull = alpha * weights
+        pull[-1] = 0.0
+        return weights - (eta0 / math.sqrt(t) if decay else eta0) * (sums[:-1] / sums[-1, 0] + pull)
+
+    start = np.zeros((width + 1, 1))  # the intercept comes last
+    weights = step_by_group(blocks, batch_ids, start, (width + 2, 1), add, step)
     return weights[:-1, 0], float(weights[-1, 0])
 
 
