@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.functions.hashing import FEATURE_WIDTH
-from sentiflow.operators.sparse_blocks import Block, sum_over
+from sentiflow.operators.sparse_blocks import Block, step_by_group, sum_over
 
 
 def distances(counts: DataFrame, rows: DataFrame, centres: DataFrame, id_col: str = "row_no",
@@ -102,21 +102,30 @@ def minibatch_update(centres: np.ndarray, counts_n: np.ndarray, sums: np.ndarray
     return new, counts_n + sizes
 
 
-def assign_and_sum(blocks: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per centre, the sum and the number of the rows nearest to it, in one pass; ties go to the first centre."""
+def _add_nearest(block: Block, table: np.ndarray, centres: np.ndarray) -> None:
+    """Add each row, and 1 in the last row of the table, to the column of its nearest centre; ties go to the first."""
     weights = np.vstack([centres.T, np.zeros(len(centres))])
-    lengths = (centres**2).sum(1)
-    shared = blocks.sparkSession.sparkContext.broadcast((weights, lengths))
+    nearest = ((centres**2).sum(1) - 2 * block.margins(weights)).argmin(1)
+    block.add_products(np.eye(len(centres))[nearest], table)
 
-    def add(block: Block, table: np.ndarray) -> None:
-        own, norms = shared.value
-        nearest = (norms - 2 * block.margins(own)).argmin(1)
-        block.add_products(np.eye(len(norms))[nearest], table)
 
-    sums = sum_over(blocks, weights.shape, add)
+def assign_and_sum(blocks: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per centre, the sum and the number of the rows nearest to it, in one pass; ties go to the first centre."""
+    shared = blocks.sparkSession.sparkContext.broadcast(centres)
+    sums = sum_over(blocks, (centres.shape[1] + 1, len(centres)), lambda block, table: _add_nearest(block, table, shared.value))
     return sums[:-1].T, sums[-1]
 
 
+def minibatch_steps(blocks: DataFrame, batch_ids: list[int], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One ``minibatch_update`` per batch, in the given order; returns the centres and the rows that each has averaged."""
+    def step(state: np.ndarray, sums: np.ndarray, _: int) -> np.ndarray:
+        return np.column_stack(minibatch_update(state[:, :-1], state[:, -1], sums[:-1].T, sums[-1]))
+
+    start = np.column_stack([centres, np.zeros(len(centres))])
+    state = step_by_group(blocks, batch_ids, start, start.T.shape, lambda block, table, now: _add_nearest(block, table, now[:, :-1]), step)
+    return state[:, :-1], state[:, -1]
+
+
 def dense_centres(centres: DataFrame, k: int, width: int = FEATURE_WIDTH) -> np.ndarray:
     """Centres as a ``k x width`` array (model-sized)."""
     out = np.zeros((k, width))

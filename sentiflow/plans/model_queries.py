@@ -183,11 +183,7 @@ def minibatch_kmeans_centres(spark: SparkSession, sf_dir: str, k: int = 2) -> Da
     blocks, batch_ids = _batched_training(spark, sf_dir)
     start = KM.centres_from_terms(MS.latest_terms(tables.saved_models(spark, sf_dir),
                                                   tables.model_terms(spark, sf_dir), "kmeans"))
-    centres = KM.dense_centres(start, k)
-    n = np.zeros(k)
-    for batch in batch_ids:
-        sums, sizes = KM.assign_and_sum(blocks.where(F.col("group") == batch), centres)
-        centres, n = KM.minibatch_update(centres, n, sums, sizes)
+    centres, n = KM.minibatch_steps(blocks, batch_ids, KM.dense_centres(start, k))
     out = []
     for c in range(k):
         nz = np.nonzero(centres[c])[0]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sentiflow.operators import kmeans as KM
 from sentiflow.operators import linear as LN
 from sentiflow.operators import naive_bayes as NB
+from sentiflow.operators import sparse_blocks
 
 
 def test_bernoulli_counts_merge_over_batches(spark):
@@ -127,3 +128,27 @@ def test_multinomial_matches_brute_force(spark):
     odds = {r.row_no: r.log_odds for r in NB.multinomial_scores(counts, model, ["row_no"]).collect()}
     assert odds == pytest.approx({i: prior[4] - prior[0] + sum(n * idf[f] * (log_prob[4][f] - log_prob[0][f])
                                                                for f, n in bag.items()) for i, _, bag in posts})
+
+
+def test_steps_over_many_batches_share_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(3)  # made-up posts: up to 12 batches, some of them missing
+    posts = [(int(b), float(rng.integers(2)), np.flatnonzero(rng.random(6) < 0.4).tolist()) for b in np.sort(rng.integers(0, 12, 200)) if b % 5]
+    data = spark.createDataFrame([(b, y, f, [1 + i % 2 for i in f]) for b, y, f in posts], "batch_id bigint, label double, indices array<int>, values array<bigint>")
+    blocks, ids = LN.batch_blocks(data), sorted({p[0] for p in posts})
+    x, y, of = np.array([[(1 + i % 2) * (i in f) for i in range(6)] for *_, f in posts]), np.array([p[1] for p in posts]), np.array([p[0] for p in posts])
+    w, b, centres, n = np.zeros(6), 0.0, np.array([[1.0] * 6, [0.0] * 6]), np.zeros(2)
+    start = centres.copy()
+    for t, batch in enumerate(ids, start=1):
+        own, side = x[of == batch], 2 * y[of == batch] - 1
+        r = np.where(side * (own @ w + b) < 1, -side, 0.0)
+        w, b = w - (r @ own / len(r) + LN.ALPHA * w) / t**0.5, b - r.mean() / t**0.5
+        near = ((own[:, None] - centres)**2).sum(2).argmin(1)
+        centres, n = KM.minibatch_update(centres, n, np.eye(2)[near].T @ own, np.bincount(near, minlength=2))
+    for limit in (1 << 27, 5000, 1):  # one run, several, and every batch summed by many tasks
+        monkeypatch.setattr(sparse_blocks, "RUN_BYTES", limit)
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        got = LN.sgd_steps(blocks, ids, loss="hinge", width=6)
+        assert limit != 1 << 27 or len(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before < 10
+        assert got[0] == pytest.approx(w) and got[1] == pytest.approx(b)
+        moved, sizes = KM.minibatch_steps(blocks, ids, start)
+        assert moved == pytest.approx(centres) and sizes.tolist() == n.tolist()
