@@ -74,10 +74,13 @@ def fit_classifiers(rows: DataFrame, counts: DataFrame, batches: list[int]) -> d
     spark = rows.sparkSession
     buckets = F.transform(md5_buckets(FE.model_tokens("tweet"), FEATURE_WIDTH), lambda b: b.cast("string"))
     vectors = CountVectorizerModel.from_vocabulary([str(i) for i in range(FEATURE_WIDTH)], "buckets", "features")
-    data = vectors.transform(rows.select((F.col("label") == 4).cast("double").alias("label"), buckets.alias("buckets")))
+    data = vectors.transform(rows.select("batch_id", (F.col("label") == 4).cast("double").alias("label"), buckets.alias("buckets")))
+    data = data.select("batch_id", "label", "features").persist()  # both learners read the same counts
     fitted = LogisticRegression(maxIter=100, regParam=0.0).fit(data.select("label", "features"))
-    vectors = FE.md5_term_vectors(rows.withColumn("label", (F.col("label") == 4).cast("double")), ["batch_id", "label"], "tweet")
-    weights, bias = LN.sgd_steps(LN.batch_blocks(vectors), batches)
+    vector = F.unwrap_udt("features")
+    blocks = LN.batch_blocks(data.select("batch_id", "label", vector["indices"].alias("indices"), vector["values"].alias("values")))
+    data.unpersist()
+    weights, bias = LN.sgd_steps(blocks, batches)
     return {"logistic": (_terms(spark, fitted.coefficients.toArray()), float(fitted.intercept)),
             "naive_bayes": (NB.bernoulli_counts(counts, rows), None),
             "sgd": (_terms(spark, weights), float(bias))}
