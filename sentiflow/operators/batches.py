@@ -84,11 +84,12 @@ def rank_within(df: DataFrame, group: str, order: list[str], rank_col: str = "ra
     """0-based position of each row within its group, without one task per group.
 
     Numbers the whole table by ``(group, order)`` and subtracts each group's
-    first number, so a group holding half the table is still spread out.
+    first number, so a group holding half the table is still spread out.  There
+    must be few groups, such as classes: their first numbers are broadcast.
     """
     numbered = number_rows(df, [group, *order], "_global")
     starts = numbered.groupBy(group).agg(F.min("_global").alias("_start"))
-    return (numbered.join(starts, group)
+    return (numbered.join(F.broadcast(starts), group)
             .withColumn(rank_col, F.col("_global") - F.col("_start"))
             .drop("_global", "_start"))
 

@@ -32,9 +32,9 @@ CLASSES = (0, 4)
 COUNT_FEATURE = -1
 
 
-def _small(df: DataFrame, group: list[str]) -> DataFrame:
-    """Model tables without a group are bounded by classes x width, so they are broadcast."""
-    return df if group else F.broadcast(df)
+def _small(df: DataFrame, group: list[str], few: bool = False) -> DataFrame:
+    """Model tables of one or a few groups are bounded by groups x classes x width, so they are broadcast."""
+    return df if group and not few else F.broadcast(df)
 
 
 def bernoulli_counts(present: DataFrame, rows: DataFrame, label: str = "label",
@@ -63,13 +63,14 @@ def merge_state(*states: DataFrame, group: list[str] | None = None) -> DataFrame
 
 
 def bernoulli_tables(state: DataFrame, classes=CLASSES, width: int = FEATURE_WIDTH,
-                     group: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                     group: list[str] | None = None, few: bool = False) -> tuple[DataFrame, DataFrame]:
     """Per-class constants and per-bucket deltas of the Bernoulli log joint.
 
     With ``p = (N + 1) / (n_c + 2)``: constants ``(slot, const,
     default_delta)`` where ``const = ln(n_c / n) + sum over all buckets of
     ln(1 - p)`` and ``default_delta = ln(p / (1 - p))`` for a bucket absent
-    from the state; deltas ``(slot, feature, delta)`` for buckets in it.
+    from the state; deltas ``(slot, feature, delta)`` for buckets in it.  With
+    ``few`` groups, such as folds, tables with a row per group are broadcast.
     """
     group = group or []
     totals = state.where((F.col("feature") == COUNT_FEATURE) & F.col("slot").isin(*classes)).select(
@@ -77,7 +78,7 @@ def bernoulli_tables(state: DataFrame, classes=CLASSES, width: int = FEATURE_WID
     # At most one row per class (and group), so this window is tiny.
     n_all = F.sum("n_c").over(Window.partitionBy(*group))
     buckets = (state.where(F.col("feature") != COUNT_FEATURE)
-               .join(_small(totals, group), [*group, "slot"])
+               .join(_small(totals, group, few), [*group, "slot"])
                .withColumn("p", (F.col("value") + 1) / (F.col("n_c") + 2)))
     seen = buckets.groupBy(*group, "slot").agg(F.sum(F.log1p(-F.col("p"))).alias("_sum_absent"),
                                                F.count(F.lit(1)).alias("_n_seen"))
@@ -94,20 +95,27 @@ def bernoulli_tables(state: DataFrame, classes=CLASSES, width: int = FEATURE_WID
 
 
 def bernoulli_joint(present: DataFrame, rows: DataFrame, state: DataFrame, id_col: str = "row_no",
-                    classes=CLASSES, width: int = FEATURE_WIDTH, group: list[str] | None = None) -> DataFrame:
-    """Log joint of each row under each class: ``(id, *group, slot, joint)``."""
+                    classes=CLASSES, width: int = FEATURE_WIDTH, group: list[str] | None = None, few: bool = False) -> DataFrame:
+    """Log joint of each row under each class: ``(id, *group, slot, joint)``.
+
+    A bucket of a row meets the numbers of all classes at once.  With ``few``
+    groups, such as folds, all their models are broadcast, so that no task gets
+    every row with a frequent bucket.
+    """
     group = group or []
-    constants, deltas = bernoulli_tables(state, classes, width, group)
-    slots = F.explode(F.array(*[F.lit(c) for c in classes])).alias("slot")
-    per_bucket = (present.select(id_col, *group, "feature", slots)
-                  .join(_small(deltas, group), [*group, "slot", "feature"], "left")
-                  .join(_small(constants.select(*group, "slot", "default_delta"), group), [*group, "slot"])
-                  .select(id_col, *group, "slot", F.coalesce("delta", "default_delta").alias("d")))
-    sums = per_bucket.groupBy(id_col, *group, "slot").agg(F.sum("d").alias("_sum"))
-    return (rows.select(id_col, *group, slots)
-            .join(_small(constants.select(*group, "slot", "const"), group), [*group, "slot"])
-            .join(sums, [id_col, *group, "slot"], "left")
-            .select(id_col, *group, "slot", (F.col("const") + F.coalesce("_sum", F.lit(0.0))).alias("joint")))
+    constants, deltas = bernoulli_tables(state, classes, width, group, few)
+
+    def by_class(column: str) -> list[Column]:
+        return [F.max(F.when(F.col("slot") == c, F.col(column))).alias(f"_{column}_{c}") for c in classes]
+
+    models = constants.groupBy(*group).agg(*by_class("const"), *by_class("default_delta"))  # one row per group
+    steps = deltas.groupBy(*group, "feature").agg(*by_class("delta"))
+    sums = (present.select(id_col, *group, "feature").join(_small(steps, group, few), [*group, "feature"], "left")
+            .join(F.broadcast(models), group or None)
+            .groupBy(id_col, *group).agg(*(F.sum(F.coalesce(f"_delta_{c}", f"_default_delta_{c}")).alias(f"_sum_{c}") for c in classes)))
+    joints = F.array(*(F.struct(F.lit(c).alias("slot"), (F.col(f"_const_{c}") + F.coalesce(f"_sum_{c}", F.lit(0.0))).alias("joint")) for c in classes))
+    return (rows.select(id_col, *group).join(F.broadcast(models), group or None).join(sums, [id_col, *group], "left")
+            .select(id_col, *group, F.inline(joints)).where(F.col("joint").isNotNull()))  # a class without rows has no joint
 
 
 def predict_two_class(joint: DataFrame, id_col: str = "row_no", group: list[str] | None = None,

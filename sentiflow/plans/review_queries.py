@@ -102,7 +102,8 @@ def contradicted_labels(folded: DataFrame) -> DataFrame:
               .select("fold", "slot", "feature", (F.col("all") - F.coalesce("value", F.lit(0.0))).alias("value")))
     known = others.where((F.col("feature") == NB.COUNT_FEATURE) & (F.col("value") > 0)).groupBy("fold").count().where("count = 2").select("fold")
     judged = rows.join(F.broadcast(known), "fold")
-    odds = NB.predict_two_class(NB.bernoulli_joint(present, judged, others.join(F.broadcast(known), "fold"), group=["fold"]), group=["fold"])
+    joint = NB.bernoulli_joint(present, judged, others.join(F.broadcast(known), "fold"), group=["fold"], few=True)
+    odds = NB.predict_two_class(joint, group=["fold"])
     scored = judged.join(odds.select("row_no", "log_odds"), "row_no").withColumn("liked", 1 / (1 + F.exp(-F.col("log_odds")))).checkpoint()
     usual = {r.label: r.p for r in scored.groupBy("label").agg(F.avg(F.when(F.col("label") == 4, F.col("liked")).otherwise(1 - F.col("liked"))).alias("p")).collect()}
     present.unpersist()

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -43,6 +44,24 @@ def test_bernoulli_joint_matches_brute_force(spark):
             assert got[(row, c)] == pytest.approx(want)
 
 
+def test_fold_models_meet_rows_without_a_shuffle_by_bucket(spark):
+    state = spark.createDataFrame([(f, c, b, float(v + f)) for f in (0, 1) for c, b, v in ((0, -1, 5), (4, -1, 6), (0, 1, 2), (4, 2, 3))],
+                                  "fold int, slot bigint, feature bigint, value double")
+    rows = spark.createDataFrame([(i, i % 2) for i in range(6)], "row_no bigint, fold int")
+    present = spark.createDataFrame([(i, i % 2, f) for i in range(5) for f in (1, 2 + i % 2)], "row_no bigint, fold int, feature bigint")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joint = NB.bernoulli_joint(present, rows, state, group=["fold"], few=True)
+        assert re.search(r"BroadcastHashJoin \[fold\S*, feature\S*\], .*LeftOuter", joint._jdf.queryExecution().toString())
+        got = {(r.row_no, r.slot): r.joint for r in joint.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for fold in (0, 1):
+        alone = NB.bernoulli_joint(*(t.where(F.col("fold") == fold).drop("fold") for t in (present, rows, state)))
+        assert {k: v for k, v in got.items() if k[0] % 2 == fold} == pytest.approx({(r.row_no, r.slot): r.joint for r in alone.collect()})
+
+
 POSTS = [(0, 1.0, [0], [1]), (0, 1.0, [0, 1], [1, 1]), (0, 0.0, [1], [1]), (0, 0.0, [1], [2]), (5, 1.0, [], [])]
 
 
