@@ -46,19 +46,24 @@ def misclassified_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_errors(predictions: DataFrame, posts: DataFrame) -> DataFrame:
     """Trace distinct logged predictions back to the words of their posts.
 
-    Predictions are counted per model and post before they meet the words, so
-    a post that was scored many times is joined once.  Words of all versions of
-    a post count; posts that are missing or have no text add to the model's own
-    error rate only.
+    Predictions are counted per post before they meet the texts, so a post that
+    was scored many times is joined once.  Texts are cut into words only after
+    that, where they lie by post.  Words of all versions of a post count; posts
+    that are missing or have no text add to the model's own error rate only.
     """
     logged = predictions.where(F.col("model").isin(*CLASSIFIERS) & F.col("label").isin(0, 4)).distinct()
-    per_post = logged.groupBy("model", "tweet_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") != F.col("label")).alias("errors"))
-    per_model = per_post.groupBy("model").agg((F.sum("errors") / F.sum("n")).alias("model_error_rate"))
-    words = posts.select("tweet_id", F.explode(F.array_distinct(FE.model_tokens("tweet"))).alias("word")).distinct()
-    counts = per_post.join(words, "tweet_id").groupBy("model", "word").agg(F.sum("n").alias("n"), F.sum("errors").alias("errors"))
-    return (counts.join(F.broadcast(per_model), "model")  # one row per classifier
-            .select("model", "word", "n", "errors", (F.col("errors") / F.col("n")).alias("error_rate"), "model_error_rate"))
+    wrong = F.col("prediction") != F.col("label")
+    numbers = {f"{kind}_{m}": F.count_if((F.col("model") == m) & chosen) for m in CLASSIFIERS for kind, chosen in (("n", F.lit(True)), ("errors", wrong))}
+    per_post = logged.groupBy("tweet_id").agg(*(count.alias(name) for name, count in numbers.items()))
+    totals = per_post.agg(*(F.sum(name).alias(f"all_{name}") for name in numbers))
+    words = (posts.where(F.col("tweet").isNotNull()).select("tweet_id", "tweet").join(per_post, "tweet_id")
+             .select("tweet_id", *numbers, F.explode(F.array_distinct(FE.model_tokens("tweet"))).alias("word"))
+             .groupBy("tweet_id", "word").agg(*(F.max(name).alias(name) for name in numbers)))
+    counts = words.groupBy("word").agg(*(F.sum(name).alias(name) for name in numbers)).join(F.broadcast(totals))  # one row of totals
+    models = F.array(*(F.struct(F.lit(m).alias("model"), F.col(f"n_{m}").alias("n"), F.col(f"errors_{m}").alias("errors"),
+                                F.try_divide(f"all_errors_{m}", f"all_n_{m}").alias("model_error_rate")) for m in CLASSIFIERS))
+    return counts.select("word", F.inline(models)).where("n > 0").select(
+        "model", "word", "n", "errors", (F.col("errors") / F.col("n")).alias("error_rate"), "model_error_rate")
 
 
 # Reference SQL (DuckDB) for the queries above.

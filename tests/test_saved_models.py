@@ -62,3 +62,14 @@ def test_retraining_publishes_only_what_got_better(spark, models):
     assert not any(r.published for r in again) and all(r.old_accuracy == 1.0 for r in again)
     assert store.saved_models().where(F.col("token").isNotNull()).count() == 3
     assert store.latest("logistic")["version"] == 2
+
+
+def test_texts_meet_predictions_before_they_are_cut_into_words(spark):
+    log = [(1, 0, "naive_bayes", 1, 4, 0), (1, 0, "naive_bayes", 1, 4, 0), (2, 0, "naive_bayes", 1, 4, 4), (1, 0, "linear_svm", 2, 0, 0), (1, 0, "kmeans", 2, 0, 4), (1, 0, "linear_svm", 9, 0, 4)]
+    predictions = spark.createDataFrame(log, "run_id bigint, batch_no bigint, model string, tweet_id bigint, label bigint, prediction bigint")
+    posts = spark.createDataFrame([(1, "Good day day"), (1, "good"), (2, "day"), (2, None), (3, "never")], "tweet_id bigint, tweet string")
+    found = iq.word_errors(predictions, posts)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" in plan and "Join Inner, (tweet_id" in plan.split("Generate explode")[1]
+    assert {tuple(r) for r in found.collect()} == {
+        ("naive_bayes", "good", 2, 1, 0.5, 0.5), ("naive_bayes", "day", 2, 1, 0.5, 0.5), ("linear_svm", "day", 1, 0, 0.0, 0.5)}
