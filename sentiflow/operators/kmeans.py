@@ -11,35 +11,39 @@ squared norms and the sum vector ``S``:
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.hashing import FEATURE_WIDTH
 from sentiflow.operators.sparse_blocks import Block, step_by_group, sum_over
 
 
+def cluster_ids(centres: DataFrame, k: int = 2) -> list[int]:
+    """The numbers of a model's centres: ``k`` from 0, and any others; none for a model without entries."""
+    known = {r[0] for r in centres.select("cluster").distinct().collect()}
+    return sorted(known | set(range(k))) if known else []
+
+
 def distances(counts: DataFrame, rows: DataFrame, centres: DataFrame, id_col: str = "row_no",
               value: str = "count", k: int = 2) -> DataFrame:
     """Squared distance of every row to every centre: ``(id, cluster, distance)``.
 
     ``centres`` is ``(cluster, feature, value)`` with absent buckets 0.  There
     are ``k`` centres, numbered from 0; one without any entry lies at the
-    origin.  Without any entry at all there is no model and no distance.
+    origin.  Without any entry at all there is no model and no distance.  A
+    bucket of a row meets all centres at once.
     """
-    c = centres.select("cluster", "feature", F.col("value").alias("_c"))
-    c_norm = c.groupBy("cluster").agg(F.sum(F.col("_c") * F.col("_c")).alias("_cn"))
-    x_norm = counts.groupBy(id_col).agg(F.sum(F.col(value) * F.col(value)).alias("_xn"))
-    dots = (counts.join(F.broadcast(c), "feature")
-            .groupBy(id_col, "cluster").agg(F.sum(F.col(value) * F.col("_c")).alias("_dot")))
-    known = {r[0] for r in c_norm.select("cluster").collect()}
-    clusters = F.array(*(F.lit(i) for i in sorted(known | set(range(k))))) if known else F.array().cast("array<bigint>")
-    base = rows.select(id_col, F.explode(clusters).alias("cluster"))
-    return (base.join(F.broadcast(c_norm), "cluster", "left")
-            .join(x_norm, id_col, "left")
-            .join(dots, [id_col, "cluster"], "left")
-            .select(id_col, "cluster",
-                    (F.coalesce("_xn", F.lit(0.0)) - 2 * F.coalesce("_dot", F.lit(0.0)) + F.coalesce("_cn", F.lit(0.0)))
-                    .alias("distance")))
+    clusters = cluster_ids(centres, k)
+    if not clusters:
+        return rows.select(id_col, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
+    own = {c: F.when(F.col("cluster") == c, F.col("value")) for c in clusters}
+    norms = centres.agg(*(F.coalesce(F.sum(x * x), F.lit(0.0)).alias(f"_norm_{c}") for c, x in own.items()))
+    wide = centres.groupBy("feature").agg(*(F.max(x).alias(f"_c_{c}") for c, x in own.items()))
+    sums = counts.join(F.broadcast(wide), "feature", "left").groupBy(id_col).agg(
+        F.sum(F.col(value) * F.col(value)).alias("_xn"), *(F.sum(F.col(value) * F.col(f"_c_{c}")).alias(f"_dot_{c}") for c in clusters))
+    far = F.array(*(F.struct(F.lit(c).alias("cluster"), (F.coalesce("_xn", F.lit(0.0)) - 2 * F.coalesce(f"_dot_{c}", F.lit(0.0))
+                                                         + F.col(f"_norm_{c}")).alias("distance")) for c in clusters))
+    return rows.select(id_col).join(sums, id_col, "left").join(F.broadcast(norms)).select(id_col, F.inline(far))
 
 
 def assign(dist: DataFrame, id_col: str = "row_no") -> DataFrame:
@@ -50,38 +54,42 @@ def assign(dist: DataFrame, id_col: str = "row_no") -> DataFrame:
 
 
 def silhouette(counts: DataFrame, assigned: DataFrame, group: list[str], id_col: str = "row_no",
-               value: str = "count") -> DataFrame:
+               value: str = "count", clusters: list[int] | tuple[int, ...] = (0, 1)) -> DataFrame:
     """Mean squared-Euclidean silhouette per group, with a status.
 
     ``assigned`` is ``(id, *group, cluster)``.  A row alone in its cluster, or
     with ``a = b = 0``, scores 0.  A group using one cluster gets a null
     silhouette and status ``one_cluster``.
     """
-    x_norm = counts.groupBy(id_col).agg(F.sum(F.col(value) * F.col(value)).alias("_xn"))
-    rows = assigned.join(x_norm, id_col, "left").withColumn("_xn", F.coalesce("_xn", F.lit(0.0)))
-    stats = rows.groupBy(*group, "cluster").agg(F.count(F.lit(1)).alias("_m"), F.sum("_xn").alias("_q"))
-    sums = (counts.join(assigned, id_col)
-            .groupBy(*group, "cluster", "feature").agg(F.sum(value).alias("_s")))
-    # x.S for every row and every cluster of its group with a shared bucket.
-    dots = (counts.join(assigned.select(id_col, *group), id_col)
-            .join(sums.withColumnRenamed("cluster", "other"), [*group, "feature"])
-            .groupBy(id_col, "other").agg(F.sum(F.col(value) * F.col("_s")).alias("_dot")))
-    pairs = (rows.join(stats.withColumnRenamed("cluster", "other"), group)
-             .join(dots, [id_col, "other"], "left")
-             .withColumn("_tot", F.col("_m") * F.col("_xn") - 2 * F.coalesce("_dot", F.lit(0.0)) + F.col("_q")))
-    own = F.col("other") == F.col("cluster")
-    per_row = pairs.groupBy(id_col, *group).agg(
-        F.max(F.when(own, F.col("_m"))).alias("_own_m"),
-        F.max(F.when(own, F.col("_tot"))).alias("_own_tot"),
-        F.min(F.when(~own, F.col("_tot") / F.col("_m"))).alias("b"))
-    a = F.col("_own_tot") / (F.col("_own_m") - 1)
-    s = (F.when((F.col("_own_m") <= 1) | F.col("b").isNull(), F.lit(0.0))
-         .when((a == 0) & (F.col("b") == 0), F.lit(0.0))
-         .otherwise((F.col("b") - a) / F.greatest(a, F.col("b"))))
-    scored = per_row.select(*group, s.alias("s"))
-    used = stats.groupBy(*group).agg(F.count(F.lit(1)).alias("_k"))
-    agg = scored.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("_sil"))
-    out = agg.join(used, group)
+    terms = assigned.select(id_col, *group, "cluster").join(counts.select(id_col, "feature", F.col(value).alias("value")), id_col, "left")
+    return silhouette_of_terms(terms, group, id_col, clusters)
+
+
+def silhouette_of_terms(terms: DataFrame, group: list[str], id_col: str = "row_no",
+                        clusters: list[int] | tuple[int, ...] = (0, 1)) -> DataFrame:
+    """``silhouette`` of rows that carry their cluster: ``(id, *group, cluster, feature, value)``.
+
+    A row without entries has one with nulls.  Every step works within groups,
+    so rows that already lie by group are not moved again.
+    """
+    x, whole = F.coalesce("value", F.lit(0)), Window.partitionBy(*group)
+
+    def within(c: int, number: Column, window) -> Column:
+        return F.sum(F.when(F.col("cluster") == c, number).otherwise(0)).over(window)
+
+    met = terms.select("*", *(within(c, x, Window.partitionBy(*group, "feature")).alias(f"_s_{c}") for c in clusters))
+    rows = met.groupBy(id_col, *group, "cluster").agg(F.sum(x * x).cast("double").alias("_xn"), *(F.sum(x * F.col(f"_s_{c}")).alias(f"_dot_{c}") for c in clusters))
+    rows = rows.select("*", *(within(c, F.lit(1), whole).alias(f"_m_{c}") for c in clusters), *(within(c, F.col("_xn"), whole).alias(f"_q_{c}") for c in clusters))
+    total = {c: F.col(f"_m_{c}") * F.col("_xn") - 2 * F.col(f"_dot_{c}") + F.col(f"_q_{c}") for c in clusters}
+    own = {c: F.col("cluster") == c for c in clusters}
+    size = F.coalesce(*(F.when(own[c], F.col(f"_m_{c}")) for c in clusters))
+    a = F.try_divide(F.coalesce(*(F.when(own[c], total[c]) for c in clusters)), size - 1)
+    b = F.array_min(F.array(*(F.when(~own[c] & (F.col(f"_m_{c}") > 0), F.try_divide(total[c], F.col(f"_m_{c}"))) for c in clusters)))
+    used = sum((F.when(F.col(f"_m_{c}") > 0, 1).otherwise(0) for c in clusters), F.lit(0))
+    rows = rows.select(*group, size.alias("_own_m"), a.alias("a"), b.alias("b"), used.alias("_k"))
+    a, b = F.col("a"), F.col("b")
+    s = F.when((F.col("_own_m") <= 1) | b.isNull() | ((a == 0) & (b == 0)), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
+    out = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.avg(s).alias("_sil"), F.max("_k").alias("_k"))
     sil = F.when(F.col("_k") >= 2, F.col("_sil"))
     return out.select(*group, "n", sil.alias("silhouette"), F.abs(sil).alias("abs_silhouette"),
                       F.when(F.col("_k") >= 2, F.lit("ok")).otherwise(F.lit("one_cluster")).alias("status"))

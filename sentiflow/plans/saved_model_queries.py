@@ -86,10 +86,14 @@ def saved_kmeans_inertia(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silhouette_saved_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per batch: mean squared-Euclidean silhouette of the posts' saved-centre clusters."""
-    rows = _batched_rows(spark, sf_dir)
-    counts, assigned = _assigned(spark, sf_dir, rows)
-    labelled = assigned.join(rows.select("row_no", "batch_id"), "row_no").select("row_no", "batch_id", "cluster")
-    return KM.silhouette(counts, labelled, ["batch_id"])
+    bags = FE.md5_term_vectors(_batched_rows(spark, sf_dir), ["row_no", "batch_id"], "tweet").persist()
+    centres = _saved_centres(spark, sf_dir)
+    counts = bags.select("row_no", F.explode(F.arrays_zip(F.col("indices").alias("feature"), F.col("values").alias("count"))).alias("_e")).select("row_no", "_e.*")
+    placed = KM.assign(KM.distances(counts, bags, centres)).select("row_no", "cluster")
+    # Whole posts move to their batch; their words are listed only there.
+    moved = bags.join(placed, "row_no").repartition("batch_id")
+    terms = moved.select("row_no", "batch_id", "cluster", F.explode_outer(F.arrays_zip(F.col("indices").alias("feature"), F.col("values").alias("value"))).alias("_e"))
+    return KM.silhouette_of_terms(terms.select("row_no", "batch_id", "cluster", "_e.*"), ["batch_id"], clusters=KM.cluster_ids(centres) or [0, 1])
 
 
 def cluster_label_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:

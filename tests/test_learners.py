@@ -171,3 +171,22 @@ def test_steps_over_many_batches_share_tasks(spark, monkeypatch):
         assert got[0] == pytest.approx(w) and got[1] == pytest.approx(b)
         moved, sizes = KM.minibatch_steps(blocks, ids, start)
         assert moved == pytest.approx(centres) and sizes.tolist() == n.tolist()
+
+
+def test_silhouette_moves_rows_to_their_group_once(spark):
+    rng = np.random.default_rng(5)  # made-up rows in three groups; the last one uses one cluster
+    x, group = rng.integers(0, 3, (40, 5)) * (rng.random((40, 5)) < 0.5), np.repeat([0, 1, 2], [20, 15, 5])
+    cluster = np.where(group == 2, 1, rng.integers(0, 2, 40))
+    entries = [(i, int(group[i]), int(cluster[i]), int(f) if f >= 0 else None, int(x[i, f]) if f >= 0 else None)
+               for i in range(40) for f in (np.flatnonzero(x[i]) if x[i].any() else [-1])]
+    terms = spark.createDataFrame(entries, "row_no bigint, g bigint, cluster bigint, feature bigint, value bigint")
+    found = KM.silhouette_of_terms(terms.repartition("g"), ["g"])
+    assert found._jdf.queryExecution().toString().split("Physical Plan")[1].count("Exchange ") == 1
+    for r in found.collect():
+        own, c = x[group == r.g], cluster[group == r.g]
+        far, scores = ((own[:, None] - own)**2).sum(2), []
+        for i in range(len(own)):
+            a, b = far[i][(c == c[i]) & (np.arange(len(own)) != i)], far[i][c != c[i]]
+            scores.append((b.mean() - a.mean()) / max(a.mean(), b.mean()) if len(a) and len(b) else 0.0)
+        assert r.n == len(own) and r.silhouette == (None if r.g == 2 else pytest.approx(np.mean(scores)))
+        assert r.status == ("one_cluster" if r.g == 2 else "ok")
