@@ -241,3 +241,35 @@ def log_odds_before_learning(present: DataFrame, rows: DataFrame, width: int = F
     sums = present.join(steps, ["batch_id", "feature"]).groupBy("row_no").agg(F.sum("step").alias("sum"))
     return (rows.join(base, "batch_id").join(sums, "row_no", "left")
             .select("row_no", "batch_id", (F.col("base") + F.coalesce("sum", F.lit(0.0))).alias("log_odds")))
+
+
+def log_odds_after_learning(posts: DataFrame, width: int = FEATURE_WIDTH, negative: int = 0, positive: int = 4) -> DataFrame:
+    """Score every row with the Bernoulli state of its own batch: ``(row_no, batch_id, label, log_odds)``.
+
+    ``posts`` is ``(row_no, batch_id, label, indices)``, with each bucket of a row
+    once.  The log-odds are null if the batch lacks a class.  Every step works
+    within batches, so rows that already lie by batch are not moved again.
+    """
+    classes, batch, bucket = (negative, positive), Window.partitionBy("batch_id"), Window.partitionBy("batch_id", "feature")
+
+    def holding(window) -> list[Column]:
+        return [F.count_if(F.col("label") == c).over(window) for c in classes]
+
+    row = ["row_no", "batch_id", "label", *(f"n_{c}" for c in classes)]
+    terms = posts.select("*", *(n.alias(f"n_{c}") for c, n in zip(classes, holding(batch)))).select(*row, F.explode_outer("indices").alias("feature"))
+    terms = terms.select("*", *(n.alias(f"had_{c}") for c, n in zip(classes, holding(bucket))))
+
+    def without(c: int) -> Column:
+        return F.log(F.col(f"n_{c}") + 1 - F.col(f"had_{c}"))
+
+    def both(number) -> Column:
+        return number(positive) - number(negative)
+
+    present = both(lambda c: F.log(F.col(f"had_{c}") + 1) - without(c))
+    # What a bucket adds to rows without it, dealt out over the rows that hold it.
+    absent = both(lambda c: without(c) - F.log(F.col(f"n_{c}") + 1)) / F.greatest(F.col(f"had_{negative}") + F.col(f"had_{positive}"), F.lit(1))
+    known = F.col("feature").isNotNull()
+    sums = terms.groupBy(*row).agg(F.sum(F.when(known, present).otherwise(0.0)).alias("own"), F.sum(F.when(known, absent).otherwise(0.0)).alias("share"))
+    empty = both(lambda c: F.log(f"n_{c}") + width * (F.log(F.col(f"n_{c}") + 1) - F.log(F.col(f"n_{c}") + 2)))
+    log_odds = F.when((F.col(f"n_{negative}") > 0) & (F.col(f"n_{positive}") > 0), empty + F.sum("share").over(batch) + F.col("own"))
+    return sums.select("row_no", "batch_id", "label", log_odds.alias("log_odds"))

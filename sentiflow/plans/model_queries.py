@@ -201,35 +201,26 @@ def _batched_binary(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFr
     return rows.drop("tweet"), present
 
 
-def _accuracy_per_batch(rows: DataFrame, state: DataFrame, present: DataFrame,
-                        defined: DataFrame) -> DataFrame:
-    joint = NB.bernoulli_joint(present, rows, state, group=["batch_id"])
-    pred = NB.predict_two_class(joint, group=["batch_id"])
-    scored = rows.join(pred, ["row_no", "batch_id"], "left").join(defined, "batch_id", "left")
-    ok = F.coalesce(F.col("defined"), F.lit(False))
-    return scored.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.when(F.first(ok), F.count_if(F.col("prediction") == F.col("label"))).alias("correct")
-    ).select("batch_id", "n", "correct", (F.col("correct") / F.col("n")).alias("accuracy"))
+def _accuracy_per_batch(scored: DataFrame) -> DataFrame:
+    """Share of rows on the right side of 0, per batch; null where the log-odds are."""
+    right = (F.col("log_odds") > 0) == (F.col("label") == POSITIVE)
+    return (scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.sum(right.cast("bigint")).alias("correct"))
+            .select("batch_id", "n", "correct", (F.col("correct") / F.col("n")).alias("accuracy")))
 
 
 def nb_train_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bernoulli naive Bayes fitted on each batch alone and scored on that same batch."""
-    rows, present = _batched_binary(spark, sf_dir)
-    state = NB.bernoulli_counts(present, rows, group=["batch_id"])
-    defined = (rows.groupBy("batch_id").agg(F.countDistinct("label").alias("_k"))
-               .select("batch_id", (F.col("_k") == 2).alias("defined")))
-    out = _accuracy_per_batch(rows, state, present, defined)
-    return out.withColumnRenamed("accuracy", "train_accuracy")
+    batched = B.assign_batches(tables.tweets(spark, sf_dir))
+    rows = batched.where(F.col("sentiment").isin(NEGATIVE, POSITIVE) & F.col("tweet").isNotNull())
+    rows = rows.select("row_no", "batch_id", F.col("sentiment").alias("label"), "tweet").repartition("batch_id")
+    scored = NB.log_odds_after_learning(FE.md5_term_vectors(rows, ["row_no", "batch_id", "label"], "tweet"))
+    return _accuracy_per_batch(scored).withColumnRenamed("accuracy", "train_accuracy")
 
 
 def prequential_nb_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each batch scored with the Bernoulli state of all earlier batches, before learning from it."""
     rows, present = _batched_binary(spark, sf_dir)
-    scored = NB.log_odds_before_learning(present, rows).join(rows.select("row_no", "label"), "row_no")
-    right = (F.col("log_odds") > 0) == (F.col("label") == POSITIVE)
-    return (scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.sum(right.cast("bigint")).alias("correct"))
-            .select("batch_id", "n", "correct", (F.col("correct") / F.col("n")).alias("accuracy")))
+    return _accuracy_per_batch(NB.log_odds_before_learning(present, rows).join(rows.select("row_no", "label"), "row_no"))
 
 
 def rank_feature_logistic(spark: SparkSession, sf_dir: str, tolerance: float = 1e-6) -> DataFrame:

@@ -190,3 +190,16 @@ def test_silhouette_moves_rows_to_their_group_once(spark):
             scores.append((b.mean() - a.mean()) / max(a.mean(), b.mean()) if len(a) and len(b) else 0.0)
         assert r.n == len(own) and r.silhouette == (None if r.g == 2 else pytest.approx(np.mean(scores)))
         assert r.status == ("one_cluster" if r.g == 2 else "ok")
+
+
+def test_log_odds_after_learning_brute_force(spark):
+    rnd, width = random.Random(4), 12
+    posts = [(i, i // 9, rnd.choice([0, 4]) if i < 27 else 4, sorted(rnd.sample(range(10), rnd.randint(0, 5)))) for i in range(30)]  # made-up rows; the last batch holds one class
+    scored = NB.log_odds_after_learning(spark.createDataFrame(posts, "row_no bigint, batch_id bigint, label bigint, indices array<int>").repartition("batch_id"), width)
+    assert scored._jdf.queryExecution().toString().split("Physical Plan")[1].count("Exchange ") == 1
+    got = {r.row_no: r.log_odds for r in scored.collect()}
+    for row, batch, _, bag in posts:
+        bags = {c: [b for _, t, label, b in posts if t == batch and label == c] for c in (0, 4)}
+        joint = [math.log(len(bags[c])) + sum(math.log(p if j in bag else 1 - p) for j in range(width) for p in [(sum(j in b for b in bags[c]) + 1) / (len(bags[c]) + 2)])
+                 for c in (0, 4) if bags[c]]
+        assert got[row] == (pytest.approx(joint[1] - joint[0]) if len(joint) == 2 else None)
