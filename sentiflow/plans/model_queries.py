@@ -45,13 +45,15 @@ def is_binary_training(df: DataFrame) -> DataFrame:
 def _split_rows(spark: SparkSession, sf_dir: str, fraction: float = 0.1) -> DataFrame:
     """The posts models are compared on, each held out by its own draw.
 
-    The draws are written once, so every later step sees the same split.
+    The draws are written once, so every later step sees the same split.  Rows
+    are written in parts of bounded size, however few files the table has: the
+    models read them part by part.
     """
     checkpoint_root(spark)
     rows = is_binary_training(tables.tweets(spark, sf_dir))
     return rows.select("tweet", "sentiment", (F.col("sentiment") == POSITIVE).cast("double").alias("label"),
                        (F.rand(B.HOLDOUT_SEED) < fraction).alias("holdout"),
-                       F.monotonically_increasing_id().alias("row_no")).checkpoint()
+                       F.monotonically_increasing_id().alias("row_no")).hint("rebalance").checkpoint()
 
 
 def classifiers() -> dict[str, LogisticRegression | LinearSVC | NaiveBayes]:
