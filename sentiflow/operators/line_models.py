@@ -4,7 +4,7 @@ A line holds few posts and there are many lines, so no line gets Spark jobs of
 its own.  Naive Bayes and k-means are aggregations grouped by line.  For the
 linear models every line's buckets become features of one wide problem, which
 Spark ML solves.  Lines share no feature, so the best weights of the whole are
-the best ones of every line.  No step needs all posts of a line in one task.
+the best ones of every line.  No step holds all posts of a line in memory.
 
 Posts are ``(line_id, row_no, label, holdout, text)``; ``row_no`` names a post
 among those of all lines.
