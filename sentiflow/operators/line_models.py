@@ -1,10 +1,10 @@
 """Models of the posts of each stream line, fitted for all lines at once.
 
 A line holds few posts and there are many lines, so no line gets Spark jobs of
-its own.  Naive Bayes and k-means are aggregations grouped by line.  For the
-linear models every line's buckets become features of one wide problem, which
-Spark ML solves.  Lines share no feature, so the best weights of the whole are
-the best ones of every line.  No step holds all posts of a line in memory.
+its own.  Term weights, naive Bayes and all metrics are aggregations grouped by
+line.  The linear models and k-means take many steps, in which lines have
+nothing to tell each other: a task takes all steps of some whole lines side by
+side.  A line came in one row, so its posts fit in a task; they stay sparse.
 
 Posts are ``(line_id, row_no, label, holdout, text)``; ``row_no`` names a post
 among those of all lines.
@@ -13,11 +13,12 @@ Terms are ``(line_id, row_no, label, holdout, feature, value)``.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from sentiflow.functions.hashing import FEATURE_WIDTH
 from sentiflow.operators import evaluation as EV
 from sentiflow.operators import features as FE
 from sentiflow.operators import kmeans as KM
+from sentiflow.operators.joint_logistic import Search
 from sentiflow.session import checkpoint_root
 
 POSITIVE, NEGATIVE = 4, 0
@@ -32,8 +34,8 @@ CLASSIFIERS = ("logistic_regression", "naive_bayes", "linear_svm")
 RESULT_SCHEMA = ("line_id bigint, model string, n_train bigint, n_valid bigint, metric_name string, "
                  "metric double, status string")
 _POST = ["line_id", "row_no", "label", "holdout"]
-POSTS_PER_TASK = 10_000
-_CONSTANT = -1  # the feature that every post has, for the intercept
+#: Posts whose lines are fitted side by side, about.
+POSTS_PER_GROUP = 20_000
 
 
 def line_sizes(posts: DataFrame) -> DataFrame:
@@ -45,14 +47,15 @@ def line_sizes(posts: DataFrame) -> DataFrame:
         for kind, chosen in (("", F.lit(True)), ("_pos", label == POSITIVE), ("_neg", label == NEGATIVE))))
 
 
-def weighted_terms(posts: DataFrame, sizes: DataFrame) -> DataFrame:
+def weighted_terms(posts: DataFrame) -> DataFrame:
     """Term counts times inverse document frequency, which each line learns from its posts not held out."""
-    counts = FE.murmur_term_counts(posts, _POST, "text")
-    weight = F.log((F.col("n_train") + 1) / (F.col("df") + 1))
-    weights = (counts.where(~F.col("holdout")).groupBy("line_id", "feature").agg(F.count(F.lit(1)).alias("df"))
-               .where(F.col("df") >= FE.MIN_DOC_FREQ).join(sizes, "line_id")
-               .select("line_id", "feature", weight.alias("weight")).where("weight > 0"))
-    return counts.join(weights, ["line_id", "feature"]).select(*_POST, "feature", (F.col("count") * F.col("weight")).alias("value"))
+    def learned(*group: str) -> Column:
+        return F.count_if(~F.col("holdout")).over(Window.partitionBy(*group))
+
+    counts = FE.murmur_term_counts(posts.withColumn("n", learned("line_id")), [*_POST, "n"], "text")
+    common = counts.withColumn("df", learned("line_id", "feature")).where(F.col("df") >= FE.MIN_DOC_FREQ)
+    weight = F.log((F.col("n") + 1) / (F.col("df") + 1))
+    return common.select(*_POST, "feature", (F.col("count") * weight).alias("value")).where("value > 0")
 
 
 def _learned(value: Column, label: int | None = None) -> Column:
@@ -74,96 +77,154 @@ def naive_bayes_scores(posts: DataFrame, terms: DataFrame, sizes: DataFrame, wid
             .select("line_id", "row_no", "label", F.lit("naive_bayes").alias("model"), (prior + F.coalesce("sum", F.lit(0.0))).alias("score")))
 
 
-_sparse = F.udf(lambda size, entries: SparseVector(size, [e.slot for e in entries], [e.x for e in entries]), VectorUDT())
+@dataclass
+class _Lines:
+    """Posts of some whole lines and their terms; each feature of each line has a slot of its own."""
+
+    count: int
+    line: np.ndarray     # of each post, rising
+    learned: np.ndarray  # 1 for posts to learn from, 0 for those held out
+    post: np.ndarray     # of each term
+    slot: np.ndarray     # of each term
+    value: np.ndarray    # of each term
+    owner: np.ndarray    # the line of each slot, rising
+
+    def per_line(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.line, values, self.count)
+
+    def per_slot(self, factors: np.ndarray) -> np.ndarray:
+        """Sums of the terms' values times the factors of their posts."""
+        return np.bincount(self.slot, self.value * factors[self.post], len(self.owner))
+
+    def per_post(self, weights: np.ndarray) -> np.ndarray:
+        """Sums of the terms' values times the weights of their slots."""
+        return np.bincount(self.post, self.value * weights[self.slot], len(self.line))
+
+
+def _read_lines(posts: pa.Table, terms: pa.Table) -> _Lines:
+    """``posts`` are sorted by line; terms of other posts are passed over."""
+    terms = terms.filter(pc.is_in(terms["row_no"], posts["row_no"]))
+    lines, line = np.unique(posts["line_id"].to_numpy(), return_inverse=True)
+    rows = posts["row_no"].to_numpy()
+    order = np.argsort(rows)
+    post = order[np.searchsorted(rows, terms["row_no"].to_numpy(), sorter=order)]
+    slots, slot = np.unique((line[post] << 32) + terms["feature"].to_numpy(), return_inverse=True)
+    return _Lines(len(lines), line, 1.0 - posts["holdout"].to_numpy(), post, slot, terms["value"].to_numpy(), slots >> 32)
+
+
+def _apply_to_lines(posts: DataFrame, terms: DataFrame, fit: Callable[[pa.Table, pa.Table], dict[str, np.ndarray]], kind: str) -> DataFrame:
+    """Add the columns that ``fit`` finds for posts, sorted, and terms of some whole lines at a time; held-out posts only."""
+    part = F.pmod(F.xxhash64("line_id"), F.lit(posts.count() // POSTS_PER_GROUP + 1)).alias("part")
+    rows = posts.select(*_POST, F.lit(None).cast("int").alias("feature"), F.lit(None).cast("double").alias("value"))
+
+    def run(group: pa.Table) -> pa.Table:
+        term = group["feature"].is_valid()
+        posts = group.filter(pc.invert(term)).select(_POST).sort_by([("line_id", "ascending"), ("row_no", "ascending")])
+        for name, values in fit(posts, group.filter(term)).items():
+            posts = posts.append_column(name, pa.array(values))
+        return posts.filter(posts["holdout"]).drop_columns(["holdout"])
+
+    return rows.union(terms.select(rows.columns)).select("*", part).groupBy("part").applyInArrow(run, f"line_id bigint, row_no bigint, label bigint, {kind}")
 
 
-def linear_scores(posts: DataFrame, terms: DataFrame, penalty: float = 0.1, logistic_steps: int = 100, svm_steps: int = 10,
-                  most_features: int = 1 << 20) -> DataFrame:
+def _logistic_loss(margin: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.logaddexp(0, margin) - positive * margin, 1 / (1 + np.exp(-np.clip(margin, -700, 700))) - positive
+
+
+def _hinge_loss(margin: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    side = 2 * positive - 1
+    return np.maximum(1 - side * margin, 0), np.where(side * margin < 1, -side, 0.0)
+
+
+def _linear_margins(lines: _Lines, positive: np.ndarray, loss: Callable, penalty: float, steps: int) -> np.ndarray:
+    """Fit a linear model to each line, all of them side by side, and apply it to every post."""
+    place = np.arange(len(lines.owner)) - np.searchsorted(lines.owner, lines.owner) + 1  # of a slot among the weights of its line
+    search = Search(np.zeros((place.max(initial=0) + 1, lines.count)))  # a column for each line; the intercept comes first
+    share = lines.learned / np.maximum(lines.per_line(lines.learned), 1)[lines.line]
+    active = np.arange(lines.count)
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return weights[0, lines.line] + lines.per_post(weights[place, lines.owner])
+
+    while len(active):
+        point = search.x.copy()
+        point[:, active] = search.trial(active)
+        cost, slope = loss(margins(point), positive)
+        gradient = penalty * point
+        gradient[0] = 0
+        value = lines.per_line(cost * share) + (gradient * point).sum(0) / 2
+        gradient[0] = lines.per_line(slope * share)
+        gradient[place, lines.owner] += lines.per_slot(slope * share)
+        done = search.report(active, value[active], gradient[:, active], 1e-6)
+        active = active[~done & (search.accepted[active] <= steps)]
+    return margins(search.x)
+
+
+def linear_scores(posts: DataFrame, terms: DataFrame, penalty: float = 0.1, logistic_steps: int = 100, svm_steps: int = 10) -> DataFrame:
     """Scores of each held-out post by logistic regression without a penalty and by a linear SVM.
 
-    Features are scaled to unit variance within their line.  Each line has the
-    same weight, whatever its posts.  Lines are spread over as many problems as
-    it takes for each to have about ``most_features`` features, so that the
-    weights of one fit in memory.  Every line must have posts of both classes to
-    learn from.
+    Features are scaled to unit variance within their line.  Every line must
+    have posts of both classes to learn from.
     """
-    ones = posts.select(*_POST, F.lit(_CONSTANT).alias("feature"), F.lit(100.0).alias("value"))  # so large that the penalty hardly sees its weight
-    entries = terms.unionByName(ones)
-    n = posts.where(~F.col("holdout")).groupBy("line_id").agg(F.count(F.lit(1)).alias("n"))
-    moments = entries.groupBy("line_id", "feature").agg(_learned(F.col("value")).alias("s"), _learned(F.col("value") * F.col("value")).alias("q"))
-    variance = (F.col("q") - F.col("s") * F.col("s") / F.col("n")) / F.greatest(F.col("n") - 1, F.lit(1))
-    scale = F.when(F.col("feature") == _CONSTANT, F.lit(1.0)).when(variance > 1e-12, 1 / F.sqrt(variance))
-    used = moments.join(n, "line_id").select("line_id", "feature", "n", scale.alias("scale")).where("scale is not null").persist()
-    problems = used.count() // most_features + 1
-    own = Window.partitionBy("problem")
-    slots = used.withColumn("problem", F.pmod(F.xxhash64("line_id"), F.lit(problems))).select(
-        "*", (F.row_number().over(own.orderBy("line_id", "feature")) - 1).alias("slot"), F.count(F.lit(1)).over(own).cast("int").alias("size"))
-    vectors = (entries.join(slots, ["line_id", "feature"]).groupBy(*_POST, "problem", "size", "n")
-               .agg(F.array_sort(F.collect_list(F.struct("slot", (F.col("value") * F.col("scale")).alias("x")))).alias("entries"))
-               .select(*_POST, "problem", (1 / F.col("n")).alias("weight"), (F.col("label") == POSITIVE).cast("double").alias("target"),
-                       _sparse("size", "entries").alias("vector"))).persist()
-    columns = {"featuresCol": "vector", "labelCol": "target", "weightCol": "weight", "standardization": False}
-    scored = []
-    for problem in range(problems):
-        data = vectors.where(F.col("problem") == problem)
-        train = data.where(~F.col("holdout"))
-        lines, rows = train.select(F.countDistinct("line_id"), F.count(F.lit(1))).first()
-        if lines:
-            train = train.coalesce(rows // POSTS_PER_TASK + 1)  # a step over few posts is mostly the start of its tasks
-            alone = lines == 1  # the constant is then the same in all rows, which the learners ignore
-            # The loss is a mean over lines; so is the penalty of a line's weights.
-            for name, learner in (("logistic_regression", LogisticRegression(maxIter=logistic_steps, fitIntercept=alone, **columns)),
-                                  ("linear_svm", LinearSVC(maxIter=svm_steps, regParam=penalty / lines, fitIntercept=alone, **columns))):
-                scored.append(learner.fit(train).transform(data.where("holdout")).select(
-                    "line_id", "row_no", "label", F.lit(name).alias("model"), vector_to_array("rawPrediction")[1].alias("score")))
-    used.unpersist()
-    nothing = posts.select("line_id", "row_no", "label", F.lit("").alias("model"), F.lit(0.0).alias("score")).limit(0)
-    return reduce(DataFrame.unionByName, scored, nothing)
-
-
-def _nearest(rows: DataFrame, terms: DataFrame, centres: DataFrame, clusters: int = 2) -> DataFrame:
-    """Add ``cluster`` and ``distance``, squared, of the nearest centre of its line to every row; ties to cluster 0.
-
-    A centre without entries lies at the origin.
-    """
-    norms = centres.groupBy("line_id", "cluster").agg(F.sum(F.col("centre") * F.col("centre")).alias("norm"))
-    dots = (terms.join(centres, ["line_id", "feature"]).groupBy("line_id", "row_no", "cluster")
-            .agg(F.sum(F.col("value") * F.col("centre")).alias("dot")))
-    far = F.greatest(F.col("square") - 2 * F.coalesce("dot", F.lit(0.0)) + F.coalesce("norm", F.lit(0.0)), F.lit(0.0))
-    every = rows.withColumn("cluster", F.explode(F.array(*map(F.lit, range(clusters)))))
-    best = F.min(F.struct(far.alias("distance"), "cluster"))
-    return (every.join(norms, ["line_id", "cluster"], "left").join(dots, ["line_id", "row_no", "cluster"], "left")
-            .groupBy(*rows.columns).agg(best.alias("best")).select(*rows.columns, "best.cluster", "best.distance"))
+    learners = {"logistic_regression": (_logistic_loss, 0.0, logistic_steps), "linear_svm": (_hinge_loss, penalty, svm_steps)}
+
+    def fit(posts: pa.Table, terms: pa.Table) -> dict[str, np.ndarray]:
+        every, scores = _read_lines(posts, terms), {name: np.zeros(posts.num_rows) for name in learners}
+        width = np.frexp(np.bincount(every.owner, minlength=every.count))[1][every.line]
+        for alike in np.unique(width):  # lines with about as many slots, so that their weights make a full table
+            own = posts.filter(pa.array(width == alike))
+            lines = _read_lines(own, terms)
+            n = lines.per_line(lines.learned)[lines.owner]
+            mean, taken = lines.per_slot(lines.learned) / np.maximum(n, 1), lines.learned[lines.post]
+            holding = np.bincount(lines.slot, taken, len(n))
+            squares = np.bincount(lines.slot, taken * (lines.value - mean[lines.slot])**2, len(n)) + (n - holding) * mean**2
+            variance = squares / np.maximum(n - 1, 1)
+            lines.value = lines.value * np.where(variance > 1e-12, 1 / np.sqrt(np.maximum(variance, 1e-12)), 0)[lines.slot]
+            positive = (own["label"].to_numpy() == POSITIVE).astype(float)
+            for name, learner in learners.items():
+                scores[name][width == alike] = _linear_margins(lines, positive, *learner)
+        return scores
+
+    found = _apply_to_lines(posts, terms, fit, ", ".join(f"{name} double" for name in learners))
+    return found.unpivot(["line_id", "row_no", "label"], list(learners), "model", "score")
 
 
 def two_clusters(posts: DataFrame, terms: DataFrame, rounds: int = 20) -> DataFrame:
     """Each held-out post's cluster, ``(line_id, row_no, cluster)``, by k-means on the others of its line.
 
-    The first centres are a line's first post and the one farthest from it.
+    The first centres are a line's first post and the one farthest from it.  A
+    centre that loses all posts stays; ties go to the first.
     """
-    checkpoint_root(posts.sparkSession)
-    squares = terms.groupBy("line_id", "row_no").agg(F.sum(F.col("value") * F.col("value")).alias("square"))
-    rows = (posts.join(squares, ["line_id", "row_no"], "left")
-            .select("line_id", "row_no", "holdout", F.coalesce("square", F.lit(0.0)).alias("square")).persist())
-    train = rows.where(~F.col("holdout")).drop("holdout")
-
-    def at(seeds: DataFrame, cluster: int) -> DataFrame:
-        return terms.join(seeds, ["line_id", "row_no"]).select("line_id", F.lit(cluster).alias("cluster"), "feature", F.col("value").alias("centre"))
-
-    first = at(train.groupBy("line_id").agg(F.min("row_no").alias("row_no")), 0)
-    farthest = _nearest(train, terms, first, 1).groupBy("line_id").agg(F.max_by("row_no", F.struct("distance", "row_no")).alias("row_no"))
-    centres, moved, before = first.union(at(farthest, 1)).checkpoint(), True, train.withColumn("was", F.lit(-1))
-    while moved and rounds:
-        placed = _nearest(before, terms, centres).drop("distance").checkpoint()
-        moved, rounds = not placed.where("was != cluster").isEmpty(), rounds - 1
-        if moved:
-            members = placed.groupBy("line_id", "cluster").agg(F.count(F.lit(1)).alias("members"))
-            sums = (terms.join(placed.select("line_id", "row_no", "cluster"), ["line_id", "row_no"])
-                    .groupBy("line_id", "cluster", "feature").agg(F.sum("value").alias("sum")))
-            new = sums.join(members, ["line_id", "cluster"]).select("line_id", "cluster", "feature", (F.col("sum") / F.col("members")).alias("centre"))
-            emptied = centres.join(members, ["line_id", "cluster"], "left_anti").select(*new.columns)  # a centre that lost all posts stays
-            centres, before = new.union(emptied).checkpoint(), placed.drop("was").withColumnRenamed("cluster", "was")
-    return _nearest(rows.where("holdout"), terms, centres).select("line_id", "row_no", "cluster")
+    def fit(posts: pa.Table, terms: pa.Table) -> dict[str, np.ndarray]:
+        lines = _read_lines(posts, terms)
+        squares = np.bincount(lines.post, lines.value**2, len(lines.line))
+
+        def distances(centre: np.ndarray) -> np.ndarray:
+            norms = np.bincount(lines.owner, centre**2, lines.count)
+            return np.maximum(squares - 2 * lines.per_post(centre) + norms[lines.line], 0)
+
+        def chosen(order: np.ndarray) -> np.ndarray:
+            """Marks the first post of each line in the given order of those to learn from."""
+            order = order[lines.learned[order] > 0]
+            marks = np.zeros(len(lines.line))
+            marks[order[np.unique(lines.line[order], return_index=True)[1]]] = 1
+            return marks
+
+        rows = np.arange(len(lines.line))
+        first = lines.per_slot(chosen(rows))
+        centres, before = [first, lines.per_slot(chosen(np.lexsort((rows, distances(first)))[::-1]))], None
+        for left in range(rounds, -1, -1):
+            nearest = (distances(centres[1]) < distances(centres[0])).astype(np.int32)
+            if not left or before is not None and (nearest == before)[lines.learned > 0].all():
+                break
+            before = nearest
+            for c in range(2):
+                members = lines.learned * (nearest == c)
+                size = lines.per_line(members)[lines.owner]
+                centres[c] = np.where(size > 0, lines.per_slot(members) / np.maximum(size, 1), centres[c])
+        return {"cluster": nearest}
+
+    return _apply_to_lines(posts, terms, fit, "cluster int").drop("label")
 
 
 def evaluate_lines(posts: DataFrame) -> DataFrame:
@@ -174,9 +235,10 @@ def evaluate_lines(posts: DataFrame) -> DataFrame:
     is null, with a status.
     """
     checkpoint_root(posts.sparkSession)
-    posts = posts.checkpoint()
-    sizes = line_sizes(posts).checkpoint()
-    terms = weighted_terms(posts, sizes).checkpoint()
+    # Posts of a line lie together from here on, in the order of their names, which numbers replace.
+    placed = posts.repartition("line_id").sortWithinPartitions("line_id", "row_no")
+    posts = placed.withColumn("row_no", F.monotonically_increasing_id()).persist()
+    sizes, terms = line_sizes(posts).persist(), weighted_terms(posts).persist()
     both = F.least(*(f"n_{part}_{kind}" for part in ("train", "valid") for kind in ("pos", "neg"))) > 0
     defined = sizes.where(both)
     binary = posts.where(F.col("label").isin(NEGATIVE, POSITIVE)).select(*_POST).join(defined.select("line_id"), "line_id", "left_semi").persist()
@@ -194,4 +256,7 @@ def evaluate_lines(posts: DataFrame) -> DataFrame:
     clustered = counted.join(shapes, "line_id", "left").select(
         "line_id", F.lit("kmeans").alias("model"), "n_train", "n_valid", F.lit("silhouette").alias("metric_name"),
         F.col("silhouette").alias("metric"), F.coalesce("status", F.lit("no_rows")).alias("status"))
-    return classified.union(clustered)
+    results = classified.union(clustered).checkpoint()
+    for cached in (binary, terms, sizes, posts):
+        cached.unpersist()
+    return results

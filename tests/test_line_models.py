@@ -46,3 +46,13 @@ def test_line_without_known_words(spark):
     assert {got[1, m] for m in LM.CLASSIFIERS} == {(4, 4, 0.5, "ok")} and got[1, "kmeans"] == (4, 4, None, "one_cluster")
     assert {got[2, m] for m in (*LM.CLASSIFIERS, "kmeans")} == {(1, 0, None, "no_rows")}
     assert got[3, "naive_bayes"] == (1, 1, None, "no_rows") and got[3, "kmeans"] == (1, 1, None, "one_cluster")
+
+
+def test_steps_of_the_learners_start_no_jobs(spark, terms):
+    context = spark.sparkContext
+    context.setJobGroup("steps of the learners", "")
+    posts = terms.select(*LM._POST).distinct()
+    assert LM.linear_scores(posts, terms).count() == 2 * LM.two_clusters(posts, terms).count() > 0
+    jobs = context.statusTracker().getJobIdsForGroup("steps of the learners")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 20
