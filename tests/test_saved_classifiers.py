@@ -20,11 +20,11 @@ def test_one_pass_predicts_what_each_model_does(spark):
     intercepts = spark.createDataFrame([("logistic", 0.5), ("sgd", -1.5)], "family string, intercept double")
 
     found = SC.predict(rows, ["row_no"], "text", SC.load_classifiers(weights, intercepts, state))
+    plan = found._jdf.queryExecution().executedPlan().toString()  # before it runs, so that each step is in it once
     got = {(r.row_no, f): r[f] for r in found.collect() for f in ("logistic", "sgd", "naive_bayes")}
     wanted = {(r.row_no, r.family): r.prediction for r in LN.linear_scores(counts, rows, weights, intercepts).collect()}
     wanted |= {(r.row_no, "naive_bayes"): r.prediction for r in NB.predict_two_class(NB.bernoulli_joint(counts, rows, state)).collect()}
     assert got == wanted and len(got) == 3 * 42 and set(got.values()) == {0, 4}
-    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("Exchange hashpartitioning(row_no") == 1  # posts are moved once
 
 
