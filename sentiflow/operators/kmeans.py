@@ -11,11 +11,12 @@ squared norms and the sum vector ``S``:
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.hashing import FEATURE_WIDTH
-from sentiflow.operators.sparse_blocks import Block, step_by_group, sum_over
+from sentiflow.operators.sparse_blocks import Block, loose_blocks, step_by_group, sum_over
 
 
 def cluster_ids(centres: DataFrame, k: int = 2) -> list[int]:
@@ -142,22 +143,38 @@ def dense_centres(centres: DataFrame, k: int, width: int = FEATURE_WIDTH) -> np.
     return out
 
 
-
-def refine(counts: DataFrame, rows: DataFrame, state: DataFrame, id_col: str = "row_no") -> DataFrame:
+def refine(posts: DataFrame, state: DataFrame, width: int = FEATURE_WIDTH) -> DataFrame:
     """One assign-and-average step over a batch, on ``state`` of ``(slot, feature, value)``.
 
+    ``posts`` hold the buckets of their tokens, as ``(label, indices)``, and are
+    read once, where they lie.
     Feature -1 holds the number of rows a centre has averaged; without it the
     centre counts as a start only and moves to the mean of its first batch.
     """
-    seen = F.col("feature") == -1
+    spark, seen = posts.sparkSession, F.col("feature") == -1
     centres = centres_from_terms(state.where(~seen))
-    nearest = assign(distances(counts, rows, centres, id_col), id_col).select(id_col, F.col("cluster").alias("slot"))
-    new = nearest.groupBy("slot").agg(F.count(F.lit(1)).cast("double").alias("_m"))
+    clusters = cluster_ids(centres)
+    vectors, norms = np.zeros((width + 1, len(clusters))), np.zeros(len(clusters))
+    entries = centres.groupBy("cluster", "feature").agg(F.max("value"), F.sum(F.col("value") * F.col("value")))
+    for cluster, feature, value, square in entries.toPandas().itertuples(index=False):
+        norms[clusters.index(cluster)] += square
+        if feature < width:
+            vectors[feature, clusters.index(cluster)] = value
+    shared = spark.sparkContext.broadcast((vectors, norms))
+
+    def add(block: Block, table: np.ndarray) -> None:
+        own, norm = shared.value
+        block.add_products(np.eye(len(norm))[(norm - 2 * block.margins(own)).argmin(1)], table)
+
+    table = sum_over(loose_blocks(posts), (width + 1, len(clusters)), add) if clusters else np.zeros((width + 1, 0))
+    new = spark.createDataFrame([(c, float(m)) for c, m in zip(clusters, table[-1])], "slot bigint, _m double")
     sizes = (state.select("slot").distinct().join(state.where(seen).select("slot", F.col("value").alias("_n")), "slot", "left")
              .join(new, "slot", "left").na.fill(0.0, ["_n", "_m"]))
-    sums = counts.join(nearest, id_col).groupBy("slot", "feature").agg(F.sum("count").alias("_sum"))
+    met, at = np.nonzero(table[:-1])
+    sums = spark.createDataFrame(pd.DataFrame({"slot": np.array(clusters, np.int64)[at], "feature": met, "_sum": table[met, at]}),
+                                 "slot bigint, feature bigint, _sum double")
     n, m, old = F.col("_n"), F.col("_m"), F.coalesce("value", F.lit(0.0))
-    value = F.when(m > 0, (n * old + F.coalesce("_sum", F.lit(0))) / (n + m)).otherwise(old)
+    value = F.when(m > 0, (n * old + F.coalesce("_sum", F.lit(0.0))) / (n + m)).otherwise(old)
     moved = state.where(~seen).join(sums, ["slot", "feature"], "full").join(F.broadcast(sizes), "slot")
     return moved.select("slot", "feature", value.alias("value")).union(
         sizes.select("slot", F.lit(-1).cast("bigint"), n + m))

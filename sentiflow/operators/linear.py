@@ -13,12 +13,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.functions.hashing import FEATURE_WIDTH, md5_buckets
-from sentiflow.operators.features import bucket_counts, model_tokens
-from sentiflow.operators.sparse_blocks import Block, build_blocks, step_by_group
+from sentiflow.operators.features import bucket_counts, model_tokens, buckets_by_row
+from sentiflow.operators.sparse_blocks import Block, build_blocks, loose_blocks, step_by_group, sum_over
 from sentiflow.session import work_dir
 
 ALPHA = 0.0005
@@ -100,20 +101,40 @@ def batch_blocks(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema("block binary, group bigint").parquet(folder)
 
 
-def gradient_step(counts: DataFrame, rows: DataFrame, weights: DataFrame, intercepts: DataFrame, eta: float,
-                  penalties: dict[str, float], id_col: str = "row_no", positive: int = 4) -> tuple[DataFrame, DataFrame]:
+def gradient_step(counts: DataFrame | None, rows: DataFrame, weights: DataFrame, intercepts: DataFrame, eta: float,
+                  penalties: dict[str, float], id_col: str = "row_no", positive: int = 4,
+                  width: int = FEATURE_WIDTH) -> tuple[DataFrame, DataFrame]:
     """One log-loss gradient step of several models at once, each with its own penalty.
 
     Returns new ``(family, feature, weight)`` and ``(family, intercept, n,
     correct)``; ``correct`` counts the rows predicted right before the step.
+    Without ``counts``, rows hold the buckets of their tokens, as ``(label,
+    indices)``.  They are then read once, where they lie; only sums as large as
+    the models are moved.
     """
-    scored = linear_scores(counts, rows, weights, intercepts, id_col, positive=positive).join(rows.select(id_col, "label"), id_col)
-    residual = 1 / (1 + F.exp(-F.col("score"))) - (F.col("label") == positive).cast("double")
-    scored = scored.select(id_col, "family", residual.alias("r"), (F.col("prediction") == F.col("label")).alias("hit"))
-    sums = scored.groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("r"), F.count_if("hit").alias("correct"))
+    spark, families = rows.sparkSession, {r.family: r.intercept for r in intercepts.collect()}
+    start, place = np.zeros((width + 1, len(families))), {f: i for i, f in enumerate(families)}
+    known = weights.where(F.col("family").isin(*families) & F.col("feature").between(0, width - 1))
+    for family, feature, weight in known.groupBy("family", "feature").agg(F.sum("weight")).toPandas().itertuples(index=False):
+        start[feature, place[family]] = weight
+    start[-1] = list(families.values())
+    shared = spark.sparkContext.broadcast(start)
+
+    def add(block: Block, table: np.ndarray) -> None:
+        margin, label = block.margins(shared.value), block.labels[:, None]
+        residual = 1 / (1 + np.exp(-np.clip(margin, -700, 700))) - (label == positive)
+        block.add_products(np.column_stack([residual, np.ones(len(label))]), table[:-1])
+        table[-1, :-1] += (np.where(margin > 0, positive, 0) == label).sum(0)
+
+    posts = rows if counts is None else buckets_by_row(counts, rows, id_col)
+    table = sum_over(loose_blocks(posts), (width + 2, len(families) + 1), add)
+    n, met = int(table[-2, -1]), np.flatnonzero(table[:-2, -1])
+    sums = spark.createDataFrame([(f, n, float(table[-2, i]), int(table[-1, i])) for f, i in place.items() if n],
+                                 "family string, n bigint, r double, correct bigint")
+    slopes = spark.createDataFrame(pd.DataFrame({"family": np.repeat(list(families), len(met)), "feature": np.tile(met, len(families)),
+                                                 "_g": table[met, :-1].T.ravel()}), "family string, feature bigint, _g double")
     after = intercepts.join(F.broadcast(sums), "family").select(
         "family", (F.col("intercept") - eta * F.col("r") / F.col("n")).alias("intercept"), "n", "correct")
-    slopes = counts.join(scored, id_col).groupBy("family", "feature").agg(F.sum(F.col("r") * F.col("count")).alias("_g"))
     shrink = F.coalesce(*[F.when(F.col("family") == f, F.lit(1 - eta * a)) for f, a in penalties.items()])
     moved = weights.join(slopes, ["family", "feature"], "full").join(F.broadcast(sums.select("family", "n")), "family")
     weight = F.coalesce("weight", F.lit(0.0)) * shrink - eta * F.coalesce("_g", F.lit(0.0)) / F.col("n")

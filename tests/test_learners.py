@@ -97,6 +97,18 @@ def test_gradient_step_of_the_stream(spark):
         assert (last.intercept, last.n, last.correct) == (pytest.approx(b - 0.5 * r.mean()), 4, right)
 
 
+def test_stream_learners_count_repeated_buckets(spark):
+    posts = spark.createDataFrame([(4, [0, 0, 3]), (0, [3]), (0, [])], "label bigint, indices array<int>")
+    weights = spark.createDataFrame([("a", 0, 0.5)], "family string, feature bigint, weight double")
+    moved, after = LN.gradient_step(None, posts, weights, spark.createDataFrame([("a", 0.0)], "family string, intercept double"), 0.3, {"a": 0.0})
+    r = 1 / (1 + np.exp(-1.0)) - 1
+    assert {m.feature: m.weight for m in moved.collect()} == pytest.approx({0: 0.5 - 0.1 * 2 * r, 3: -0.1 * (r + 0.5)})
+    assert after.first().asDict() == {"family": "a", "intercept": pytest.approx(-0.1 * (r + 1)), "n": 3, "correct": 3}
+    state = spark.createDataFrame([(0, 3, 1.0), (0, -1, 2.0), (1, 0, 2.0)], "slot bigint, feature bigint, value double")
+    new = {(c.slot, c.feature): c.value for c in KM.refine(posts, state).collect()}
+    assert new == {(0, 3): 3 / 4, (0, -1): 4.0, (1, 0): 2.0, (1, 3): 1.0, (1, -1): 1.0}
+
+
 def test_kmeans_fixture(spark):
     rows = spark.createDataFrame([(i,) for i in range(4)], "row_no bigint")
     counts = spark.createDataFrame([(1, 0, 2.0), (2, 0, 10.0), (3, 0, 12.0)], "row_no bigint, feature bigint, count double")
