@@ -199,8 +199,9 @@ def pseudo_likelihood(docs: DataFrame, key: str = "doc_id", text: str = "text")
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parted = docs.withColumn("part", F.pmod(F.xxhash64("key", "text"), F.lit(size // GROUP_BYTES + 1)))
-    local = word_counts(parted).checkpoint()
-    counts = local.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    # One row per word, with the groups that hold it, so that the counts of all groups are moved by word only once.
+    held = word_counts(parted).groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts")).checkpoint()
+    counts = held.select("word", "n")
     total = counts.agg(F.sum("n")).first()[0] or 0
     others = rivals(counts, total)
     parameters = WindowNetwork().parameters
@@ -212,14 +213,16 @@ def pseudo_likelihood(docs: DataFrame, key: str = "doc_id", text: str = "text")
         own, rival = shared.value
         network, rows, against = WindowNetwork(own), [], rival.take(rival.drawn[:SCORE_DRAWN])
         order = np.argsort(table["word"].to_numpy())
-        known, n = table["word"].to_numpy()[order], table["n"].to_numpy()[order]
+        known, n = (np.append(table[c].to_numpy()[order], 1) for c in ("word", "n"))  # the last entry is for words beyond all others
         for batch in text_chunks(group.to_batches()):
             words = split_words(batch["text"])
             hashes = words.hashes(lower=True)
             slots, log = _slots(hashes), np.zeros(len(hashes) + 1)
             for s in range(0, len(slots), _PIECE):
                 at = np.arange(s, min(s + _PIECE, len(slots)))
-                share = np.log(n[np.searchsorted(known, hashes[at].view(np.int64))] / total)
+                own_words = hashes[at].view(np.int64)
+                place = np.searchsorted(known[:-1], own_words)
+                share = np.log(np.where(known[place] == own_words, n[place], 1) / total)
                 log[at + 1] = network.log_probabilities(_contexts(words, slots, at), slots[at], share, np.isin(hashes[at], rival.frequent), *against)
             sums = np.cumsum(log)
             rows.append(pa.record_batch({"key": batch["key"], "n_words": pa.array(np.diff(words.first), pa.int64()),
@@ -227,6 +230,6 @@ def pseudo_likelihood(docs: DataFrame, key: str = "doc_id", text: str = "text")
         return pa.Table.from_batches(rows)
 
     mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
-    needed = local.select("part", "word").join(counts, "word").select("part", "word", "n")
+    needed = held.where("n > 1").select(F.explode("parts").alias("part"), "word", "n")  # any other word of a text occurs once
     return (parted.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(run, f"key {kind}, n_words bigint, log_likelihood double")
             .select(F.col("key").alias(key), "n_words", "log_likelihood", mean.alias("mean_log_likelihood"), F.exp(-mean).alias("perplexity")))

@@ -281,6 +281,15 @@ def test_words_are_counted_apart(spark):
     assert found[200] > found[201] + 1
 
 
+def test_word_counts_of_all_groups_are_moved_once(spark, monkeypatch):
+    texts = [f"the cat sat on the mat and saw {i} of w{i % 7}" for i in range(60)]
+    whole = likelihoods(spark, texts)
+    monkeypatch.setattr(masked_lm, "GROUP_BYTES", 256)
+    assert likelihoods(spark, texts) == pytest.approx(whole, abs=1e-4)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert "Join" not in masked_lm.pseudo_likelihood(table)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_every_position_is_learned(spark):
     usual = "start " + "one two three " * 5  # 16 words
     found = likelihoods(spark, [*[usual] * 300, "start " + "three two one " * 5])
