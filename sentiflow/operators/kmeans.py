cluster_label_agreement: place every post once

Symptom: cluster_label_agreement measured the distance of every post to the centres twice for one result.
Evidence: At 0.07 GB the plan held the distance steps twice, 37 exchanges in all, because the labels were counted first and the same posts were then joined to the counts. It took 992 CPU seconds a GB and shuffled 266 MB.
Fix: Both shares now follow from the counts per batch, cluster and label. Batch and label travel with a post, which saves a join, and the word counts, used once, are no longer cached.
Effect: at 1 GB of input CPU 1146 -> 798 s, shuffle 2.73 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 16.51 -> 4.31 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 227 -> 189 MB; at 6 GB of input CPU 5514 -> 3599 s, shuffle 16.49 -> 12.15 GB, spill 0.00 -> 0.00 GB, read 72.41 -> 26.29 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 336 -> 286 MB; with hot keys, at 1 GB of input CPU 1153 -> 825 s, shuffle 2.72 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 16.06 -> 4.34 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 227 -> 189 MB.

@@ -26,8 +26,8 @@ def cluster_ids(centres: DataFrame, k: int = 2) -> list[int]:
 
 
 def distances(counts: DataFrame, rows: DataFrame, centres: DataFrame, id_col: str = "row_no",
-              value: str = "count", k: int = 2) -> DataFrame:
-    """Squared distance of every row to every centre: ``(id, cluster, distance)``.
+              value: str = "count", k: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Squared distance of every row to every centre: ``(id, *keep, cluster, distance)``, with the columns ``keep`` of ``rows``.
 
     ``centres`` is ``(cluster, feature, value)`` with absent buckets 0.  There
     are ``k`` centres, numbered from 0; one without any entry lies at the
@@ -36,7 +36,7 @@ def distances(counts: DataFrame, rows: DataFrame, centres: DataFrame, id_col: st
     """
     clusters = cluster_ids(centres, k)
     if not clusters:
-        return rows.select(id_col, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
+        return rows.select(id_col, *keep, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
     own = {c: F.when(F.col("cluster") == c, F.col("value")) for c in clusters}
     norms = centres.agg(*(F.coalesce(F.sum(x * x), F.lit(0.0)).alias(f"_norm_{c}") for c, x in own.items()))
     wide = centres.groupBy("feature").agg(*(F.max(x).alias(f"_c_{c}") for c, x in own.items()))
@@ -44,14 +44,14 @@ def distances(counts: DataFrame, rows: DataFrame, centres: DataFrame, id_col: st
         F.sum(F.col(value) * F.col(value)).alias("_xn"), *(F.sum(F.col(value) * F.col(f"_c_{c}")).alias(f"_dot_{c}") for c in clusters))
     far = F.array(*(F.struct(F.lit(c).alias("cluster"), (F.coalesce("_xn", F.lit(0.0)) - 2 * F.coalesce(f"_dot_{c}", F.lit(0.0))
                                                          + F.col(f"_norm_{c}")).alias("distance")) for c in clusters))
-    return rows.select(id_col).join(sums, id_col, "left").join(F.broadcast(norms)).select(id_col, F.inline(far))
+    return rows.select(id_col, *keep).join(sums, id_col, "left").join(F.broadcast(norms)).select(id_col, *keep, F.inline(far))
 
 
-def assign(dist: DataFrame, id_col: str = "row_no") -> DataFrame:
-    """Nearest centre per row; ties go to the lower cluster id."""
-    best = F.min(F.struct(F.col("distance"), F.col("cluster"))).alias("_b")
+def assign(dist: DataFrame, id_col: str = "row_no", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Nearest centre per row, with the row's columns ``keep``; ties go to the lower cluster id."""
+    best = F.min(F.struct("distance", "cluster", *keep)).alias("_b")
     return dist.groupBy(id_col).agg(best).select(
-        id_col, F.col("_b.cluster").cast("bigint").alias("cluster"), F.col("_b.distance").alias("distance"))
+        id_col, *(F.col(f"_b.{c}") for c in keep), F.col("_b.cluster").cast("bigint").alias("cluster"), F.col("_b.distance").alias("distance"))
 
 
 def silhouette(counts: DataFrame, assigned: DataFrame, group: list[str], id_col: str = "row_no",

@@ -7,7 +7,7 @@ bucket and one partial aggregation per post.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators import batches as B
@@ -57,16 +57,15 @@ def _saved_centres(spark: SparkSession, sf_dir: str) -> DataFrame:
     return KM.centres_from_terms(MS.latest_terms(saved, terms, "kmeans"))
 
 
-def _assigned(spark: SparkSession, sf_dir: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    counts = FE.md5_term_counts(rows, ["row_no"], "tweet").persist()
-    dist = KM.distances(counts, rows, _saved_centres(spark, sf_dir))
-    return counts, KM.assign(dist)
+def _assigned(spark: SparkSession, sf_dir: str, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    counts = FE.md5_term_counts(rows, ["row_no"], "tweet")
+    return KM.assign(KM.distances(counts, rows, _saved_centres(spark, sf_dir), keep=keep), keep=keep)
 
 
 def assign_saved_centres(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearest latest-committed k-means centre of every post, and the squared distance to it."""
     rows = _rows_with_text(spark, sf_dir).persist()
-    _, assigned = _assigned(spark, sf_dir, rows)
+    assigned = _assigned(spark, sf_dir, rows)
     return assigned.select("row_no", "cluster", "distance")
 
 
@@ -78,7 +77,7 @@ def _batched_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def saved_kmeans_inertia(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per batch: sum of squared distances to the nearest saved centre, and its negation."""
     rows = _batched_rows(spark, sf_dir)
-    _, assigned = _assigned(spark, sf_dir, rows)
+    assigned = _assigned(spark, sf_dir, rows)
     per_batch = assigned.join(rows.select("row_no", "batch_id"), "row_no").groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("distance").alias("inertia"))
     return per_batch.select("batch_id", "n", "inertia", (-F.col("inertia")).alias("score"))
@@ -99,15 +98,14 @@ def silhouette_saved_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_label_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per batch: raw cluster-id agreement with the label, and agreement after majority mapping."""
     batched = B.assign_batches(tables.tweets(spark, sf_dir))
-    rows = batched.where(F.col("sentiment").isin(0, 4) & F.col("tweet").isNotNull()).persist()
-    _, assigned = _assigned(spark, sf_dir, rows)
-    data = assigned.join(rows.select("row_no", "batch_id", F.col("sentiment").alias("label")), "row_no")
-    votes = data.groupBy("batch_id", "cluster", "label").agg(F.count(F.lit(1)).alias("_v"))
-    best = Window.partitionBy("batch_id", "cluster").orderBy(F.col("_v").desc(), F.col("label"))
-    mapping = (votes.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-               .select("batch_id", "cluster", F.col("label").alias("mapped")))
-    scored = data.join(mapping, ["batch_id", "cluster"])
-    return scored.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("cluster") == F.col("label")).cast("double")).alias("raw_agreement"),
-        F.avg((F.col("mapped") == F.col("label")).cast("double")).alias("mapped_agreement"))
+    rows = batched.where(F.col("sentiment").isin(0, 4) & F.col("tweet").isNotNull())
+    rows = rows.select("row_no", "batch_id", "sentiment", "tweet").persist()
+    votes = (_assigned(spark, sf_dir, rows, keep=("batch_id", "sentiment"))
+             .groupBy("batch_id", "cluster", "sentiment").agg(F.count(F.lit(1)).alias("_v")))
+    # A cluster is mapped to its most frequent label, so the posts with that label are the ones that agree.
+    clusters = votes.groupBy("batch_id", "cluster").agg(
+        F.sum("_v").alias("_n"), F.sum(F.when(F.col("cluster") == F.col("sentiment"), F.col("_v")).otherwise(0)).alias("_raw"),
+        F.max("_v").alias("_mapped"))
+    return clusters.groupBy("batch_id").agg(
+        F.sum("_n").alias("n"), (F.sum("_raw") / F.sum("_n")).alias("raw_agreement"),
+        (F.sum("_mapped") / F.sum("_n")).alias("mapped_agreement"))

@@ -30,15 +30,20 @@ def folder_of(spark, posts, **tables):
     return root
 
 
+# The saved centres stand at the two words; the version that was not committed does not count.
+CENTRES = {
+    "saved_models": ([(7, "kmeans", 1, 1, None, 65536, True, NOON), (8, "kmeans", 2, 1, None, 65536, False, NOON)],
+                     "model_id bigint, family string, version bigint, batches_seen bigint, intercept double, "
+                     "feature_width bigint, committed boolean, saved_at timestamp"),
+    "model_terms": ([(7, 0, bucket("good"), 1.0), (7, 1, bucket("bad"), 1.0), (8, 0, bucket("bad"), 5.0)],
+                    "model_id bigint, slot bigint, feature bigint, value double"),
+}
+
+
 @pytest.fixture(scope="module")
 def separable(spark):
-    """One word decides the label; the saved centres stand at the two words."""
-    saved = [(7, "kmeans", 1, 1, None, 65536, True, NOON), (8, "kmeans", 2, 1, None, 65536, False, NOON)]
-    terms = [(7, 0, bucket("good"), 1.0), (7, 1, bucket("bad"), 1.0), (8, 0, bucket("bad"), 5.0)]
-    return folder_of(spark, [(4, "good"), (0, "bad"), (4, "good good")] * 100 + [(0, "good"), (2, "bad"), (None, "bad"), (4, None)],
-                     saved_models=(saved, "model_id bigint, family string, version bigint, batches_seen bigint, intercept double, "
-                                          "feature_width bigint, committed boolean, saved_at timestamp"),
-                     model_terms=(terms, "model_id bigint, slot bigint, feature bigint, value double"))
+    """One word decides the label."""
+    return folder_of(spark, [(4, "good"), (0, "bad"), (4, "good good")] * 100 + [(0, "good"), (2, "bad"), (None, "bad"), (4, None)], **CENTRES)
 
 
 def test_idf_and_tfidf(spark):
@@ -87,8 +92,17 @@ def test_clusters_of_two_words(spark):
 def test_saved_centres(spark, separable):
     r = saved_model_queries.saved_kmeans_inertia(spark, separable).first()
     assert (r.batch_id, r.n, r.inertia, r.score) == (0, 302, pytest.approx(100.0), pytest.approx(-100.0))  # "good good" lies 1 away
-    r = saved_model_queries.cluster_label_agreement(spark, separable).first()
+    agreement = saved_model_queries.cluster_label_agreement(spark, separable)
+    r = agreement.first()
     assert (r.n, r.raw_agreement, r.mapped_agreement) == (301, pytest.approx(1 / 301), pytest.approx(300 / 301))
+    assert agreement._jdf.queryExecution().optimizedPlan().toString().count("Generate inline(") == 1  # posts meet the centres once
+
+
+def test_agreement_of_odd_posts(spark):
+    unusable = [(None, "good"), (4, None), (2, "good")]
+    posts = [(4, "good"), (4, "good"), (0, "good"), (4, ""), (0, ""), (0, "..."), (0, "bad"), (0, "bad")]  # without words, the first centre is taken
+    found = saved_model_queries.cluster_label_agreement(spark, folder_of(spark, unusable + posts, **CENTRES)).collect()
+    assert [tuple(r) for r in found] == [(0, 8, 3 / 8, 5 / 8)]  # the first cluster has as many posts of either label
 
 
 def test_pooled_metrics_and_their_long_form(spark):
