prequential_nb_accuracy: score words batch by batch

Symptom: prequential_nb_accuracy spilled to disk while it joined the words of all posts with the counts of earlier batches.
Evidence: Over 6.5 million posts with a 3 GB heap, 1,144 MB were spilled: 996 MB where the words were sorted for that join, 148 MB where their sums went back to the posts. Small shuffle files were put together into 9 tasks of up to 461 MB.
Fix: Posts, their words and the counts they need now go to the batch they belong to and are summed there, which saves two joins. The number of tasks follows the number of batches, about eight each, so a task does not grow with the table.
Effect: at 1 GB of input CPU 1638 -> 1578 s, shuffle 5.81 -> 4.48 GB, spill 0.95 -> 0.00 GB, read 10.43 -> 7.10 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 1191 -> 537 MB; at 6 GB of input CPU 8452 -> 7389 s, shuffle 37.03 -> 27.76 GB, spill 15.96 -> 8.52 GB, read 49.41 -> 42.17 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 881 -> 436 MB; with hot keys, at 1 GB of input CPU 1587 -> 1543 s, shuffle 5.80 -> 4.47 GB, spill 0.91 -> 0.00 GB, read 10.38 -> 7.09 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 1191 -> 537 MB.

@@ -30,6 +30,7 @@ from sentiflow.session import checkpoint_root
 
 CLASSES = (0, 4)
 COUNT_FEATURE = -1
+BATCHES_PER_TASK = 8  # of 5,000 posts each, whose words take about 40 MB to sort
 
 
 def _small(df: DataFrame, group: list[str], few: bool = False) -> DataFrame:
@@ -193,7 +194,7 @@ def multinomial_scores(counts: DataFrame, model: Multinomial, id_cols: list[str]
 
 def log_odds_before_learning(present: DataFrame, rows: DataFrame, width: int = FEATURE_WIDTH, negative: int = 0,
                              positive: int = 4) -> DataFrame:
-    """Score every row with the Bernoulli state of all earlier batches: ``(row_no, batch_id, log_odds)``.
+    """Score every row with the Bernoulli state of all earlier batches: ``(row_no, batch_id, label, log_odds)``.
 
     ``present`` is ``(row_no, batch_id, label, feature)`` with one row per bucket
     of a row, ``rows`` is ``(row_no, batch_id, label)``.  The log-odds are null
@@ -204,11 +205,16 @@ def log_odds_before_learning(present: DataFrame, rows: DataFrame, width: int = F
     What all absent buckets add depends on the counts alone: for that, buckets
     are grouped by their count, and only those few levels are carried along to
     every later batch.
+
+    Rows meet these numbers batch by batch.  The number of tasks follows the
+    number of batches, so a task sorts the buckets of a few batches only,
+    however long the table is.
     """
     classes = (negative, positive)
     so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("batch_id").agg(*(F.count_if(F.col("label") == c).alias(f"own_{c}") for c in classes))  # one row per batch
     totals = totals.select("batch_id", *(F.coalesce(F.sum(f"own_{c}").over(so_far), F.lit(0)).alias(f"n_{c}") for c in classes)).persist()
+    tasks = math.ceil(totals.count() / BATCHES_PER_TASK) or 1
 
     earlier = Window.partitionBy("feature").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     counts = present.groupBy("feature", "batch_id").agg(*(F.count_if(F.col("label") == c).alias(f"own_{c}") for c in classes))
@@ -238,9 +244,13 @@ def log_odds_before_learning(present: DataFrame, rows: DataFrame, width: int = F
     defined = (F.col(f"n_{negative}") > 0) & (F.col(f"n_{positive}") > 0)
     base = totals.join(seen, "batch_id", "left").select(
         "batch_id", F.when(defined, empty(positive) - empty(negative) + F.coalesce("seen", F.lit(0.0))).alias("base"))
-    sums = present.join(steps, ["batch_id", "feature"]).groupBy("row_no").agg(F.sum("step").alias("sum"))
-    return (rows.join(base, "batch_id").join(sums, "row_no", "left")
-            .select("row_no", "batch_id", (F.col("base") + F.coalesce("sum", F.lit(0.0))).alias("log_odds")))
+    # Everything that a batch needs meets in one task: its rows, their buckets, and one row per bucket with the step.
+    row, met = ["row_no", "batch_id", "label"], Window.partitionBy("feature", "batch_id")
+    parts = (present.select(*row, "feature").unionByName(rows.select(*row), allowMissingColumns=True)
+             .unionByName(steps, allowMissingColumns=True).repartition(tasks, "batch_id"))
+    sums = (parts.select(*row, F.max("step").over(met).alias("step")).where(F.col("row_no").isNotNull())
+            .groupBy(*row).agg(F.coalesce(F.sum("step"), F.lit(0.0)).alias("sum")))
+    return sums.join(base, "batch_id").select(*row, (F.col("base") + F.col("sum")).alias("log_odds"))
 
 
 def log_odds_after_learning(posts: DataFrame, width: int = FEATURE_WIDTH, negative: int = 0, positive: int = 4) -> DataFrame:

@@ -222,7 +222,7 @@ def nb_train_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
 def prequential_nb_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each batch scored with the Bernoulli state of all earlier batches, before learning from it."""
     rows, present = _batched_binary(spark, sf_dir)
-    return _accuracy_per_batch(NB.log_odds_before_learning(present, rows).join(rows.select("row_no", "label"), "row_no"))
+    return _accuracy_per_batch(NB.log_odds_before_learning(present, rows))
 
 
 def rank_feature_logistic(spark: SparkSession, sf_dir: str, tolerance: float = 1e-6) -> DataFrame:

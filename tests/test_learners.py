@@ -141,6 +141,15 @@ def test_log_odds_before_learning_brute_force(spark):
     assert {k: v for k, v in got.items() if v is not None} == pytest.approx({k: v for k, v in want.items() if v is not None})
 
 
+def test_tasks_grow_with_the_batches(spark):
+    posts = [(i, i // 2, 4 * (i % 2)) for i in range(80)]  # made-up rows in 40 batches
+    rows = spark.createDataFrame(posts, "row_no bigint, batch_id bigint, label bigint")
+    scored = NB.log_odds_before_learning(rows.withColumn("feature", F.col("label")), rows)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(batch_id#\d+L?, {40 // NB.BATCHES_PER_TASK}\)", plan) and "SortMergeJoin [row_no" not in plan
+    assert sorted((r.row_no, r.batch_id, r.label) for r in scored.where("batch_id = 0 or (log_odds > 0) = (label = 4)").collect()) == posts
+
+
 def test_multinomial_matches_brute_force(spark):
     # made-up word counts: (row, label, {bucket: count}); bucket 7 is too rare to weigh anything
     posts = [(i, 4 if i % 3 else 0, {1: 1 + i % 2, 2 + i % 2: 1} | ({7: 3} if i < 2 else {})) for i in range(20)]
